@@ -9,15 +9,22 @@ shared folder (``spark.checkpoint.dir``) in a new store per run.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mercadito.plans import kpis
+from mercadito.plans import analytics, audits, cost, kpis, pipeline, quality, reports, star
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows
-from mercadito.session import configure
+from mercadito.session import configure, run_folder
 from mercadito.sources.raw import read_raw_parquet
+from mercadito.sources.store import Lakehouse, TableSpec
+
+# Date range of the scan-cost comparison: one quarter of the two years of sales.
+RANGE_START = "2025-01-01"
+RANGE_END = "2025-03-31"
 
 
 class Sources:
@@ -49,6 +56,20 @@ class Sources:
     def fact(self) -> DataFrame:
         return fact_rows(self.sales)
 
+    @cached_property
+    def raw_tables(self) -> dict[str, DataFrame]:
+        return {n: self.raw(n) for n in pipeline.RAW_NAMES}
+
+    def new_store(self) -> Lakehouse:
+        """An empty table store for one run, below the session's shared folder."""
+        return Lakehouse(self.spark, run_folder(self.spark, "store"), prefix=f"run{uuid.uuid4().hex[:8]}_")
+
+    def built_store(self) -> Lakehouse:
+        """A store holding the whole rebuilt star."""
+        store = self.new_store()
+        pipeline.rebuild_star(store, self.raw_tables).collect()
+        return store
+
 
 # -- staging -------------------------------------------------------------------------
 
@@ -180,3 +201,195 @@ def kpi_loss_sales_by_category(spark: SparkSession, source_dir: str) -> DataFram
 def kpi_returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return kpis.returns_by_category(s.fact, s.products)
+
+
+# -- data quality ----------------------------------------------------------------------
+
+
+def sales_drop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sales_drop_counts(Sources(spark, source_dir).raw("ventas"))
+
+
+def validate_casts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return quality.validate_casts(s.raw("productos"), s.raw("ventas"))
+
+
+def sales_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sales_duplicate_keys(Sources(spark, source_dir).raw("ventas"))
+
+
+def customers_bad_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.customers_bad_signup(Sources(spark, source_dir).raw("clientes"))
+
+
+def load_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.load_file_summary(Sources(spark, source_dir).raw("ventas"))
+
+
+def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_sales_by_month(Sources(spark, source_dir).raw("ventas"))
+
+
+def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined raw sales lines, stored in the staging layer and read back."""
+    s = Sources(spark, source_dir)
+    store = s.new_store()
+    spec = TableSpec("staging", "cuarentena_ventas")
+    return store.write_table(quality.quarantined_sales(s.raw("ventas")), spec)
+
+
+def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return audits.orphan_sales(s.fact, s.customers, s.products, star.dim_date(s.spark))
+
+
+# -- reports ---------------------------------------------------------------------------
+
+
+def report_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.before_after(Sources(spark, source_dir).raw("ventas"))
+
+
+def report_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_trend(kpis.monthly_sales(Sources(spark, source_dir).fact))
+
+
+def report_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.channel_mix(kpis.channel_sales(Sources(spark, source_dir).fact))
+
+
+def report_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return reports.margin_ranking(kpis.category_margin(s.fact, s.products))
+
+
+def report_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return reports.customer_ranking(kpis.top_customers(s.fact, s.customers))
+
+
+def report_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return reports.top_categories(kpis.category_margin(s.fact, s.products))
+
+
+# -- warehouse cost -------------------------------------------------------------------
+
+
+def query_cost_by_user_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cost.cost_by_user_month(Sources(spark, source_dir).table("registro_consultas"))
+
+
+def scan_cost_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cost.scan_cost_report(Sources(spark, source_dir).table("registro_consultas"))
+
+
+# -- estimates and models ----------------------------------------------------------------
+
+
+def approx_active_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_active_customers_monthly(Sources(spark, source_dir).fact)
+
+
+def approx_ticket_quantiles_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_ticket_quantiles_by_channel(Sources(spark, source_dir).fact)
+
+
+def customer_rfm_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return analytics.customer_rfm_clusters(s.fact, s.customers)
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_sales_forecast(Sources(spark, source_dir).fact)
+
+
+# -- stored tables ------------------------------------------------------------------------
+
+
+def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return pipeline.load_raw_sources(s.new_store(), s.raw_tables)
+
+
+def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return star.build_dim_customer(s.new_store(), s.customers)
+
+
+def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return star.build_dim_product(s.new_store(), s.products)
+
+
+def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return star.build_dim_date(s.new_store())
+
+
+def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return star.build_fact_sales(s.new_store(), s.sales)
+
+
+def flat_fact_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    store = s.new_store()
+    fact = star.build_fact_sales(store, s.sales)
+    return star.flat_fact_copy(store, fact)
+
+
+def _fact_and_flat(s: Sources) -> tuple[DataFrame, DataFrame]:
+    store = s.new_store()
+    fact = star.build_fact_sales(store, s.sales)
+    flat = star.flat_fact_copy(store, fact)
+    return fact, flat
+
+
+class LayoutsDisagree(AssertionError):
+    """Raised when the partitioned fact and its flat copy give different results."""
+
+
+def channel_sales_in_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales per channel in the range, from the partitioned fact, checked against the flat copy."""
+    fact, flat = _fact_and_flat(Sources(spark, source_dir))
+    on_fact = kpis.channel_sales_in_range(fact, RANGE_START, RANGE_END)
+    on_flat = kpis.channel_sales_in_range(flat, RANGE_START, RANGE_END)
+    if not (on_fact.exceptAll(on_flat).isEmpty() and on_flat.exceptAll(on_fact).isEmpty()):
+        raise LayoutsDisagree("partitioned and flat layouts give different channel sales")
+    return on_fact
+
+
+def audit_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return audits.layout_profile(star.build_fact_sales(s.new_store(), s.sales))
+
+
+def scan_footprint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, files and bytes a one-quarter read must open on the partitioned fact and on the flat copy."""
+    fact, flat = _fact_and_flat(Sources(spark, source_dir))
+    in_range = F.col("fecha").between(F.lit(RANGE_START).cast("date"), F.lit(RANGE_END).cast("date"))
+    return audits.scan_footprint(fact, "fact_ventas", in_range).unionByName(
+        audits.scan_footprint(flat, "fact_ventas_flat")
+    )
+
+
+def rebuild_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return pipeline.rebuild_star(s.new_store(), s.raw_tables)
+
+
+def publish_kpi_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.publish_kpi_views(Sources(spark, source_dir).built_store())
+
+
+def export_kpis_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    store = s.built_store()
+    return pipeline.export_kpis_csv(store, f"{store.root}/exports")
+
+
+def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = Sources(spark, source_dir).built_store()
+    return audits.audit_constraints(pipeline.stored_star(store))

@@ -21,3 +21,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def broadcast_bounded(df: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast when a proven upper bound on the rows (such as calendar days) is small."""
     return F.broadcast(df) if bound <= max_rows else df
+
+
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (such as a grand total) to every row.
+
+    The one-row side is broadcast and joined on a constant key, so ``df`` is never
+    moved and no task gathers it.
+    """
+    key = "_scalar_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(scalars.withColumn(key, F.lit(1))), key).drop(key)

@@ -53,18 +53,26 @@ def kept_rows(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     return kept
 
 
-def typed_rows(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+def raw_alias(column: str) -> str:
+    """Name under which a raw column is carried next to the staged values."""
+    return f"_raw_{column}"
+
+
+def typed_rows(raw: DataFrame, spec: SourceSpec, carry: Sequence[str] = ()) -> DataFrame:
     """Kept rows with staged values, before deduplication.
 
     Each field is trimmed once; dates are parsed from the trimmed text and the key and
     date filters run before any number is read, so a dropped row cannot fail the job.
+    ``carry`` names raw columns kept unchanged beside the staged ones (see ``raw_alias``).
     """
     cleaned = set(spec.text) | set(spec.numbers) | set(spec.dates)
+    carried = [F.col(c).alias(raw_alias(c)) for c in carry]
     trimmed = raw.select(
-        *[clean_text(c).alias(c) if c in cleaned else F.col(c) for c in spec.staged_columns]
+        *[clean_text(c).alias(c) if c in cleaned else F.col(c) for c in spec.staged_columns], *carried
     )
+    extra = [raw_alias(c) for c in carry]
     parsed = trimmed.select(
-        *[parse_ymd(c, trim=False).alias(c) if c in spec.dates else F.col(c) for c in spec.staged_columns]
+        *[parse_ymd(c, trim=False).alias(c) if c in spec.dates else F.col(c) for c in spec.staged_columns], *extra
     )
     # A trimmed key is NULL exactly when the raw key is NULL.
     kept = parsed.where(F.col(spec.key).isNotNull())
@@ -76,7 +84,8 @@ def typed_rows(raw: DataFrame, spec: SourceSpec) -> DataFrame:
             if c in spec.numbers
             else F.col(c)
             for c in spec.staged_columns
-        ]
+        ],
+        *extra,
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from mercadito.functions.money import MONEY, money_total, round_ratio
-from mercadito.operators.joins import broadcast_bounded
+from mercadito.operators.joins import broadcast_bounded, with_scalars
 from mercadito.operators.ranking import top_k, top_k_per_group
 from mercadito.plans.star import DEFAULT_END, DEFAULT_START, calendar_days, dim_date
 
@@ -165,8 +165,7 @@ def channel_sales(fact: DataFrame) -> DataFrame:
 def channel_share(fact: DataFrame) -> DataFrame:
     """Each channel's share of the fact's total net sales, in percent."""
     per_channel = fact.groupBy("canal").agg(F.sum("monto_neto").alias("_net"))
-    total = per_channel.agg(F.sum("_net").alias("_total")).withColumn("_one", F.lit(1))
-    joined = per_channel.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    joined = with_scalars(per_channel, per_channel.agg(F.sum("_net").alias("_total")))
     return joined.select(
         "canal",
         _rounded("_net").alias("ventas_netas"),
