@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 Each ``<query>.sql`` file is written against the staged tables (``stg_productos``,
-``stg_clientes``, ``stg_ventas``) and the default calendar (``dim_fecha``), which
-are themselves SQL over the raw tables ``productos``, ``clientes`` and ``ventas``.
+``stg_clientes``, ``stg_ventas``), the kept raw rows before deduplication
+(``typed_ventas``, ``typed_clientes``) and the default calendar (``dim_fecha``),
+which are themselves SQL over the raw tables ``productos``, ``clientes`` and ``ventas``.
 ``reference_sql`` puts the needed definitions in front of a query so it runs
 directly over the raw tables. The tests compare every query with its SQL.
 """
@@ -13,7 +14,8 @@ from functools import cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_BASES = ("stg_productos", "stg_clientes", "stg_ventas", "dim_fecha")
+# Shared definitions, each after the ones it uses.
+_BASES = ("typed_ventas", "typed_clientes", "stg_productos", "stg_clientes", "stg_ventas", "dim_fecha")
 
 
 @cache
@@ -30,7 +32,14 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """The query's SQL, runnable over the raw tables."""
     body = _text(name)
-    used = [b for b in _BASES if b in body]
+    used: set[str] = set()
+    pending = [body]
+    while pending:
+        text = pending.pop()
+        for base in _BASES:
+            if base not in used and base in text:
+                used.add(base)
+                pending.append(_text(base))
     if not used:
         return body
     ctes = ",\n".join(f"{b} AS (\n{_text(b)}\n)" for b in _BASES if b in used)

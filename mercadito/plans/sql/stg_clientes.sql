@@ -1,21 +1,6 @@
 -- Staged customers: one typed row per trimmed customer_id; unreadable sign-up dates become NULL (DuckDB dialect).
 SELECT customer_id, nombre, ciudad, segmento, fecha_registro
-FROM (
-    SELECT
-        customer_id, nombre, ciudad, segmento,
-        CASE WHEN regexp_full_match(fecha_registro, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-             THEN CAST(try_strptime(fecha_registro, '%Y-%m-%d') AS DATE) END AS fecha_registro
-    FROM (
-        SELECT
-            regexp_replace(customer_id, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS customer_id,
-            regexp_replace(nombre, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS nombre,
-            regexp_replace(ciudad, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS ciudad,
-            regexp_replace(segmento, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS segmento,
-            regexp_replace(fecha_registro, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS fecha_registro
-        FROM clientes
-        WHERE customer_id IS NOT NULL
-    ) trimmed
-) typed
+FROM typed_clientes
 QUALIFY row_number() OVER (
     PARTITION BY customer_id
     ORDER BY nombre NULLS LAST, ciudad NULLS LAST, segmento NULLS LAST, fecha_registro NULLS LAST

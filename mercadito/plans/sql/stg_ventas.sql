@@ -3,34 +3,7 @@ SELECT
     order_id, fecha, customer_id, product_id, cantidad, precio_unitario, descuento, canal,
     CAST(CAST(cantidad AS DECIMAL(19,0)) * precio_unitario AS DECIMAL(20,4)) AS monto_bruto,
     CAST(round(CAST(CAST(cantidad AS DECIMAL(19,0)) * precio_unitario AS DECIMAL(20,4)) * (1 - descuento), 2) AS DECIMAL(18,2)) AS monto_neto
-FROM (
-    SELECT
-        order_id, fecha, customer_id, product_id,
-        CASE WHEN regexp_full_match(cantidad, '[+-]?[0-9]+') THEN TRY_CAST(cantidad AS BIGINT) END AS cantidad,
-        CASE WHEN regexp_full_match(precio_unitario, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-             THEN TRY_CAST(precio_unitario AS DECIMAL(18,4)) END AS precio_unitario,
-        CASE WHEN regexp_full_match(descuento, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-             THEN TRY_CAST(descuento AS DECIMAL(5,4)) END AS descuento,
-        canal
-    FROM (
-        SELECT
-            regexp_replace(order_id, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS order_id,
-            CASE WHEN regexp_full_match(f, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-                 THEN CAST(try_strptime(f, '%Y-%m-%d') AS DATE) END AS fecha,
-            regexp_replace(customer_id, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS customer_id,
-            regexp_replace(product_id, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS product_id,
-            regexp_replace(cantidad, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS cantidad,
-            regexp_replace(precio_unitario, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS precio_unitario,
-            regexp_replace(descuento, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS descuento,
-            regexp_replace(canal, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS canal
-        FROM (
-            SELECT *, regexp_replace(fecha, '^[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+|[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]+$', '', 'g') AS f
-            FROM ventas
-            WHERE order_id IS NOT NULL
-        ) raw
-    ) trimmed
-    WHERE fecha IS NOT NULL
-) typed
+FROM typed_ventas
 QUALIFY row_number() OVER (
     PARTITION BY order_id
     ORDER BY fecha NULLS LAST, customer_id NULLS LAST, product_id NULLS LAST, cantidad NULLS LAST,

@@ -37,11 +37,51 @@ QUERIES = {
     "products_never_sold": jobs.products_never_sold,
     "kpi_loss_sales_by_category": jobs.kpi_loss_sales_by_category,
     "kpi_returns_by_category": jobs.kpi_returns_by_category,
+    "sales_drop_counts": jobs.sales_drop_counts,
+    "validate_casts": jobs.validate_casts,
+    "sales_duplicate_keys": jobs.sales_duplicate_keys,
+    "customers_bad_signup": jobs.customers_bad_signup,
+    "load_file_summary": jobs.load_file_summary,
+    "late_sales_by_month": jobs.late_sales_by_month,
+    "orphan_sales": jobs.orphan_sales,
+    "report_before_after": jobs.report_before_after,
+    "report_monthly_trend": jobs.report_monthly_trend,
+    "report_channel_mix": jobs.report_channel_mix,
+    "report_category_margin": jobs.report_category_margin,
+    "report_top_customers": jobs.report_top_customers,
+    "report_top_categories": jobs.report_top_categories,
+    "query_cost_by_user_month": jobs.query_cost_by_user_month,
+    "scan_cost_report": jobs.scan_cost_report,
 }
 
+# Queries with reference SQL checked in their own test modules.
+LATER = {"incremental_sales_load", "stream_stage_sales", "stream_daily_channel_sales", "stream_monthly_sales"}
 
-def test_every_reference_sql_has_a_query():
-    assert set(available()) <= set(QUERIES) | {"dim_fecha", "stg_productos", "stg_clientes", "stg_ventas"}
+# Queries that store tables; slower, so checked on the smallest tables only.
+STORING = {
+    "quarantine_sales": jobs.quarantine_sales,
+    "load_raw_sources": jobs.load_raw_sources,
+    "build_dim_customer": jobs.build_dim_customer,
+    "build_dim_product": jobs.build_dim_product,
+    "build_dim_date": jobs.build_dim_date,
+    "build_fact_sales": jobs.build_fact_sales,
+    "flat_fact_copy": jobs.flat_fact_copy,
+    "channel_sales_in_range": jobs.channel_sales_in_range,
+    "rebuild_star": jobs.rebuild_star,
+    "publish_kpi_views": jobs.publish_kpi_views,
+    "export_kpis_csv": jobs.export_kpis_csv,
+    "audit_constraints": jobs.audit_constraints,
+}
+
+
+def test_every_reference_sql_is_checked():
+    checked = set(QUERIES) | set(STORING) | set(LATER)
+    assert set(available()) <= checked
+
+
+def test_stored_queries_match_reference_sql(spark, small_dir):
+    for name, job in STORING.items():
+        assert_same_rows(job(spark, small_dir), reference_sql(name), small_dir)
 
 
 @pytest.mark.parametrize("name", sorted(n for n in QUERIES if n in available()))
