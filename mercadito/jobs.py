@@ -15,7 +15,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercadito.plans import analytics, audits, cost, kpis, pipeline, quality, reports, star
+from mercadito.operators import recipe
+from mercadito.plans import analytics, audits, cost, custom, generate, incremental, kpis, pipeline, quality, reports, star
+from mercadito.plans import synthetic
+from mercadito.plans.staging import SALES_WITH_LINEAGE
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows
 from mercadito.session import configure, run_folder
@@ -393,3 +396,63 @@ def export_kpis_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     store = Sources(spark, source_dir).built_store()
     return audits.audit_constraints(pipeline.stored_star(store))
+
+
+# -- generation, extension points and incremental loads -----------------------------------
+
+
+def _source_sizes(s: Sources) -> tuple[int, int, int]:
+    """Row counts of the landed sources, so generated data grows with them."""
+    return tuple(s.raw(n).count() for n in pipeline.RAW_NAMES)  # type: ignore[return-value]
+
+
+def generate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A synthetic catalogue as large as the landed one."""
+    s = Sources(spark, source_dir)
+    return generate.gen_products(s.spark, n=s.raw("productos").count())
+
+
+def generate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A synthetic customer master as large as the landed one."""
+    s = Sources(spark, source_dir)
+    return generate.gen_customers(s.spark, n=s.raw("clientes").count())
+
+
+def generate_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Synthetic sales as many as the landed lines, over synthetic products and customers of the landed sizes."""
+    s = Sources(spark, source_dir)
+    n_products, n_customers, n_sales = _source_sizes(s)
+    products = generate.gen_products(s.spark, n=n_products)
+    customers = generate.gen_customers(s.spark, n=n_customers)
+    return generate.gen_sales(products, customers, n=n_sales)
+
+
+def synthetic_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generate sources of the landed sizes, write them as CSV, rebuild the star from the files and check it."""
+    s = Sources(spark, source_dir)
+    n_products, n_customers, n_sales = _source_sizes(s)
+    return synthetic.build_from_generated(s.new_store(), n_products, n_customers, n_sales)
+
+
+def stage_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shared recipe applied to a source defined on the spot: sales lines with their file lineage."""
+    return recipe.stage(Sources(spark, source_dir).raw("ventas"), SALES_WITH_LINEAGE)
+
+
+def kpi_custom(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A KPI defined on the spot: orders, net sales, ticket and buyers per category and segment."""
+    s = Sources(spark, source_dir)
+    definition = custom.KpiDefinition(
+        by=("categoria", "segmento"),
+        measures=("num_ordenes", "ventas_netas", "ticket_promedio", "clientes_activos"),
+        order_by=("-ventas_netas", "categoria", "segmento"),
+    )
+    return custom.custom_kpi(s.fact, {"producto": s.products, "cliente": s.customers}, definition)
+
+
+def incremental_sales_load(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
+    """Load the fact file by file in about ``runs`` runs and return it after the last file."""
+    s = Sources(spark, source_dir)
+    raw = s.raw("ventas")
+    files = incremental.source_files(raw).count()
+    return incremental.load_all(s.new_store(), raw, files_per_run=max(1, -(-files // runs)))

@@ -63,6 +63,19 @@ SALES = SourceSpec(
 
 STAGED_SALES_COLUMNS = SALES_COLUMNS + ("monto_bruto", "monto_neto")
 
+# The same sales lines staged with their lineage: the surviving line keeps the file
+# it came in and its load time (ties broken by the earlier load).
+SALES_WITH_LINEAGE = SourceSpec(
+    name="ventas_con_origen",
+    columns=SALES_COLUMNS + SALES_LOAD_COLUMNS,
+    key="order_id",
+    text=("order_id", "customer_id", "product_id", "canal"),
+    numbers={"cantidad": LongType(), "precio_unitario": PRICE, "descuento": DISCOUNT},
+    dates=("fecha",),
+    required_date="fecha",
+    derive=_with_amounts,
+)
+
 
 def stage_products(raw: DataFrame) -> DataFrame:
     """One typed row per trimmed product_id."""
