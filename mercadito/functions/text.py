@@ -18,6 +18,12 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 WHITESPACE = r"[\t\n\x{0B}\f\r\x{85}\p{Zs}\x{2028}\x{2029}]"
 TRIM_PATTERN = f"^{WHITESPACE}+|{WHITESPACE}+$"
 
+# The same characters listed one by one: the space separators are U+0020, U+00A0,
+# U+1680, U+2000 to U+200A, U+202F, U+205F and U+3000. Trimming with this set is
+# equivalent to the pattern above and much cheaper than a regular expression.
+_SPACE_SEPARATORS = [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]
+WHITESPACE_CHARS = "".join(chr(c) for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x85, *_SPACE_SEPARATORS, 0x2028, 0x2029])
+
 # A calendar date written year-month-day: four-digit year, one- or two-digit month and day.
 YMD_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
@@ -33,7 +39,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Strip surrounding Unicode white space; case and inner text are kept."""
-    return F.regexp_replace(_col(c), TRIM_PATTERN, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def parse_ymd(c: Column | str, trim: bool = True) -> Column:

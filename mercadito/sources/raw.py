@@ -84,6 +84,18 @@ def load_raw_table(df: DataFrame, source: RawSource) -> DataFrame:
     return bound.select(*out)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A landed file written as one large row group is read by a single task, which
+    would then do all the per-row cleaning alone. Such a scan is redistributed
+    round-robin; a scan that is already wide (the normal case for large tables)
+    is left as it is, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_raw_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the landed Parquet table ``{folder}/{name}.parquet`` bound to its raw source."""
-    return load_raw_table(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), RAW_SOURCES[name])
+    return load_raw_table(spread_scan(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")), RAW_SOURCES[name])
