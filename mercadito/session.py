@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every entry point applies: exact (ANSI) casts and arithmetic, UTC dates,
-# and adaptive execution so joins and shuffles are re-planned from runtime sizes
+# strict CSV parsing, and adaptive execution so joins and shuffles are re-planned from runtime sizes
 # (coalesced small partitions, split skewed join partitions).
 JOB_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
@@ -16,6 +16,9 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Parse every CSV field so a row with too few or too many fields fails the read
+    # even when only some columns are used; raw loads read every column anyway.
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
 }
 
 
