@@ -67,15 +67,15 @@ def typed_rows(raw: DataFrame, spec: SourceSpec, carry: Sequence[str] = ()) -> D
     """
     cleaned = set(spec.text) | set(spec.numbers) | set(spec.dates)
     carried = [F.col(c).alias(raw_alias(c)) for c in carry]
-    trimmed = raw.select(
+    # The key test is on the raw value, so an all-blank key survives as ''.
+    trimmed = raw.where(F.col(spec.key).isNotNull()).select(
         *[clean_text(c).alias(c) if c in cleaned else F.col(c) for c in spec.staged_columns], *carried
     )
     extra = [raw_alias(c) for c in carry]
     parsed = trimmed.select(
         *[parse_ymd(c, trim=False).alias(c) if c in spec.dates else F.col(c) for c in spec.staged_columns], *extra
     )
-    # A trimmed key is NULL exactly when the raw key is NULL.
-    kept = parsed.where(F.col(spec.key).isNotNull())
+    kept = parsed
     if spec.required_date:
         kept = kept.where(F.col(spec.required_date).isNotNull())
     return kept.select(
