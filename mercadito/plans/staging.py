@@ -28,7 +28,8 @@ SALES_COLUMNS = (
 SALES_LOAD_COLUMNS = ("archivo", "cargado_en")
 
 
-def _with_amounts(df: DataFrame) -> DataFrame:
+def with_amounts(df: DataFrame) -> DataFrame:
+    """Add monto_bruto (quantity x price, exact) and monto_neto (rounded per line)."""
     gross = gross_amount("cantidad", "precio_unitario")
     return df.withColumn("monto_bruto", gross).withColumn("monto_neto", net_amount("monto_bruto", "descuento"))
 
@@ -58,7 +59,7 @@ SALES = SourceSpec(
     dates=("fecha",),
     required_date="fecha",
     output=SALES_COLUMNS,
-    derive=_with_amounts,
+    derive=with_amounts,
 )
 
 STAGED_SALES_COLUMNS = SALES_COLUMNS + ("monto_bruto", "monto_neto")
@@ -73,7 +74,7 @@ SALES_WITH_LINEAGE = SourceSpec(
     numbers={"cantidad": LongType(), "precio_unitario": PRICE, "descuento": DISCOUNT},
     dates=("fecha",),
     required_date="fecha",
-    derive=_with_amounts,
+    derive=with_amounts,
 )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,10 +54,6 @@ def not_null_guard(column: str, table: str) -> Column:
     )
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -101,6 +97,12 @@ class Lakehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 
+    def scan_range(self, layer: str, name: str, column: str, start: str, end: str) -> DataFrame:
+        """Rows with ``start <= column <= end``; on a table partitioned by ``column`` only
+        the folders in the range are listed and read."""
+        lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+        return self.read(layer, name).where(F.col(column).between(lo, hi))
+
     def new_version_path(self, layer: str, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{layer}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
@@ -178,6 +180,3 @@ class Lakehouse:
         self.ensure_layer(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
         return self.read(layer, name)
-
-    def register_tables(self, names: Sequence[tuple[str, str]]) -> dict[str, str]:
-        return {n: self.qualified(layer, n) for layer, n in names}
