@@ -403,7 +403,8 @@ def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _source_sizes(s: Sources) -> tuple[int, int, int]:
     """Row counts of the landed sources, so generated data grows with them."""
-    return tuple(s.raw(n).count() for n in pipeline.RAW_NAMES)  # type: ignore[return-value]
+    products, customers, sales = (s.raw(n).count() for n in pipeline.RAW_NAMES)
+    return products, customers, sales
 
 
 def generate_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ types them, and merges them into the stored fact with the staging survivor rule
 associative, so the fact after any sequence of runs equals a full rebuild over the
 same files, however the files are grouped into runs.
 
-A run writes the new fact version first and records its files second. A run
-stopped before the record is rerun on the same files, and the merge gives the same
-fact again: nothing is loaded twice or lost.
+Only the sale dates a run touches are rewritten (see ``merge_survivors``): the
+dates of the new lines and the dates where earlier versions of their orders lie.
+
+A run merges the fact first and records its files second. A run stopped before the
+record is rerun on the same files, and the merge gives the same fact again:
+nothing is loaded twice or lost.
 """
 
 from __future__ import annotations
@@ -41,6 +44,34 @@ def pending_files(store: Lakehouse, raw_sales: DataFrame, limit: int | None = No
     return ordered.limit(limit) if limit else ordered
 
 
+def merge_survivors(store: Lakehouse, spec: TableSpec, candidates: DataFrame) -> None:
+    """Merge typed sales lines into a stored table partitioned by sale date.
+
+    The lines are first reduced to one survivor per order. The stored table is then
+    searched for earlier versions of those orders on its order_id column alone (the
+    date comes from the folder names); only the dates holding them, plus the dates
+    of the new survivors, are read, merged and rewritten.
+    """
+    key = SALES.key
+    order = survivor_order(SALES)
+    batch = keep_first(candidates, [key], order).cache()
+    try:
+        if not store.exists(spec.layer, spec.name):
+            store.write_table(fact_rows(SALES.derive(batch)), spec)
+            return
+        table = store.read(spec.layer, spec.name).select(*STAGED_SALES_COLUMNS)
+        keys = batch.select(key)
+        old_dates = [r[0] for r in table.select(key, "fecha").join(keys, key, "left_semi").select("fecha").distinct().collect()]
+        old = table.where(F.col("fecha").isin(old_dates)).join(keys, key, "left_semi")
+        merged = fact_rows(SALES.derive(keep_first(old.select(*SALES.staged_columns).unionByName(batch), [key], order)))
+        new_dates = [r[0] for r in batch.select("fecha").distinct().collect()]
+        affected = sorted(set(old_dates) | set(new_dates))
+        kept = table.where(F.col("fecha").isin(affected)).join(keys, key, "left_anti")
+        store.replace_partitions(kept.unionByName(merged), spec, affected)
+    finally:
+        batch.unpersist()
+
+
 def load_increment(store: Lakehouse, raw_sales: DataFrame, max_files: int | None = None) -> int:
     """Merge the next batch of new files into the fact; returns how many files were loaded."""
     batch_files = pending_files(store, raw_sales, max_files).cache()
@@ -49,12 +80,7 @@ def load_increment(store: Lakehouse, raw_sales: DataFrame, max_files: int | None
         batch_files.unpersist()
         return 0
     lines = raw_sales.join(broadcast_if_small(batch_files.select("archivo")), "archivo", "left_semi")
-    candidates = typed_rows(lines, SALES)
-    if store.exists(FACT_SALES.layer, FACT_SALES.name):
-        current = store.read(FACT_SALES.layer, FACT_SALES.name).select(*SALES.staged_columns)
-        candidates = current.unionByName(candidates)
-    merged = keep_first(candidates, [SALES.key], survivor_order(SALES))
-    store.write_table(fact_rows(SALES.derive(merged)), FACT_SALES)
+    merge_survivors(store, FACT_SALES, typed_rows(lines, SALES))
     recorded = batch_files.withColumn("cargado_hasta", F.current_timestamp())
     if store.exists(LOADED_FILES.layer, LOADED_FILES.name):
         recorded = store.read(LOADED_FILES.layer, LOADED_FILES.name).unionByName(recorded)

@@ -110,27 +110,62 @@ class Lakehouse:
     def write_table(self, df: DataFrame, spec: TableSpec, partitions: int | None = None) -> DataFrame:
         """Replace a table with ``df`` and return it as read back, columns in ``df``'s order."""
         self.ensure_layer(spec.layer)
+        path = self._write_version(df, spec, partitions)
+        self._point_table(spec, df, path)
+        return self.read(spec.layer, spec.name).select(*df.columns)
+
+    def replace_partitions(
+        self, df: DataFrame, spec: TableSpec, affected: list, partitions: int | None = None
+    ) -> DataFrame:
+        """Replace only the ``affected`` partitions of a table partitioned by one column.
+
+        ``df`` holds the complete new content of those partitions. It is written as a
+        new version folder; then each affected partition is pointed at its new folder,
+        added when new, or dropped when it no longer holds rows. Other partitions are
+        not touched. A run stopped between the partition switches is repaired by
+        running the same merge again.
+        """
+        if len(spec.partition_by) != 1:
+            raise ValueError("replace_partitions needs a table partitioned by exactly one column")
+        column = spec.partition_by[0]
+        path = self._write_version(df, spec, partitions)
+        written = {str(r[0]) for r in self.spark.read.parquet(path).select(column).distinct().collect()}
+        table = self.qualified(spec.layer, spec.name)
+        values = sorted({str(v) for v in affected})
+        if values:
+            # Two catalog statements per merge, whatever the number of partitions.
+            dropped = ", ".join(f"PARTITION (`{column}` = {_sql_text(v)})" for v in values)
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {dropped}")
+        added = " ".join(
+            f"PARTITION (`{column}` = {_sql_text(v)}) LOCATION {_sql_text(f'{path}/{column}={v}')}"
+            for v in values
+            if v in written
+        )
+        if added:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(f"{self.database(spec.layer)}.{spec.name}")
+        return self.read(spec.layer, spec.name).select(*df.columns)
+
+    def _write_version(self, df: DataFrame, spec: TableSpec, partitions: int | None) -> str:
+        """Write ``df`` with the spec's guards and layout to a new version folder; return its path."""
         columns = list(df.columns)
         guarded = df.select(
             *[not_null_guard(c, spec.name).alias(c) if c in spec.not_null else F.col(c) for c in columns]
         )
         path = self.new_version_path(spec.layer, spec.name)
-        writer_input = guarded
         if spec.partition_by:
             order = list(spec.partition_by) + list(spec.cluster_by)
             n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             # Range partitioning on (partition, cluster) columns: every task writes a
             # contiguous slice of days, already sorted, so files stay few per day and a
             # heavy day is split across tasks instead of landing in one.
-            writer_input = guarded.repartitionByRange(n, *order).sortWithinPartitions(*order)
-            writer_input.write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(path)
+            laid_out = guarded.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            laid_out.write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(path)
         elif spec.cluster_by:
-            writer_input = guarded.sortWithinPartitions(*spec.cluster_by)
-            writer_input.write.mode("errorifexists").parquet(path)
+            guarded.sortWithinPartitions(*spec.cluster_by).write.mode("errorifexists").parquet(path)
         else:
-            writer_input.write.mode("errorifexists").parquet(path)
-        self._point_table(spec, df, path)
-        return self.read(spec.layer, spec.name).select(*columns)
+            guarded.write.mode("errorifexists").parquet(path)
+        return path
 
     def _point_table(self, spec: TableSpec, df: DataFrame, path: str) -> None:
         table = self.qualified(spec.layer, spec.name)
