@@ -27,7 +27,7 @@ from mercadito.plans.star import (
     build_dim_product,
     build_fact_sales,
 )
-from mercadito.sources.raw import RAW_SOURCES, load_raw_table
+from mercadito.sources.raw import RAW_SOURCES, load_raw_csv, load_raw_table
 from mercadito.sources.sinks import write_csv
 from mercadito.sources.store import Lakehouse, TableSpec
 
@@ -135,6 +135,12 @@ def rebuild_star(
     return _stack(parts).select("capa", "tabla", F.col("filas").cast("bigint").alias("filas"))
 
 
+def rebuild_from_csv(store: Lakehouse, csv_dir: str) -> DataFrame:
+    """Rebuild everything from CSV folders ``csv_dir/productos``, ``clientes`` and ``ventas``."""
+    sources = {n: load_raw_csv(store.spark, f"{csv_dir.rstrip('/')}/{n}", RAW_SOURCES[n]) for n in RAW_NAMES}
+    return rebuild_star(store, sources)
+
+
 def stored_star(store: Lakehouse) -> dict[str, DataFrame]:
     return {t: store.read("analytics", t) for t in ("dim_cliente", "dim_producto", "dim_fecha", "fact_ventas")}
 

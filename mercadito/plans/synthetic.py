@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mercadito.plans import audits, kpis, pipeline
 from mercadito.plans.generate import gen_customers, gen_products, gen_sales
-from mercadito.sources.raw import RAW_SOURCES, load_raw_csv
 from mercadito.sources.sinks import write_csv
 from mercadito.sources.store import Lakehouse
 
@@ -27,8 +26,7 @@ def build_from_generated(
     folder = f"{store.root}/fuentes"
     for name, df in (("productos", products), ("clientes", customers), ("ventas", sales)):
         write_csv(df, f"{folder}/{name}")
-    sources = {n: load_raw_csv(spark, f"{folder}/{n}", RAW_SOURCES[n]) for n in pipeline.RAW_NAMES}
-    counts = pipeline.rebuild_star(store, sources).cache()
+    counts = pipeline.rebuild_from_csv(store, folder).cache()
     expected = {"productos": n_products, "clientes": n_customers, "ventas": n_sales}
     got = {(r["capa"], r["tabla"]): r["filas"] for r in counts.collect()}
     lost = {
