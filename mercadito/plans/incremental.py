@@ -59,12 +59,16 @@ def merge_survivors(store: Lakehouse, spec: TableSpec, candidates: DataFrame) ->
         if not store.exists(spec.layer, spec.name):
             store.write_table(fact_rows(SALES.derive(batch)), spec)
             return
+        new_dates = [r[0] for r in batch.select("fecha").distinct().collect()]
+        if not new_dates:
+            return
         table = store.read(spec.layer, spec.name).select(*STAGED_SALES_COLUMNS)
         keys = batch.select(key)
-        old_dates = [r[0] for r in table.select(key, "fecha").join(keys, key, "left_semi").select("fecha").distinct().collect()]
+        earlier = table.select(key, "fecha").join(keys, key, "left_semi").select("fecha").distinct()
+        old_dates = [r[0] for r in earlier.collect()]
         old = table.where(F.col("fecha").isin(old_dates)).join(keys, key, "left_semi")
-        merged = fact_rows(SALES.derive(keep_first(old.select(*SALES.staged_columns).unionByName(batch), [key], order)))
-        new_dates = [r[0] for r in batch.select("fecha").distinct().collect()]
+        survivors = keep_first(old.select(*SALES.staged_columns).unionByName(batch), [key], order)
+        merged = fact_rows(SALES.derive(survivors))
         affected = sorted(set(old_dates) | set(new_dates))
         kept = table.where(F.col("fecha").isin(affected)).join(keys, key, "left_anti")
         store.replace_partitions(kept.unionByName(merged), spec, affected)

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +130,13 @@ class Lakehouse:
             raise ValueError("replace_partitions needs a table partitioned by exactly one column")
         column = spec.partition_by[0]
         path = self._write_version(df, spec, partitions)
-        written = {str(r[0]) for r in self.spark.read.parquet(path).select(column).distinct().collect()}
+        # The partition folders written, read from the file listing (no Spark job).
+        prefix = f"/{column}="
+        try:
+            files = self.spark.read.parquet(path).inputFiles()
+        except AnalysisException:
+            files = []
+        written = {f.split(prefix, 1)[1].split("/", 1)[0] for f in files if prefix in f}
         table = self.qualified(spec.layer, spec.name)
         values = sorted({str(v) for v in affected})
         if values:
