@@ -89,6 +89,19 @@ def monthly_sales(fact: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
     return _sales_measures(merged, keys).orderBy("anio", "mes")
 
 
+def sales_partials(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mergeable per-key parts of the sales KPIs: ``_orders``, ``_net`` and ``_net_n``."""
+    return _sales_partials(fact, keys)
+
+
+def monthly_sales_from_partials(partials: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The monthly sales KPI from partials keyed by ``fecha`` (and possibly finer keys)."""
+    keys = ["anio", "mes", "nombre_mes"]
+    days = broadcast_bounded(calendar.frame(partials.sparkSession), calendar.days)
+    on_calendar = partials.where(calendar.covers()).join(days, "fecha", "inner")
+    return _sales_measures(_merge_sales(on_calendar, keys), keys).orderBy("anio", "mes")
+
+
 def quarterly_sales(fact: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Orders, net sales and average ticket per calendar quarter with sales."""
     keys = ["anio", "trimestre"]
