@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercadito.jobs import Sources
-from mercadito.plans import audits, kpis, pipeline, star
+from mercadito.plans import audits, kpis, pipeline, quality, star
 from mercadito.plans.kpi_views import KPI_VIEWS
 from mercadito.plans.staging import STAGED_SALES_COLUMNS, stage_sales
 from mercadito.sources.raw import RAW_SOURCES, load_raw_table
@@ -141,3 +141,22 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert a == b
+
+
+def test_unreadable_number_stops_the_rebuild_before_any_table_is_replaced(spark, built):
+    sources, store, _ = built
+    before = {t: store.location("analytics", t) for t in ("fact_ventas", "dim_cliente")}
+    raw_before = store.location("raw", "ventas")
+    # A made-up broken quantity on one kept sales line.
+    first = sources.sales.select("order_id").orderBy("order_id").first()[0]
+    raw = dict(sources.raw_tables)
+    raw["ventas"] = raw["ventas"].withColumn(
+        "cantidad", F.when(F.trim("order_id") == first, F.lit("12,5")).otherwise(F.col("cantidad"))
+    )
+    listed = quality.validate_casts(raw["productos"], raw["ventas"]).collect()
+    assert [(r["tabla"], r["columna"], r["valor"]) for r in listed] == [("ventas", "cantidad", "12,5")] * len(listed)
+    assert listed
+    with pytest.raises(pipeline.CastCheckFailed):
+        pipeline.rebuild_star(store, raw)
+    assert {t: store.location("analytics", t) for t in before} == before
+    assert store.location("raw", "ventas") == raw_before
