@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercadito.operators import recipe
-from mercadito.plans import analytics, audits, cost, custom, generate, incremental, kpis, pipeline, quality, reports, star
-from mercadito.plans import synthetic
+from mercadito.plans import analytics, audits, cost, custom, generate, incremental, kpis, pipeline
+from mercadito.plans import quality, reports, star, synthetic
 from mercadito.plans.staging import SALES_WITH_LINEAGE
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows

@@ -58,9 +58,8 @@ def scan_cost_report(
         F.sum(F.when(F.col("tabla") == partitioned_table, bytes_or_zero).otherwise(0)).cast("bigint").alias("bytes_a"),
         F.sum(F.when(F.col("tabla") == flat_table, bytes_or_zero).otherwise(0)).cast("bigint").alias("bytes_b"),
     )
-    saving = round_ratio(
-        (F.col("bytes_b") - F.col("bytes_a")).cast(DecimalType(38, 0)), F.col("bytes_b").cast(DecimalType(38, 0)), 1, 100
-    )
+    difference = (F.col("bytes_b") - F.col("bytes_a")).cast(DecimalType(38, 0))
+    saving = round_ratio(difference, F.col("bytes_b").cast(DecimalType(38, 0)), 1, 100)
     return grouped.select(
         "etiqueta",
         "bytes_a",

@@ -21,9 +21,15 @@ from mercadito.plans.kpis import DEFAULT_CALENDAR, Calendar
 FACT_COLUMNS = ("order_id", "fecha", "customer_id", "product_id", "cantidad", "precio_unitario", "descuento", "canal")
 # Columns each dimension offers, as named in a definition, and their source column.
 DIMENSION_COLUMNS = {
-    "producto": ("product_id", {"nombre_producto": "nombre", "categoria": "categoria", "subcategoria": "subcategoria", "marca": "marca"}),
+    "producto": (
+        "product_id",
+        {"nombre_producto": "nombre", "categoria": "categoria", "subcategoria": "subcategoria", "marca": "marca"},
+    ),
     "cliente": ("customer_id", {"nombre_cliente": "nombre", "ciudad": "ciudad", "segmento": "segmento"}),
-    "fecha": ("fecha", {"anio": "anio", "trimestre": "trimestre", "mes": "mes", "nombre_mes": "nombre_mes", "dia_semana": "dia_semana"}),
+    "fecha": (
+        "fecha",
+        {"anio": "anio", "trimestre": "trimestre", "mes": "mes", "nombre_mes": "nombre_mes", "dia_semana": "dia_semana"},
+    ),
 }
 MEASURES = ("num_ordenes", "ventas_netas", "ventas_brutas", "unidades", "ticket_promedio", "clientes_activos")
 
@@ -106,5 +112,7 @@ def custom_kpi(
     return out.limit(definition.limit) if definition.limit else out
 
 
-def definition_from(by: Sequence[str], measures: Sequence[str], order_by: Sequence[str] = (), limit: int | None = None) -> KpiDefinition:
+def definition_from(
+    by: Sequence[str], measures: Sequence[str], order_by: Sequence[str] = (), limit: int | None = None
+) -> KpiDefinition:
     return KpiDefinition(tuple(by), tuple(measures), tuple(order_by), limit)

@@ -188,7 +188,8 @@ def channel_share(fact: DataFrame) -> DataFrame:
 
 def discount_levels(fact: DataFrame) -> DataFrame:
     """Orders, gross, net and discount given per discount level."""
-    given = F.when(F.col("monto_bruto").isNotNull() & F.col("monto_neto").isNotNull(), F.col("monto_bruto") - F.col("monto_neto"))
+    both = F.col("monto_bruto").isNotNull() & F.col("monto_neto").isNotNull()
+    given = F.when(both, F.col("monto_bruto") - F.col("monto_neto"))
     return (
         fact.groupBy("descuento")
         .agg(
