@@ -34,9 +34,8 @@ def test_quantile_estimates_within_one_percent(spark, medium_dir):
     fact = Sources(spark, medium_dir).fact
     estimates = {r["canal"]: r for r in analytics.approx_ticket_quantiles_by_channel(fact).collect()}
     values = fact.where(F.col("monto_neto").isNotNull()).select("canal", F.col("monto_neto").cast("double")).toPandas()
-    assert set(estimates) == set(values["canal"].fillna("<null>").unique()) - {"<null>"} | (
-        {None} if values["canal"].isna().any() else set()
-    )
+    channels = {None if c is None or c != c else c for c in values["canal"].unique()}
+    assert set(estimates) == channels
     for canal, group in values.groupby(values["canal"].fillna("<null>")):
         key = None if canal == "<null>" else canal
         ordered = np.sort(group["monto_neto"].to_numpy())
