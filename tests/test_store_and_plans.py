@@ -160,3 +160,16 @@ def test_unreadable_number_stops_the_rebuild_before_any_table_is_replaced(spark,
         pipeline.rebuild_star(store, raw)
     assert {t: store.location("analytics", t) for t in before} == before
     assert store.location("raw", "ventas") == raw_before
+
+
+def test_scan_footprint_of_a_quarter_is_smaller_on_the_partitioned_fact(spark, built):
+    _, store, _ = built
+    fact = store.read("analytics", "fact_ventas").select(*STAGED_SALES_COLUMNS)
+    flat = star.flat_fact_copy(store, fact)
+    in_range = F.col("fecha").between(F.lit("2025-01-01").cast("date"), F.lit("2025-03-31").cast("date"))
+    part = audits.scan_footprint(fact, "fact_ventas", in_range).first()
+    whole = audits.scan_footprint(flat, "fact_ventas_flat").first()
+    assert part["filas"] == fact.where(in_range).count()
+    assert whole["filas"] == fact.count()
+    assert 0 < part["bytes"] < whole["bytes"]
+    assert part["archivos"] <= fact.where(in_range).select("fecha").distinct().count() * 8
