@@ -7,16 +7,31 @@ other tables that a function names. Tokenizer files are read from ``$TOKENIZER_D
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercadito.llm.encoding import tokenizer_path
+from mercadito.llm.packing import pack, token_pieces
+from mercadito.llm.tables import table
 from mercadito.llm.token_counts import count_tokens
-
-
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+from mercadito.llm.token_files import read_token_files, write_token_files
+from mercadito.session import run_folder
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), limit=1024).drop("text")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    docs = table(spark, folder, "documents")
+    pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, longest=2048)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token id files and read back, with a checksum of each one's ids."""
+    path = run_folder(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), path, end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
