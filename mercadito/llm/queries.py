@@ -6,11 +6,13 @@ other tables that a function names. Tokenizer files are read from ``$TOKENIZER_D
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercadito.llm.encoding import tokenizer_path
 from mercadito.llm.packing import pack, token_pieces
+from mercadito.llm.pseudonyms import pseudonymize
+from mercadito.llm.quality import score_quality, train
 from mercadito.llm.tables import table
 from mercadito.llm.token_counts import count_tokens
 from mercadito.llm.token_files import read_token_files, write_token_files
@@ -23,6 +25,19 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), limit=1024).drop("text")
 
 
+def held_out() -> Column:
+    """Whether a document is kept out of training, to measure the classifier: one in three."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of those not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    trees = train(docs, table(spark, folder, "labels").where(~held_out()))
+    scored = score_quality(docs, trees).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
     docs = table(spark, folder, "documents")
@@ -35,3 +50,17 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), path, end_id=2)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key of the pseudonyms, from the session setting ``spark.mercadito.pseudonymKey``.
+
+    Whoever knows the key can undo the pseudonyms; the default is only for trying out.
+    """
+    return spark.conf.get("spark.mercadito.pseudonymKey", "not a secret")
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced, and where it was."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymize(docs, pseudonym_key(spark))
