@@ -51,8 +51,9 @@ def train_dictionary(
     ``longest`` characters: short documents gain most from a dictionary. With too few of
     them to train on, the dictionary is empty and frames stand alone.
     """
-    short = docs.where(F.length("text").between(1, longest)).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = [row.text for row in short.select("doc_id", "text").limit(samples).collect()]
+    short = docs.where(F.length("text").between(1, longest))
+    chosen = short.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(samples)
+    texts = [row.text for row in short.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()]
     end = np.array([end_id], "<u4").tobytes()
     arrays = [ids + end for ids in encoder(tokenizer).encode(texts)]
     try:
