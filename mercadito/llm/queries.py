@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercadito.llm.decontamination import find_passages
 from mercadito.llm.encoding import tokenizer_path
 from mercadito.llm.packing import pack, token_pieces
 from mercadito.llm.pseudonyms import pseudonymize
@@ -25,6 +26,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), limit=1024).drop("text")
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place in the documents that holds a benchmark passage with at most 5 % edits."""
+    return find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"), share=0.05)
+
+
 def held_out() -> Column:
     """Whether a document is kept out of training, to measure the classifier: one in three."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
