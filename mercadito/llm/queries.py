@@ -14,6 +14,7 @@ from mercadito.llm.encoding import tokenizer_path
 from mercadito.llm.packing import pack, token_pieces
 from mercadito.llm.pseudonyms import pseudonymize
 from mercadito.llm.quality import score_quality, train
+from mercadito.llm.similar_sets import similar_documents
 from mercadito.llm.tables import table
 from mercadito.llm.token_counts import count_tokens
 from mercadito.llm.token_files import read_token_files, write_token_files
@@ -70,3 +71,8 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced, and where it was."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return pseudonymize(docs, pseudonym_key(spark))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of every document: five-word grams, Jaccard index of 0.8 or more."""
+    return similar_documents(table(spark, folder, "documents"), similarity=0.8, n=5)
