@@ -18,6 +18,7 @@ from mercadito.llm.similar_sets import similar_documents
 from mercadito.llm.tables import table
 from mercadito.llm.token_counts import count_tokens
 from mercadito.llm.token_files import read_token_files, write_token_files
+from mercadito.llm.top_k import top_inner_products
 from mercadito.session import run_folder
 
 
@@ -45,6 +46,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 other vectors with the largest inner products, for each vec_id divisible by 50."""
+    vectors = table(spark, folder, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
     docs = table(spark, folder, "documents")
