@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercadito.llm.chat import canonical_turns, format_turns, learned_text, read_turns, records_from_rows
 from mercadito.llm.decontamination import find_passages
 from mercadito.llm.encoding import tokenizer_path
 from mercadito.llm.packing import pack, token_pieces
@@ -52,6 +53,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Every conversation (conv_id, turn, role, text) as chat text, with checksums of what it reads back as."""
+    chats = format_turns(canonical_turns(records_from_rows(rows)))
+    back = chats.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), "loss")
+    back = back.withColumn("learned", learned_text(F.col("formatted"), F.col("loss")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
     docs = table(spark, folder, "documents")
