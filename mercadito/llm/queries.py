@@ -15,6 +15,7 @@ from mercadito.llm.encoding import tokenizer_path
 from mercadito.llm.packing import pack, token_pieces
 from mercadito.llm.pseudonyms import pseudonymize
 from mercadito.llm.quality import score_quality, train
+from mercadito.llm.repeats import remove_repeats
 from mercadito.llm.similar_sets import similar_documents
 from mercadito.llm.tables import table
 from mercadito.llm.token_counts import count_tokens
@@ -100,3 +101,8 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of every document: five-word grams, Jaccard index of 0.8 or more."""
     return similar_documents(table(spark, folder, "documents"), similarity=0.8, n=5)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    return remove_repeats(table(spark, folder, "documents"))
