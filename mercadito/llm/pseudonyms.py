@@ -17,11 +17,9 @@ from functools import lru_cache
 from math import prod
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercadito.llm.encoding import slices
-
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # the days of 1900 to 2099
@@ -173,13 +171,13 @@ def _known(key: bytes):
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32())]))
 
 
-def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Replace personal data in whole texts and add ``private``: kind, begin and end of each value.
+def without_private(text: Column, key: str) -> Column:
+    """A struct of the text with pseudonyms and of ``private``: kind, begin and end of each value.
 
     Covers e-mail names, access tokens, IPv4 addresses, dates, international phone numbers,
     social security numbers, IBANs and card numbers. Numbers that fail their check stay as
     they are. Positions count characters of the original text. A null text stays null and an
-    empty one empty, without values. A column named private is replaced.
+    empty one empty, without values.
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
 
@@ -187,11 +185,16 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     def replaced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts = batch.to_pylist()
-            rows = [replace_private(t or "", secret) for a, b in slices(texts) for t in texts[a:b]]
+            rows = [replace_private(t or "", secret) for t in texts]
             new = pa.array([None if t is None else r[0] for t, r in zip(texts, rows)], pa.string())
             spans = pa.array([[dict(zip(("kind", "begin", "end"), s)) for s in r[1]] for r in rows], SPANS)
             yield pa.StructArray.from_arrays([new, spans], ["text", "private"])
 
+    return replaced(text)
+
+
+def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """Replace personal data in whole texts and add ``private``, or replace a column of that name."""
     kept = [c for c in docs.columns if c.lower() != "private"]
-    rows = docs.select(*kept, replaced(F.col(text)).alias("_new"))
+    rows = docs.select(*kept, without_private(F.col(text), key).alias("_new"))
     return rows.select(*(F.col("_new.text").alias(c) if c == text else c for c in kept), "_new.private")

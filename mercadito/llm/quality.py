@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Classes of bytes whose shares are statistics; any other ASCII byte falls into the last class.
@@ -143,14 +143,16 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Trees:
     return fit_trees(np.array(rows.x.tolist()).reshape(-1, N_STATISTICS), rows.y.to_numpy(float))
 
 
-def score_quality(docs: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability from 0 to 1 that a whole text is of good quality.
-
-    Null and empty texts get the score of an empty text. A column named score is replaced.
-    """
+def quality_score(text: Column, trees: Trees) -> Column:
+    """The probability from 0 to 1 that a whole text is of good quality; null counts as empty."""
 
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:
         return pa.array(trees.score(statistics(batch.to_pylist())), pa.float64())
 
-    return docs.withColumn("score", score(F.col(text)))
+    return score(text)
+
+
+def score_quality(docs: DataFrame, trees: Trees, text: str = "text") -> DataFrame:
+    """Add ``score``, the quality score of each document's text, or replace a column of that name."""
+    return docs.withColumn("score", quality_score(F.col(text), trees))

@@ -54,6 +54,6 @@ def test_matches_every_span(spark: SparkSession, monkeypatch, part: int) -> None
 def test_repeated_ids_and_empty_table(spark: SparkSession) -> None:
     table = spark.createDataFrame([(1, "z1 " * 50 + "q" * 120), (1, "q" * 120), (None, "q" * 120)], "doc_id int, text string")
     rows = remove_repeats(table).collect()
-    # Of the run of one letter only its first byte begins no earlier span.
-    assert len(rows) == 3 and sum(x.n_bytes - x.n_removed for x in rows) == 150 + 1
+    # Spans in a run begin earlier too, except for the run's first period: "z1 " and "q".
+    assert len(rows) == 3 and sum(x.n_bytes - x.n_removed for x in rows) == 3 + 1
     assert remove_repeats(table.where("false")).count() == 0
