@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercadito.operators import recipe
-from mercadito.plans import analytics, audits, cost, custom, generate, incremental, kpis, pipeline
+from mercadito.operators.ranking import preview
+from mercadito.plans import analytics, audits, baskets, cost, custom, events, generate, incremental, kpis, pipeline
 from mercadito.plans import quality, reports, star, synthetic
 from mercadito.plans.staging import SALES_WITH_LINEAGE
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows
 from mercadito.session import configure, run_folder
 from mercadito.sources.raw import read_raw_parquet
-from mercadito.sources.store import Lakehouse, TableSpec
+from mercadito.sources.store import Lakehouse
 
 # Date range of the scan-cost comparison: one quarter of the two years of sales.
 RANGE_START = "2025-01-01"
@@ -206,6 +207,24 @@ def kpi_returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.returns_by_category(s.fact, s.products)
 
 
+def kpi_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return baskets.customer_retention(s.sales, s.customers)
+
+
+def kpi_basket_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.basket_by_channel(Sources(spark, source_dir).sales)
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_affinity(Sources(spark, source_dir).sales)
+
+
+def predict_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return baskets.predict_monthly_buyers(s.sales, s.customers)
+
+
 # -- data quality ----------------------------------------------------------------------
 
 
@@ -237,9 +256,17 @@ def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined raw sales lines, stored in the staging layer and read back."""
     s = Sources(spark, source_dir)
-    store = s.new_store()
-    spec = TableSpec("staging", "cuarentena_ventas")
-    return store.write_table(quality.quarantined_sales(s.raw("ventas")), spec)
+    lines = quality.classified_sales(s.raw("ventas"))
+    return s.new_store().write_table(quality.quarantined_sales(lines), pipeline.QUARANTINE)
+
+
+def sales_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sales_restatement_by_month(Sources(spark, source_dir).raw("ventas"))
+
+
+def preview_staged_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty staged sales, to check cleaning by eye."""
+    return preview(Sources(spark, source_dir).sales, 20)
 
 
 def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -316,6 +343,24 @@ def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_raw_sources(s.new_store(), s.raw_tables)
 
 
+def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three cleaned sources as named views over freshly landed raw tables."""
+    s = Sources(spark, source_dir)
+    store = s.new_store()
+    pipeline.load_raw_sources(store, s.raw_tables)
+    return pipeline.publish_staging_views(store)
+
+
+def land_sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return incremental.land_sales_by_day(s.new_store(), s.raw("ventas"))
+
+
+def build_sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return star.build_sales_wide(s.new_store(), s.sales, s.customers, s.products)
+
+
 def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return star.build_dim_customer(s.new_store(), s.customers)
@@ -441,14 +486,21 @@ def stage_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_custom(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A KPI defined on the spot: orders, net sales, ticket and buyers per category and segment."""
-    s = Sources(spark, source_dir)
+    """A KPI defined on the spot over the stored star: orders, net sales, ticket and buyers per category and segment."""
+    star_ = pipeline.stored_star(Sources(spark, source_dir).built_store())
     definition = custom.KpiDefinition(
         by=("categoria", "segmento"),
         measures=("num_ordenes", "ventas_netas", "ticket_promedio", "clientes_activos"),
         order_by=("-ventas_netas", "categoria", "segmento"),
     )
-    return custom.custom_kpi(s.fact, {"producto": s.products, "cliente": s.customers}, definition)
+    dimensions = {"producto": star_["dim_producto"], "cliente": star_["dim_cliente"]}
+    return custom.custom_kpi(star_["fact_ventas"], dimensions, definition)
+
+
+def add_events_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web events landed raw, and the rows of their staging view."""
+    s = Sources(spark, source_dir)
+    return events.add_events_source(s.new_store(), s.table("events"))
 
 
 def incremental_sales_load(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:

@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs stay a shuffle join.
-
-    Use on dimension-like inputs whose size is not known from the plan. A large
-    side falls back to a sort-merge join, where adaptive execution splits skewed keys.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def broadcast_bounded(df: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast when a proven upper bound on the rows (such as calendar days) is small."""
     return F.broadcast(df) if bound <= max_rows else df

@@ -117,33 +117,36 @@ def monthly_channel_history(fact: DataFrame, calendar: Calendar = DEFAULT_CALEND
     return monthly.withColumn("t", (F.col("anio") * 12 + F.col("mes") - 1).cast("bigint"))
 
 
-def monthly_sales_forecast(
-    fact: DataFrame, horizon: int = 3, calendar: Calendar = DEFAULT_CALENDAR, min_months: int = 3
-) -> DataFrame:
-    """Forecast net sales per channel for the ``horizon`` months after the history.
+def monthly_sales_forecast(fact: DataFrame, horizon: int = 3, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Forecast net sales of every channel for the ``horizon`` months after the whole history ends.
 
-    Each channel gets a least-squares linear trend over its monthly totals
-    (``regr_slope``/``regr_intercept``, computed as an ordinary aggregation per
-    channel); channels with fewer than ``min_months`` months are not forecast.
+    A channel's history runs from its first month to the last month of any channel; months
+    without sales count as 0. The forecast is a least-squares line over it
+    (``regr_slope``/``regr_intercept``, an ordinary aggregation per channel), but not below 0;
+    with a history of fewer than three months it is their mean.
     """
     history = monthly_channel_history(fact, calendar).where(F.col("ventas_netas").isNotNull())
-    y = F.col("ventas_netas").cast("double")
-    x = F.col("t").cast("double")
-    fits = history.groupBy("canal").agg(
-        F.regr_slope(y, x).alias("pendiente"),
-        F.regr_intercept(y, x).alias("intercepto"),
-        F.count(F.lit(1)).alias("meses"),
-        F.max("t").alias("_last"),
+    spans = with_scalars(history.groupBy("canal").agg(F.min("t").alias("_first")), history.agg(F.max("t").alias("_last")))
+    months = spans.select("canal", "_last", F.explode(F.sequence("_first", "_last")).alias("t"))
+    sold = history.select(F.col("canal").alias("_canal"), F.col("t").alias("_t"), "ventas_netas")
+    same = F.col("canal").eqNullSafe(F.col("_canal")) & (F.col("t") == F.col("_t"))
+    y = F.coalesce("ventas_netas", F.lit(0)).cast("double")
+    x = (F.col("t") - F.col("_last")).cast("double")
+    fits = months.join(sold, same, "left").groupBy("canal", "_last").agg(
+        F.regr_slope(y, x).alias("_slope"),
+        F.regr_intercept(y, x).alias("_level"),
+        F.avg(y).alias("_mean"),
+        F.count(F.lit(1)).alias("meses_historia"),
     )
-    fits = fits.where(F.col("meses") >= min_months)
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("paso")
-    ahead = fits.select("*", steps).withColumn("_t", F.col("_last") + F.col("paso"))
-    forecast = F.col("intercepto") + F.col("pendiente") * F.col("_t").cast("double")
+    ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("paso"))
+    line = F.greatest(F.col("_level") + F.col("_slope") * F.col("paso"), F.lit(0.0))
+    forecast = F.when(F.col("meses_historia") < 3, F.col("_mean")).otherwise(line)
+    month = F.col("_last") + F.col("paso")
     return ahead.select(
         "canal",
-        (F.floor(F.col("_t") / 12)).cast("bigint").alias("anio"),
-        (F.col("_t") % 12 + 1).cast("bigint").alias("mes"),
+        F.floor(month / 12).cast("bigint").alias("anio"),
+        (month % 12 + 1).cast("bigint").alias("mes"),
         F.col("paso").cast("int").alias("paso"),
         F.round(forecast, 2).cast(MONEY).alias("ventas_previstas"),
-        F.col("meses").cast("bigint").alias("meses_historia"),
+        F.col("meses_historia").cast("bigint").alias("meses_historia"),
     ).orderBy(F.col("canal").asc_nulls_last(), "paso")

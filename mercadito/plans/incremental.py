@@ -21,18 +21,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercadito.operators.dedupe import keep_first
-from mercadito.operators.joins import broadcast_if_small
 from mercadito.operators.recipe import survivor_order, typed_rows
 from mercadito.plans.staging import SALES, STAGED_SALES_COLUMNS
 from mercadito.plans.star import FACT_SALES, fact_rows
 from mercadito.sources.store import Lakehouse, TableSpec
 
 LOADED_FILES = TableSpec("analytics", "archivos_cargados", primary_key=("archivo",), not_null=("archivo",))
+SALES_BY_DAY = TableSpec("raw", "ventas_por_dia", partition_by=("dia_carga",), cluster_by=("cargado_en", "archivo"))
+
+
+def land_sales_by_day(store: Lakehouse, raw_sales: DataFrame) -> DataFrame:
+    """Store raw sales lines unchanged in one folder per load day; files and lines of each day.
+
+    A read of one ``dia_carga`` opens only its folder. Landing the same lines again replaces them.
+    """
+    landed = store.write_table(raw_sales.withColumn("dia_carga", F.to_date("cargado_en")), SALES_BY_DAY)
+    files = landed.groupBy("dia_carga", "archivo").agg(F.count(F.lit(1)).alias("n"))
+    return files.groupBy("dia_carga").agg(F.count("archivo").alias("archivos"), F.sum("n").alias("filas"))
 
 
 def source_files(raw_sales: DataFrame) -> DataFrame:
-    """One row per source file with its load time."""
-    return raw_sales.groupBy("archivo").agg(F.max("cargado_en").alias("cargado_en"))
+    """One row per source file with the first and last load time of its lines."""
+    return raw_sales.groupBy("archivo").agg(F.min("cargado_en").alias("desde"), F.max("cargado_en").alias("cargado_en"))
 
 
 def pending_files(store: Lakehouse, raw_sales: DataFrame, limit: int | None = None) -> DataFrame:
@@ -54,6 +64,7 @@ def merge_survivors(store: Lakehouse, spec: TableSpec, candidates: DataFrame) ->
     """
     key = SALES.key
     order = survivor_order(SALES)
+    store.finish_switch(spec)  # of a merge that was stopped
     batch = keep_first(candidates, [key], order).cache()
     try:
         if not store.exists(spec.layer, spec.name):
@@ -83,9 +94,12 @@ def load_increment(store: Lakehouse, raw_sales: DataFrame, max_files: int | None
     if count == 0:
         batch_files.unpersist()
         return 0
-    lines = raw_sales.join(broadcast_if_small(batch_files.select("archivo")), "archivo", "left_semi")
+    # The files' load times reach the scan as a filter, so row groups of other loads are skipped.
+    span = batch_files.agg(F.min("desde").alias("desde"), F.max("cargado_en").alias("hasta")).first()
+    new = raw_sales.where(F.col("cargado_en").between(F.lit(span.desde), F.lit(span.hasta)))
+    lines = new.join(batch_files.select("archivo"), "archivo", "left_semi")
     merge_survivors(store, FACT_SALES, typed_rows(lines, SALES))
-    recorded = batch_files.withColumn("cargado_hasta", F.current_timestamp())
+    recorded = batch_files.drop("desde").withColumn("cargado_hasta", F.current_timestamp())
     if store.exists(LOADED_FILES.layer, LOADED_FILES.name):
         recorded = store.read(LOADED_FILES.layer, LOADED_FILES.name).unionByName(recorded)
     store.write_table(recorded, LOADED_FILES)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from mercadito.plans import kpis
 from mercadito.plans.kpi_views import KPI_VIEWS, view_sql
-from mercadito.plans.quality import validate_casts
-from mercadito.plans.staging import stage_customers, stage_products, stage_sales
+from mercadito.plans.quality import accepted_sales, classified_sales, quarantined_sales, validate_casts
+from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES, stage_customers, stage_products
+from mercadito.plans.staging_views import SALES_AMOUNTS, staging_view
 from mercadito.plans.star import (
     DEFAULT_END,
     DEFAULT_START,
@@ -33,6 +34,7 @@ from mercadito.sources.store import Lakehouse, TableSpec
 
 RAW_NAMES = ("productos", "clientes", "ventas")
 STAGED_NAMES = {"productos": "stg_productos", "clientes": "stg_clientes", "ventas": "stg_ventas"}
+QUARANTINE = TableSpec("staging", "cuarentena_ventas")
 
 
 class CastCheckFailed(RuntimeError):
@@ -59,25 +61,27 @@ def require_readable_casts(raw: Mapping[str, DataFrame]) -> None:
 
 
 def load_raw_sources(store: Lakehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Land the three sources untouched as all-text raw tables; one row count per table."""
-    parts = []
-    for name in RAW_NAMES:
-        bound = load_raw_table(sources[name], RAW_SOURCES[name])
-        stored = store.write_table(bound, TableSpec("raw", name))
-        parts.append(_count(stored, tabla=name))
-    return _stack(parts)
+    """Land the three sources untouched as all-text raw tables; one row count per table.
 
+    A row that can't be read in any of them leaves all three tables as they were.
+    """
+    bound = [(load_raw_table(sources[name], RAW_SOURCES[name]), TableSpec("raw", name)) for name in RAW_NAMES]
+    stored = store.write_tables(bound)
+    return _stack([_count(table, tabla=name) for table, name in zip(stored, RAW_NAMES)])
 
-def staged_views(store: Lakehouse) -> dict[str, DataFrame]:
-    """Staging over the stored raw tables, published as session views ``<prefix>stg_*``."""
-    staged = {
-        "productos": stage_products(store.read("raw", "productos")),
-        "clientes": stage_customers(store.read("raw", "clientes")),
-        "ventas": stage_sales(store.read("raw", "ventas")),
-    }
-    for name, df in staged.items():
-        df.createOrReplaceTempView(f"{store.prefix}{STAGED_NAMES[name]}")
-    return staged
+
+def publish_staging_views(store: Lakehouse) -> DataFrame:
+    """Create or replace the three staging views over the raw tables; rows each gives when read back.
+
+    The views are SQL text in the catalog: any session reads them by name, and they follow
+    later raw loads.
+    """
+    specs = {"productos": (PRODUCTS, None), "clientes": (CUSTOMERS, None), "ventas": (SALES, SALES_AMOUNTS)}
+    parts = []
+    for name, (spec, derive) in specs.items():
+        sql = staging_view(spec, store.qualified("raw", name), derive)
+        parts.append(_count(store.publish_view("staging", STAGED_NAMES[name], sql), vista=STAGED_NAMES[name]))
+    return _stack(parts)
 
 
 def star_tables(store: Lakehouse) -> dict[str, str]:
@@ -112,11 +116,15 @@ def rebuild_star(
     for layer in ("raw", "staging", "analytics"):
         store.ensure_layer(layer)
     load_raw_sources(store, bound).collect()
-    staged = staged_views(store)
-    build_dim_customer(store, staged["clientes"])
-    build_dim_product(store, staged["productos"])
+    publish_staging_views(store)
+    build_dim_customer(store, stage_customers(store.read("raw", "clientes")))
+    build_dim_product(store, stage_products(store.read("raw", "productos")))
     build_dim_date(store, start, end)
-    build_fact_sales(store, staged["ventas"], partitions=fact_partitions)
+    # One pass decides on every raw sales line: those not accepted are set aside, the others staged.
+    lines = classified_sales(store.read("raw", "ventas")).persist()
+    store.write_table(quarantined_sales(lines), QUARANTINE)
+    build_fact_sales(store, accepted_sales(lines), partitions=fact_partitions)
+    lines.unpersist()
     publish_kpi_views(store).collect()
     # The dimensions and the fact hold exactly the staged rows, so the staging views
     # are counted on the stored tables instead of running staging again.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercadito.functions.money import round_ratio
-from mercadito.functions.text import clean_text, is_readable_number, parse_ymd
+from mercadito.functions.money import MONEY, round_ratio
+from mercadito.functions.text import clean_text, is_readable_number, parse_ymd, strict_number
 from mercadito.operators.dedupe import keep_first, nulls_last
 from mercadito.operators.recipe import raw_alias, survivor_order, typed_rows
 from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES, SALES_COLUMNS, SALES_LOAD_COLUMNS
@@ -41,26 +41,81 @@ def sales_drop_counts(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_sales(raw_sales: DataFrame) -> DataFrame:
-    """Every raw sales line staging does not keep, unchanged, with the reason.
+def classified_sales(raw_sales: DataFrame) -> DataFrame:
+    """Every raw sales line once, with its staged values and ``motivo``, the reason why staging drops it.
 
-    Survivors are chosen as staging chooses them; when several raw lines give the
-    same staged values, the earliest loaded (then least file name, then least raw
-    order_id text) survives and the others are quarantined as duplicates.
+    A NULL reason marks the lines that staging keeps. Survivors are chosen as staging chooses
+    them; when several raw lines give the same staged values, the earliest loaded (then least
+    file name, then least raw order_id text) survives. Raw columns are carried under
+    ``raw_alias`` names. One scan and one shuffle; lines without a usable key are spread.
     """
     raw_columns = [c for c in SALES_COLUMNS + SALES_LOAD_COLUMNS if c in raw_sales.columns]
-    null_key = raw_sales.where(F.col("order_id").isNull()).select(*raw_columns, F.lit(REASON_NULL_KEY).alias("motivo"))
-    bad_date = raw_sales.where(F.col("order_id").isNotNull() & parse_ymd("fecha").isNull()).select(
-        *raw_columns, F.lit(REASON_BAD_DATE).alias("motivo")
+    dated = raw_sales.withColumn("_date", parse_ymd("fecha"))
+    unusable = F.when(F.col("order_id").isNull(), REASON_NULL_KEY).when(F.col("_date").isNull(), REASON_BAD_DATE)
+    lines = dated.withColumn("_unusable", unusable)
+    values = {c: clean_text(c) for c in SALES.text} | {"fecha": F.col("_date")}
+    for c, kind in SALES.numbers.items():
+        # Only a line that staging keeps may fail on an unreadable number.
+        values[c] = F.when(F.col("_unusable").isNull(), strict_number(c, kind, f"{SALES.name}.{c}"))
+    typed = lines.select(
+        "_unusable",
+        *[values[c].alias(c) for c in SALES.staged_columns],
+        *[F.col(c).alias(raw_alias(c)) for c in raw_columns],
     )
-    typed = typed_rows(raw_sales, SALES, carry=raw_columns)
     tie_break = nulls_last([raw_alias(c) for c in ("cargado_en", "archivo", "order_id") if c in raw_columns])
-    order = survivor_order(SALES) + tie_break
-    ranked = typed.withColumn("_rank", F.row_number().over(Window.partitionBy(SALES.key).orderBy(*order)))
-    duplicates = ranked.where(F.col("_rank") > 1).select(
-        *[F.col(raw_alias(c)).alias(c) for c in raw_columns], F.lit(REASON_DUPLICATE).alias("motivo")
+    spread = F.when(F.col("_unusable").isNotNull(), F.xxhash64(*map(raw_alias, raw_columns)))
+    same_order = Window.partitionBy(SALES.key, spread).orderBy(*survivor_order(SALES), *tie_break)
+    repeated = F.when(F.row_number().over(same_order) > 1, REASON_DUPLICATE)
+    return typed.withColumn("motivo", F.coalesce("_unusable", repeated)).drop("_unusable")
+
+
+def accepted_sales(classified: DataFrame) -> DataFrame:
+    """The staged sales among classified lines."""
+    return SALES.derive(classified.where("motivo is null").select(*SALES.staged_columns))
+
+
+def quarantined_sales(classified: DataFrame) -> DataFrame:
+    """The raw lines among classified ones that staging does not keep, unchanged, with the reason."""
+    carried = [c for c in SALES_COLUMNS + SALES_LOAD_COLUMNS if raw_alias(c) in classified.columns]
+    return classified.where("motivo is not null").select(*[F.col(raw_alias(c)).alias(c) for c in carried], "motivo")
+
+
+def sales_restatement_by_month(raw_sales: DataFrame) -> DataFrame:
+    """Net sales per month by the first loaded version of every order and by its last one."""
+    typed = SALES.derive(typed_rows(raw_sales, SALES, carry=["cargado_en"]))
+    loaded, rest = F.col(raw_alias("cargado_en")), survivor_order(SALES)
+    of_order = Window.partitionBy("order_id")
+    ranked = typed.withColumns(
+        {
+            "_first": F.row_number().over(of_order.orderBy(loaded.asc_nulls_last(), *rest)) == 1,
+            "_last": F.row_number().over(of_order.orderBy(loaded.desc_nulls_last(), *rest)) == 1,
+        }
+    ).where("_first or _last")
+    month = F.trunc("fecha", "month")
+    version = F.struct(month.alias("m"), F.col("monto_neto").alias("net"))
+    orders = ranked.groupBy("order_id").agg(
+        F.max(F.when(F.col("_first"), version)).alias("a"), F.max(F.when(F.col("_last"), version)).alias("b")
+    )
+    changed = (~F.col("a").eqNullSafe(F.col("b"))).cast("bigint")
+    none = F.lit(None).cast("decimal(18,2)")
+    sides = F.array(
+        F.struct(F.col("a.m").alias("m"), F.col("a.net").alias("first"), none.alias("last"), changed.alias("changed")),
+        F.struct(F.col("b.m").alias("m"), none.alias("first"), F.col("b.net").alias("last"), F.lit(0).cast("bigint").alias("changed")),
+    )
+    months = orders.select(F.inline(sides)).groupBy("m").agg(
+        F.sum("first").cast(MONEY).alias("ventas_iniciales"),
+        F.sum("last").cast(MONEY).alias("ventas_finales"),
+        F.sum("changed").alias("ordenes_corregidas"),
+    )
+    moved = F.coalesce("ventas_finales", F.lit(0)) - F.coalesce("ventas_iniciales", F.lit(0))
+    return months.select(
+        F.year("m").cast("bigint").alias("anio"),
+        F.month("m").cast("bigint").alias("mes"),
+        "ventas_iniciales",
+        "ventas_finales",
+        moved.cast(MONEY).alias("ajuste"),
+        "ordenes_corregidas",
     )
-    return null_key.unionByName(bad_date).unionByName(duplicates)
 
 
 def _unreadable(raw: DataFrame, table: str, key: str, columns: dict) -> DataFrame:
@@ -106,7 +161,7 @@ def customers_bad_signup(raw_customers: DataFrame) -> DataFrame:
     text = raw_alias("fecha_registro")
     survivors = keep_first(typed, [CUSTOMERS.key], survivor_order(CUSTOMERS) + nulls_last([text]))
     return survivors.where(
-        F.col("fecha_registro").isNull() & F.col(text).isNotNull() & (clean_text(text) != "")
+        F.col("fecha_registro").isNull() & (F.col(text) != "")
     ).select("customer_id", F.col(text).alias("fecha_registro_texto"))
 
 
@@ -147,14 +202,3 @@ def late_sales_by_month(raw_sales: DataFrame, dias: int = 7) -> DataFrame:
     return grouped.select("anio", "mes", "filas", "tardias", pct.cast("double").alias("pct_tardias")).orderBy(
         "anio", "mes"
     )
-
-
-__all__ = [
-    "customers_bad_signup",
-    "late_sales_by_month",
-    "load_file_summary",
-    "quarantined_sales",
-    "sales_drop_counts",
-    "sales_duplicate_keys",
-    "validate_casts",
-]

@@ -29,6 +29,7 @@ FACT_SALES = TableSpec(
     partition_by=("fecha",),
     cluster_by=("canal", "product_id"),
 )
+SALES_WIDE = TableSpec("analytics", "ventas_amplia", primary_key=("order_id",))
 FACT_SALES_FLAT = TableSpec("analytics", "fact_ventas_flat")
 
 DATE_COLUMNS = ("fecha", "anio", "trimestre", "mes", "nombre_mes", "dia", "dia_semana")
@@ -88,3 +89,23 @@ def flat_fact_copy(store: Lakehouse, fact: DataFrame, partitions: int | None = N
     """Copy the fact with no date partitioning and no ordering (round-robin files)."""
     n = partitions or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     return store.write_table(fact.select(*STAGED_SALES_COLUMNS).repartition(n), FACT_SALES_FLAT)
+
+
+def build_sales_wide(
+    store: Lakehouse, staged_sales: DataFrame, staged_customers: DataFrame, staged_products: DataFrame
+) -> DataFrame:
+    """Write every staged sale with the attributes of its customer, product and day.
+
+    No sale is lost: attributes are NULL where an id is NULL or unknown or the day is off the calendar.
+    """
+    customers = staged_customers.withColumnRenamed("nombre", "nombre_cliente")
+    products = staged_products.withColumnRenamed("nombre", "nombre_producto")
+    days = F.broadcast(dim_date(store.spark))  # one row per day of two years
+    wide = fact_rows(staged_sales).join(customers, "customer_id", "left").join(products, "product_id", "left")
+    wide = wide.join(days, "fecha", "left").select(
+        *STAGED_SALES_COLUMNS,
+        *("nombre_cliente", "ciudad", "segmento", "fecha_registro"),
+        *("nombre_producto", "categoria", "subcategoria", "marca", "costo_unitario"),
+        *("anio", "trimestre", "mes", "nombre_mes", "dia", "dia_semana"),
+    )
+    return store.write_table(wide, SALES_WIDE)

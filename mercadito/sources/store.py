@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -27,6 +27,9 @@ LAYER_COMMENTS = {
     "analytics": "Star schema and KPIs",
 }
 
+# Table property naming the version folder whose partitions are being switched in.
+PENDING = "pending_switch"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -98,12 +101,6 @@ class Lakehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 
-    def scan_range(self, layer: str, name: str, column: str, start: str, end: str) -> DataFrame:
-        """Rows with ``start <= column <= end``; on a table partitioned by ``column`` only
-        the folders in the range are listed and read."""
-        lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-        return self.read(layer, name).where(F.col(column).between(lo, hi))
-
     def new_version_path(self, layer: str, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{layer}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
@@ -115,19 +112,32 @@ class Lakehouse:
         self._point_table(spec, df, path)
         return self.read(spec.layer, spec.name).select(*df.columns)
 
+    def write_tables(self, tables: Sequence[tuple[DataFrame, TableSpec]]) -> list[DataFrame]:
+        """Replace several tables: all are written before the first one is switched.
+
+        A source that can't be read or breaks a guard leaves every table as it was.
+        """
+        for _, spec in tables:
+            self.ensure_layer(spec.layer)
+        paths = [self._write_version(df, spec, None) for df, spec in tables]
+        for (df, spec), path in zip(tables, paths, strict=True):
+            self._point_table(spec, df, path)
+        return [self.read(spec.layer, spec.name).select(*df.columns) for df, spec in tables]
+
     def replace_partitions(
         self, df: DataFrame, spec: TableSpec, affected: list, partitions: int | None = None
     ) -> DataFrame:
         """Replace only the ``affected`` partitions of a table partitioned by one column.
 
         ``df`` holds the complete new content of those partitions. It is written as a
-        new version folder; then each affected partition is pointed at its new folder,
-        added when new, or dropped when it no longer holds rows. Other partitions are
-        not touched. A run stopped between the partition switches is repaired by
-        running the same merge again.
+        new version folder, with a list of where each affected partition now lies. One
+        catalog statement then notes the folder as the table's pending switch, and the
+        partitions are pointed at it. Other partitions are not touched. If a run stops in
+        between, the next merge finishes the switch before it reads the table.
         """
         if len(spec.partition_by) != 1:
             raise ValueError("replace_partitions needs a table partitioned by exactly one column")
+        self.finish_switch(spec)
         column = spec.partition_by[0]
         path = self._write_version(df, spec, partitions)
         # The partition folders written, read from the file listing (no Spark job).
@@ -137,21 +147,35 @@ class Lakehouse:
         except AnalysisException:
             files = []
         written = {f.split(prefix, 1)[1].split("/", 1)[0] for f in files if prefix in f}
+        days = [(v, v in written) for v in sorted({str(v) for v in affected})]
+        self.spark.createDataFrame(days, "value string, written boolean").coalesce(1).write.parquet(f"{path}-switch")
         table = self.qualified(spec.layer, spec.name)
-        values = sorted({str(v) for v in affected})
-        if values:
-            # Two catalog statements per merge, whatever the number of partitions.
-            dropped = ", ".join(f"PARTITION (`{column}` = {_sql_text(v)})" for v in values)
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PENDING}' = {_sql_text(path)})")
+        self.finish_switch(spec)
+        return self.read(spec.layer, spec.name).select(*df.columns)
+
+    def finish_switch(self, spec: TableSpec) -> None:
+        """Point a table's partitions at the version noted as pending, if there is one.
+
+        Every statement may be repeated, so a switch stopped at any of them can be run again.
+        """
+        path = self.declared(spec.layer, spec.name).get(PENDING) if self.exists(spec.layer, spec.name) else None
+        if not path:
+            return
+        table, (column,) = self.qualified(spec.layer, spec.name), spec.partition_by
+        days = self.spark.read.parquet(f"{path}-switch").collect()
+        if days:
+            dropped = ", ".join(f"PARTITION (`{column}` = {_sql_text(d.value)})" for d in days)
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {dropped}")
         added = " ".join(
-            f"PARTITION (`{column}` = {_sql_text(v)}) LOCATION {_sql_text(f'{path}/{column}={v}')}"
-            for v in values
-            if v in written
+            f"PARTITION (`{column}` = {_sql_text(d.value)}) LOCATION {_sql_text(f'{path}/{column}={d.value}')}"
+            for d in days
+            if d.written
         )
         if added:
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING}')")
         self.spark.catalog.refreshTable(f"{self.database(spec.layer)}.{spec.name}")
-        return self.read(spec.layer, spec.name).select(*df.columns)
 
     def _write_version(self, df: DataFrame, spec: TableSpec, partitions: int | None) -> str:
         """Write ``df`` with the spec's guards and layout to a new version folder; return its path."""

@@ -44,19 +44,20 @@ def test_quantile_estimates_within_one_percent(spark, medium_dir):
             assert abs(estimates[key][column] - exact) <= 0.01 * abs(exact) + 1e-9, (canal, q)
 
 
-def test_forecast_matches_a_least_squares_fit(spark, small_dir):
-    fact = Sources(spark, small_dir).fact
-    forecast = analytics.monthly_sales_forecast(fact, horizon=2).toPandas()
-    history = analytics.monthly_channel_history(fact).where(F.col("ventas_netas").isNotNull()).toPandas()
-    for canal, group in history.groupby("canal"):
-        if len(group) < 3:
-            continue
-        slope, intercept = np.polyfit(group["t"].astype(float), group["ventas_netas"].astype(float), 1)
-        rows = forecast[forecast["canal"] == canal].sort_values("paso")
-        last = group["t"].max()
-        for _, r in rows.iterrows():
-            expected = intercept + slope * (last + r["paso"])
-            assert abs(float(r["ventas_previstas"]) - expected) <= 0.02 + 1e-6 * abs(expected)
+def test_every_channel_is_forecast_for_the_months_after_the_history(spark):
+    # Made up: a steady channel, one that stopped in March, and one with two months.
+    sold = {"Web": {1: 10, 2: 20, 3: 30, 4: 40, 5: 50, 6: 60}, "App": {1: 50, 2: 30, 3: 10}, None: {5: 7, 6: 9}}
+    rows = [(c, f"2025-{m:02d}-03", str(v)) for c, months in sold.items() for m, v in months.items()]
+    fact = spark.createDataFrame(rows, "canal string, fecha string, monto_neto string")
+    fact = fact.select("canal", F.to_date("fecha").alias("fecha"), F.col("monto_neto").cast("decimal(18,2)").alias("monto_neto"))
+    found = {(r.canal, r.anio, r.mes): float(r.ventas_previstas) for r in analytics.monthly_sales_forecast(fact, 2).collect()}
+    line = np.polyfit(range(1, 7), [50, 30, 10, 0, 0, 0], 1)
+    stopped = [max(round(float(np.polyval(line, m)), 2), 0.0) for m in (7, 8)]
+    assert found == {
+        ("Web", 2025, 7): 70.0, ("Web", 2025, 8): 80.0,
+        ("App", 2025, 7): stopped[0], ("App", 2025, 8): stopped[1],
+        (None, 2025, 7): 8.0, (None, 2025, 8): 8.0,
+    }
 
 
 def test_rfm_clusters_cover_every_known_buyer(spark, small_dir):
