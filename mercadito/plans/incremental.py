@@ -57,6 +57,9 @@ def pending_files(store: Lakehouse, raw_sales: DataFrame, limit: int | None = No
 def merge_survivors(store: Lakehouse, spec: TableSpec, candidates: DataFrame) -> None:
     """Merge typed sales lines into a stored table partitioned by sale date.
 
+    The dates it rewrites stay noted with the table until ``Lakehouse.forget_changes``, so that
+    aggregates can follow them, also after a stop.
+
     The lines are first reduced to one survivor per order. The stored table is then
     searched for earlier versions of those orders on its order_id column alone (the
     date comes from the folder names); only the dates holding them, plus the dates

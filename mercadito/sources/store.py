@@ -29,6 +29,8 @@ LAYER_COMMENTS = {
 
 # Table property naming the version folder whose partitions are being switched in.
 PENDING = "pending_switch"
+# Table property naming the version folders switched in since aggregates last followed.
+CHANGES = "changed_by"
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,10 @@ class Lakehouse:
         days = [(v, v in written) for v in sorted({str(v) for v in affected})]
         self.spark.createDataFrame(days, "value string, written boolean").coalesce(1).write.parquet(f"{path}-switch")
         table = self.qualified(spec.layer, spec.name)
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PENDING}' = {_sql_text(path)})")
+        changes = " ".join([*self.declared(spec.layer, spec.name).get(CHANGES, "").split(), path])
+        self.spark.sql(
+            f"ALTER TABLE {table} SET TBLPROPERTIES ('{PENDING}' = {_sql_text(path)}, '{CHANGES}' = {_sql_text(changes)})"
+        )
         self.finish_switch(spec)
         return self.read(spec.layer, spec.name).select(*df.columns)
 
@@ -177,6 +182,17 @@ class Lakehouse:
         self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING}')")
         self.spark.catalog.refreshTable(f"{self.database(spec.layer)}.{spec.name}")
 
+    def changed_partitions(self, spec: TableSpec) -> list[str]:
+        """Values of the partitions replaced since ``forget_changes`` was last called."""
+        paths = self.declared(spec.layer, spec.name).get(CHANGES, "").split()
+        if not paths:
+            return []
+        lists = self.spark.read.parquet(*[f"{path}-switch" for path in paths])
+        return sorted(r.value for r in lists.select("value").distinct().collect())
+
+    def forget_changes(self, spec: TableSpec) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec.layer, spec.name)} UNSET TBLPROPERTIES IF EXISTS ('{CHANGES}')")
+
     def _write_version(self, df: DataFrame, spec: TableSpec, partitions: int | None) -> str:
         """Write ``df`` with the spec's guards and layout to a new version folder; return its path."""
         columns = list(df.columns)
