@@ -8,7 +8,6 @@ from mercadito.functions.money import (
     PCT,
     PRICE,
     gross_amount,
-    money_mean,
     money_total,
     net_amount,
     round_ratio,
@@ -30,7 +29,6 @@ __all__ = [
     "clean_text",
     "gross_amount",
     "is_readable_number",
-    "money_mean",
     "money_total",
     "net_amount",
     "parse_ymd",

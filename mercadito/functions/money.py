@@ -67,9 +67,3 @@ def round_ratio(numerator: Column | str, denominator: Column | str, places: int,
     unit = F.lit(Decimal(1).scaleb(-places)) if places > 0 else F.lit(Decimal(1))
     value = (magnitude.cast(DecimalType(38, 0)) * sign * unit).cast(DecimalType(38, places))
     return F.when(b.isNull() | a.isNull() | (b == 0), F.lit(None).cast(DecimalType(38, places))).otherwise(value)
-
-
-def money_mean(c: Column | str) -> Column:
-    """Aggregate: mean of the non-NULL values rounded to 2 places; NULL when none."""
-    values = _col(c)
-    return round_ratio(F.sum(values), F.count(values), 2).cast(MONEY)

@@ -19,7 +19,7 @@ from mercadito.operators import recipe
 from mercadito.operators.ranking import preview
 from mercadito.plans import analytics, audits, baskets, cost, custom, events, generate, incremental, kpis, pipeline
 from mercadito.plans import quality, reports, star, synthetic
-from mercadito.plans.staging import SALES_WITH_LINEAGE
+from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES_WITH_LINEAGE
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows
 from mercadito.session import configure, run_folder
@@ -440,7 +440,8 @@ def export_kpis_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     store = Sources(spark, source_dir).built_store()
-    return audits.audit_constraints(pipeline.stored_star(store))
+    tables = pipeline.stored_star(store)
+    return audits.audit_constraints(tables, {name: store.declared("analytics", name) for name in tables})
 
 
 # -- generation, extension points and incremental loads -----------------------------------
@@ -481,8 +482,14 @@ def synthetic_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shared recipe applied to a source defined on the spot: sales lines with their file lineage."""
-    return recipe.stage(Sources(spark, source_dir).raw("ventas"), SALES_WITH_LINEAGE)
+    """The shared recipe over every source, each under its own definition: source, key and staged row as JSON."""
+    s = Sources(spark, source_dir)
+    parts = []
+    for name, spec in (("productos", PRODUCTS), ("clientes", CUSTOMERS), ("ventas", SALES_WITH_LINEAGE)):
+        staged = recipe.stage(s.raw(name), spec)
+        row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        parts.append(staged.select(F.lit(name).alias("fuente"), F.col(spec.key).alias("clave"), row.alias("fila")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def kpi_custom(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,24 +45,6 @@ class SourceSpec:
         return self.output if self.output is not None else self.columns
 
 
-def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows where any business key is NULL (tested on the value as given)."""
-    for key in keys:
-        df = df.where(F.col(key).isNotNull())
-    return df
-
-
-def require_valid_date(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose date text is not a readable year-month-day date."""
-    return df.where(parse_ymd(column).isNotNull())
-
-
-def kept_rows(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Raw rows that survive the key and date filters, still as raw text."""
-    kept = require_keys(raw, [spec.key])
-    return require_valid_date(kept, spec.required_date) if spec.required_date else kept
-
-
 def raw_alias(column: str) -> str:
     """Name under which a raw column is carried next to the staged values."""
     return f"_raw_{column}"

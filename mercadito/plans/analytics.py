@@ -8,6 +8,8 @@ task ever holds an unbounded group.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -79,7 +81,7 @@ def customer_rfm(fact: DataFrame, customers: DataFrame, as_of: str | None = None
 
 
 def customer_rfm_clusters(
-    fact: DataFrame, customers: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 50, as_of: str | None = None
+    fact: DataFrame, customers: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 200, as_of: str | None = None
 ) -> DataFrame:
     """Cluster known customers by recency, frequency and value with k-means.
 
@@ -87,7 +89,8 @@ def customer_rfm_clusters(
     Lloyd iterations run distributed in Spark ML until the centres move less than
     the tolerance. Clusters are renumbered by mean value, 0 = highest.
     """
-    rfm = customer_rfm(fact, customers, as_of)
+    # One row per customer, read by the scaler, every iteration, the means and the result.
+    rfm = customer_rfm(fact, customers, as_of).persist()
     features = rfm.select(
         "*",
         F.log1p(F.col("recencia_dias").cast("double")).alias("_r"),
@@ -98,6 +101,8 @@ def customer_rfm_clusters(
     scaler = StandardScaler(inputCol="_raw_features", outputCol="_features", withMean=True, withStd=True)
     scaled = scaler.fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster").fit(scaled)
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"k-means had not converged after {max_iter} iterations", stacklevel=2)
     assigned = model.transform(scaled)
     means = assigned.groupBy("_cluster").agg(F.avg(F.col("valor_total").cast("double")).alias("_mean_value"))
     ranked = means.withColumn(

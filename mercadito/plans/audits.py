@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercadito.plans.star import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
+from mercadito.sources.store import declared_keys
 
 
 def _primary_key_violations(table: DataFrame, key: str) -> DataFrame:
@@ -28,20 +30,23 @@ def _foreign_key_violations(fact: DataFrame, column: str, parent: DataFrame, par
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("filas_invalidas"))
 
 
-def audit_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+def audit_constraints(
+    tables: Mapping[str, DataFrame], declared: Mapping[str, Mapping[str, str]] | None = None
+) -> DataFrame:
     """One row per declared key of the star with the number of rows that break it.
 
-    ``tables`` maps dim_cliente, dim_producto, dim_fecha and fact_ventas to their rows.
+    ``tables`` maps dim_cliente, dim_producto, dim_fecha and fact_ventas to their rows, and
+    ``declared`` to the properties stored with them; without it the model's own keys are checked.
     """
-    checks = [
-        ("dim_cliente", "pk_dim_cliente", "PRIMARY KEY", "customer_id", None),
-        ("dim_producto", "pk_dim_producto", "PRIMARY KEY", "product_id", None),
-        ("dim_fecha", "pk_dim_fecha", "PRIMARY KEY", "fecha", None),
-        ("fact_ventas", "pk_fact_ventas", "PRIMARY KEY", "order_id", None),
-        ("fact_ventas", "fk_fact_ventas_cliente", "FOREIGN KEY", "customer_id", "dim_cliente"),
-        ("fact_ventas", "fk_fact_ventas_producto", "FOREIGN KEY", "product_id", "dim_producto"),
-        ("fact_ventas", "fk_fact_ventas_fecha", "FOREIGN KEY", "fecha", "dim_fecha"),
-    ]
+    keys = declared or {spec.name: declared_keys(spec) for spec in (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT_SALES)}
+    checks = []
+    for table, own in keys.items():
+        if own.get("primary_key"):
+            checks.append((table, f"pk_{table}", "PRIMARY KEY", own["primary_key"], None))
+        for link in filter(None, own.get("foreign_keys", "").split(",")):
+            column, _, parent = link.partition("->")
+            parent = parent.partition(".")[0]
+            checks.append((table, f"fk_{table}_{parent.removeprefix('dim_')}", "FOREIGN KEY", column, parent))
     parts = []
     for table, name, kind, column, parent in checks:
         if parent is None:
@@ -81,7 +86,8 @@ def orphan_sales(fact: DataFrame, customers: DataFrame, products: DataFrame, cal
     for label, column, dim, key in lookups:
         values = fact.where(F.col(column).isNotNull()).select(column).distinct()
         known = dim.select(F.col(key).alias(column)).distinct()
-        missing = values.join(known, column, "left_anti")
+        missing = values.join(known, column, "left_anti").persist()
+        missing.count()  # so that the next join is planned with its size
         lines = fact.join(missing, column, "left_semi")
         text = F.date_format(column, "yyyy-MM-dd") if column == "fecha" else F.col(column)
         parts.append(lines.select("order_id", F.lit(label).alias("falta"), text.alias("valor")))

@@ -371,12 +371,10 @@ def products_never_sold(fact: DataFrame, products: DataFrame) -> DataFrame:
 def loss_sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Sales sold below cost and the money lost on them, per category.
 
-    Whether a line is below cost depends on the line, so this KPI cannot be
-    pre-aggregated per product; lines are aggregated per (product, quantity, net)
-    first, which folds repeated identical lines, and then joined.
+    Whether a line is below cost depends on the line, so lines are joined as they are and
+    added up per category in each task.
     """
-    lines = fact.groupBy("product_id", "cantidad", "monto_neto").agg(F.count(F.lit(1)).alias("_n"))
-    joined = lines.join(products.select("product_id", "categoria", "costo_unitario"), "product_id", "inner")
+    joined = fact.select("product_id", "cantidad", "monto_neto").join(products.select("product_id", "categoria", "costo_unitario"), "product_id", "inner")
     line_cost = F.col("cantidad").cast(DecimalType(19, 0)) * F.col("costo_unitario")
     below = (
         F.col("monto_neto").isNotNull()
@@ -384,11 +382,11 @@ def loss_sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
         & F.col("costo_unitario").isNotNull()
         & (F.col("monto_neto") < line_cost)
     )
-    loss = F.when(below, (line_cost - F.col("monto_neto")) * F.col("_n").cast(DecimalType(19, 0)))
+    loss = F.when(below, line_cost - F.col("monto_neto"))
     return (
         joined.groupBy("categoria")
         .agg(
-            F.sum(F.when(below, F.col("_n")).otherwise(0)).cast("bigint").alias("ventas_bajo_costo"),
+            F.count(F.when(below, 1)).cast("bigint").alias("ventas_bajo_costo"),
             F.round(F.coalesce(F.sum(loss), F.lit(0)), 2).cast(MONEY).alias("perdida"),
         )
         .orderBy(F.col("perdida").desc_nulls_last(), F.col("categoria").asc_nulls_last())

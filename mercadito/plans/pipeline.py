@@ -29,7 +29,7 @@ from mercadito.plans.star import (
     build_fact_sales,
 )
 from mercadito.sources.raw import RAW_SOURCES, load_raw_csv, load_raw_table
-from mercadito.sources.sinks import write_csv
+from mercadito.sources.sinks import read_csv, write_csv
 from mercadito.sources.store import Lakehouse, TableSpec
 
 RAW_NAMES = ("productos", "clientes", "ventas")
@@ -171,6 +171,6 @@ def export_kpis_csv(store: Lakehouse, folder: str) -> DataFrame:
         kpi = build(star)
         path = f"{folder.rstrip('/')}/{name}"
         write_csv(kpi, path)
-        read_back = spark.read.csv(path, header=True, schema=kpi.schema, mode="FAILFAST", enforceSchema=True)
+        read_back = read_csv(spark, path, kpi.schema)
         parts.append(_count(read_back, kpi=name))
     return _stack(parts)

@@ -142,6 +142,9 @@ def validate_casts(raw_products: DataFrame, raw_sales: DataFrame) -> DataFrame:
 def sales_duplicate_keys(raw_sales: DataFrame) -> DataFrame:
     """Order ids carried by two or more kept raw lines: copies, distinct staged versions, files."""
     typed = typed_rows(raw_sales, SALES, carry=["archivo"] if "archivo" in raw_sales.columns else [])
+    # Few ids repeat: only their lines are compared.
+    repeated = typed.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("order_id")
+    typed = typed.join(repeated, "order_id", "left_semi")
     version = F.struct(*[c for c in SALES.staged_columns if c != SALES.key])
     archivos = F.count_distinct(raw_alias("archivo")) if "archivo" in raw_sales.columns else F.lit(0)
     return (
@@ -151,7 +154,6 @@ def sales_duplicate_keys(raw_sales: DataFrame) -> DataFrame:
             F.count_distinct(version).cast("bigint").alias("versiones"),
             archivos.cast("bigint").alias("archivos"),
         )
-        .where(F.col("copias") >= 2)
     )
 
 

@@ -49,6 +49,8 @@ def before_after(raw_sales: DataFrame, n: int = 5) -> DataFrame:
     """
     carried = ["fecha", "cantidad", "precio_unitario"]
     typed = typed_rows(raw_sales, SALES, carry=carried)
+    smallest = typed.select(SALES.key).distinct().orderBy(SALES.key).limit(n)
+    typed = typed.join(F.broadcast(smallest), SALES.key, "left_semi")  # n rows
     survivors = keep_first(typed, [SALES.key], survivor_order(SALES) + nulls_last([raw_alias(c) for c in carried]))
     staged = SALES.derive(survivors) if SALES.derive else survivors
     first = staged.orderBy("order_id").limit(n)

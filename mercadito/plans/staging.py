@@ -6,6 +6,8 @@ they see new raw data at once and store nothing.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
@@ -66,16 +68,7 @@ STAGED_SALES_COLUMNS = SALES_COLUMNS + ("monto_bruto", "monto_neto")
 
 # The same sales lines staged with their lineage: the surviving line keeps the file
 # it came in and its load time (ties broken by the earlier load).
-SALES_WITH_LINEAGE = SourceSpec(
-    name="ventas_con_origen",
-    columns=SALES_COLUMNS + SALES_LOAD_COLUMNS,
-    key="order_id",
-    text=("order_id", "customer_id", "product_id", "canal"),
-    numbers={"cantidad": LongType(), "precio_unitario": PRICE, "descuento": DISCOUNT},
-    dates=("fecha",),
-    required_date="fecha",
-    derive=with_amounts,
-)
+SALES_WITH_LINEAGE = replace(SALES, name="ventas_con_origen", output=None)
 
 
 def stage_products(raw: DataFrame) -> DataFrame:
@@ -93,11 +86,6 @@ def stage_sales(raw: DataFrame) -> DataFrame:
     return stage(raw, SALES)
 
 
-def raw_sales_columns(df: DataFrame) -> list[str]:
-    """The raw sales columns present in ``df`` (load metadata is optional)."""
-    return [c for c in SALES_COLUMNS + SALES_LOAD_COLUMNS if c in df.columns]
-
-
 __all__ = [
     "CUSTOMERS",
     "PRODUCTS",

@@ -8,7 +8,7 @@ from mercadito.sources.raw import (
     raw_schema,
     read_raw_parquet,
 )
-from mercadito.sources.sinks import write_csv
+from mercadito.sources.sinks import read_csv, write_csv
 from mercadito.sources.store import Lakehouse, TableSpec
 
 __all__ = [
@@ -20,5 +20,6 @@ __all__ = [
     "load_raw_table",
     "raw_schema",
     "read_raw_parquet",
+    "read_csv",
     "write_csv",
 ]

@@ -60,6 +60,16 @@ def not_null_guard(column: str, table: str) -> Column:
     )
 
 
+def declared_keys(spec: TableSpec) -> dict[str, str]:
+    """The keys of a table as they are stored among its properties."""
+    keys = {}
+    if spec.primary_key:
+        keys["primary_key"] = ",".join(spec.primary_key)
+    if spec.foreign_keys:
+        keys["foreign_keys"] = ",".join(f"{c}->{t}.{rc}" for c, (t, rc) in spec.foreign_keys.items())
+    return keys
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -231,17 +241,10 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
     def table_properties(self, spec: TableSpec) -> str:
-        props = {"layer": spec.layer}
-        if spec.primary_key:
-            props["primary_key"] = ",".join(spec.primary_key)
-        if spec.foreign_keys:
-            props["foreign_keys"] = ",".join(f"{c}->{t}.{rc}" for c, (t, rc) in spec.foreign_keys.items())
-        if spec.not_null:
-            props["not_null"] = ",".join(spec.not_null)
-        if spec.partition_by:
-            props["partition_by"] = ",".join(spec.partition_by)
-        if spec.cluster_by:
-            props["cluster_by"] = ",".join(spec.cluster_by)
+        props = {"layer": spec.layer, **declared_keys(spec)}
+        for name in ("not_null", "partition_by", "cluster_by"):
+            if getattr(spec, name):
+                props[name] = ",".join(getattr(spec, name))
         return ", ".join(f"{_sql_text(k)}={_sql_text(v)}" for k, v in props.items())
 
     def declared(self, layer: str, name: str) -> dict[str, str]:

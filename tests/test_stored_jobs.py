@@ -14,6 +14,7 @@ from mercadito.plans import baskets, events, incremental, pipeline, quality
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import FACT_SALES
 from mercadito.sources.raw import RAW_SOURCES, load_raw_csv, raw_schema
+from mercadito.sources.sinks import read_csv, write_csv
 from mercadito.sources.store import Lakehouse
 
 
@@ -173,3 +174,15 @@ def test_buyers_are_ranked_no_worse_than_by_order_count(spark, medium_dir):
     share = found.compro.mean()
     assert ((found.probabilidad - found.compro) ** 2).mean() < share * (1 - share)
     assert ranking(found.probabilidad) >= ranking(found.customer_id.map(before).fillna(0)) - 0.05
+
+
+def test_csv_keeps_null_and_empty_text_apart(spark, tmp_path):
+    rows = [(None, 1, Decimal("1.50")), ("", 2, None), (" padded ", None, Decimal("-0.10")), ('a "quoted", text', 4, None)]
+    table = spark.createDataFrame(rows, "canal string, n bigint, v decimal(38,2)")
+    write_csv(table, str(tmp_path / "kpi"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "kpi"), table.schema).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_signup_text_of_blanks_only_is_listed(spark):
+    raw = spark.createDataFrame([("C1", "a", "b", "c", "  "), ("C2", "a", "b", "c", ""), ("C3", "a", "b", "c", None)], ", ".join(f"{c} string" for c in RAW_SOURCES["clientes"].columns))
+    assert [tuple(r) for r in quality.customers_bad_signup(raw).collect()] == [("C1", "  ")]
