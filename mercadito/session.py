@@ -16,6 +16,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Batches handed to Python are bounded by bytes too: ten thousand long texts would be gigabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Parse every CSV field so a row with too few or too many fields fails the read
     # even when only some columns are used; raw loads read every column anyway.
     "spark.sql.csv.parser.columnPruning.enabled": "false",
