@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,9 +149,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, bl
     return reduce(DataFrame.unionAll, passes)
 
 
+def parts(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``most`` bytes of text, and of one row at least."""
+    ends = np.cumsum(np.asarray(pc.binary_length(batch.column("text")), np.int64) + 1)
+    begin = 0
+    while begin < len(ends):
+        done = ends[begin - 1] if begin else 0
+        end = max(int(np.searchsorted(ends, done + most, "right")), begin + 1)
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def _finder(known):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             text = batch.column("text").cast(pa.large_binary())
             ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
             raw, base = text.buffers()[2], int(ends[0])

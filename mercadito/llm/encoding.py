@@ -40,7 +40,7 @@ class PieceEncoder:
     replaces the older half.
     """
 
-    def __init__(self, path: str, call_bytes: int = 2_000, memory: int = 200_000_000) -> None:
+    def __init__(self, path: str, call_bytes: int = 2_000, memory: int = 100_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
