@@ -18,11 +18,19 @@ from mercadito.llm.pseudonyms import without_private
 from mercadito.llm.quality import quality_score, train
 from mercadito.llm.queries import held_out, pseudonym_key
 from mercadito.llm.similar_sets import similar_documents
-from mercadito.llm.tables import stored, table
+from mercadito.llm.tables import may_hold, stored, table
+from mercadito.session import configure
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose doc_id is not among ``ids``. Only those that may be are moved for the join."""
+    listed = may_hold(ids)(F.col("doc_id"))
+    return docs.where(~listed).unionAll(docs.where(listed).join(ids, "doc_id", "left_anti").select(docs.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier scores 0.5 or more. Null and empty texts score like any other."""
+    configure(spark)
     trees = train(docs, table(spark, folder, "labels").where(~held_out()))
     return docs.where(quality_score(F.col("text"), trees) >= 0.5)
 
@@ -32,22 +40,24 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Rows that repeat a doc_id with the same text are one document. Documents without a doc_id stay.
     """
+    configure(spark)
     classes = stored(similar_documents(docs, similarity=0.8, n=5), "classes")
-    others = classes.where("doc_id > class_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = without(docs, classes.where("doc_id > class_id").select("doc_id").distinct())
     repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark passage. Null and empty texts hold none."""
+    configure(spark)
     found = find_passages(docs, table(spark, folder, "benchmark"), share=0.05)
     leaking = stored(found.select("doc_id").distinct(), "leaking")
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, leaking)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with pseudonyms for personal data and ``n_chars`` counted anew. Null texts stay null."""
+    configure(spark)
     docs = docs.withColumn("text", without_private(F.col("text"), pseudonym_key(spark)).getField("text"))
     if "n_chars" not in docs.columns:
         return docs
@@ -57,6 +67,7 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each document's tokens go in sequences of 2048, with a checksum of each piece's ids."""
+    configure(spark)
     pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, longest=2048)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
 

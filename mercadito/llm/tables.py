@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercadito.session import run_folder
 
+BITS = 1 << 24
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables in ``folder``."""
@@ -21,3 +28,24 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = run_folder(rows.sparkSession, name)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def may_hold(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that is true for every value of the one column of ``ids``, and for few others.
+
+    It marks hashed values in a fixed 2 MB of bits, whatever the number of ids. Filtering a wide
+    table with it before a join spares the shuffle of rows that have no partner. With very many
+    ids it lets more rows pass, and the join decides as before. Nulls give false.
+    """
+    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(BITS))
+    marks = ids.dropna().select(place.alias("h")).groupBy(F.shiftright("h", 5).alias("word"))
+    marks = marks.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("h") % 32).cast("int"))).alias("bits")).toPandas()
+    words = np.zeros(BITS // 32, np.uint32)
+    words[marks.word.to_numpy(np.int64)] = marks.bits.to_numpy(np.int64).astype(np.uint32)
+
+    @F.arrow_udf("boolean")
+    def marked(batch: pa.Array) -> pa.Array:
+        h = np.asarray(batch, np.int64)
+        return pa.array((words[h >> 5] >> (h & 31).astype(np.uint32) & 1).astype(bool))
+
+    return lambda column: column.isNotNull() & marked(F.pmod(F.xxhash64(column), F.lit(BITS)))
