@@ -18,14 +18,14 @@ from mercadito.llm.pseudonyms import without_private
 from mercadito.llm.quality import quality_score, train
 from mercadito.llm.queries import held_out, pseudonym_key
 from mercadito.llm.similar_sets import similar_documents
-from mercadito.llm.tables import may_hold, stored, table
+from mercadito.llm.tables import may_match, stored, table
 from mercadito.session import configure
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose doc_id is not among ``ids``. Only those that may be are moved for the join."""
-    listed = may_hold(ids)(F.col("doc_id"))
-    return docs.where(~listed).unionAll(docs.where(listed).join(ids, "doc_id", "left_anti").select(docs.columns))
+    listed = may_match(docs, ids).join(ids, "doc_id", "left_anti").select(docs.columns)
+    return may_match(docs, ids, "left_anti").unionAll(listed)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -109,18 +109,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def speaking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
                 core, stretch, first, n = places(np.frombuffer(text.as_py(), np.uint8))
                 if len(core):
-                    columns = [core, stretch, np.full(len(core), row), first, n.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["core", "stretch", "row", "first", "n"])
-
-    rows = docs.select("row", "text").mapInArrow(speaking, "core bigint, stretch bigint, row bigint, first bigint, n int")
-    order = Window.partitionBy("core").orderBy("stretch", "row", "first")
+                    found.append((core, stretch, np.full(len(core), row), first, n.astype(np.int32)))
+            if found:
+                core, stretch, row, first, n = map(np.concatenate, zip(*found))
+                # Of equal stretches in a batch only the earliest is still in question.
+                order = np.lexsort((first, row, stretch, core))
+                again = np.zeros(len(core), bool)
+                again[order[1:]] = (core[order[1:]] == core[order[:-1]]) & (stretch[order[1:]] == stretch[order[:-1]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (core, stretch, row, first, n, again)],
+                    ["core", "stretch", "row", "first", "n", "known"],
+                )
+
+    rows = docs.select("row", "text").mapInArrow(
+        speaking, "core bigint, stretch bigint, row bigint, first bigint, n int, known boolean"
+    )
+    # Known repeats need no comparison and are spread, so a passage that is everywhere fills no task.
+    spread_out = F.when(F.col("known"), F.xxhash64("row", "first"))
+    order = Window.partitionBy("core", spread_out).orderBy("stretch", "row", "first")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns(
         {
-            "again": F.coalesce(F.lag("stretch").over(order) == F.col("stretch"), F.lit(False)),
+            "again": F.col("known") | F.coalesce(F.lag("stretch").over(order) == F.col("stretch"), F.lit(False)),
             "open": F.first("stretch").over(whole) != F.last("stretch").over(whole),
         }
     ).where("again or open")

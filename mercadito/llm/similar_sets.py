@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercadito.llm.components import components
-from mercadito.llm.tables import may_hold, stored
+from mercadito.llm.tables import may_match, stored
 
 TOKENS = 64
 DEPTH = 4
@@ -173,8 +173,7 @@ def compared(docs: DataFrame, near: DataFrame, texts: DataFrame, similarity: flo
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     near = near.join(sizes, "component").withColumnRenamed("node", "content").join(texts, "content")
     near = stored(near, "candidates")
-    compare = may_hold(near.select("doc_id"))
-    rows = docs.where(compare(F.col("doc_id"))).join(near, "doc_id").select("content", "component", "blocks", "copies", "text")
+    rows = may_match(docs, near).join(near, "doc_id").select("content", "component", "blocks", "copies", "text")
     rows = rows.mapInArrow(sets, "content bigint, component bigint, blocks int, copies bigint, grams binary")
     own = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

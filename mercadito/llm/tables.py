@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +26,22 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def may_hold(ids: DataFrame) -> Callable[[Column], Column]:
-    """A test that is true for every value of the one column of ``ids``, and for few others.
+def may_match(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and few others; ``left_anti`` gives the other rows.
 
-    It marks hashed values in a fixed 2 MB of bits, whatever the number of ids. Filtering a wide
-    table with it before a join spares the shuffle of rows that have no partner. With very many
-    ids it lets more rows pass, and the join decides as before. Nulls give false.
+    Hashed ids are marked in a fixed number of bits, so at most BITS / 32 short rows are
+    broadcast, whatever the number of ids. Filtering texts with it before a join spares the
+    shuffle of those without a partner. With very many ids more rows pass, and the join that
+    follows decides as before.
     """
-    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(BITS))
-    marks = ids.dropna().select(place.alias("h")).groupBy(F.shiftright("h", 5).alias("word"))
-    marks = marks.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("h") % 32).cast("int"))).alias("bits")).toPandas()
-    words = np.zeros(BITS // 32, np.uint32)
-    words[marks.word.to_numpy(np.int64)] = marks.bits.to_numpy(np.int64).astype(np.uint32)
-
-    @F.arrow_udf("boolean")
-    def marked(batch: pa.Array) -> pa.Array:
-        h = np.asarray(batch, np.int64)
-        return pa.array((words[h >> 5] >> (h & 31).astype(np.uint32) & 1).astype(bool))
-
-    return lambda column: column.isNotNull() & marked(F.pmod(F.xxhash64(column), F.lit(BITS)))
+
+    def bit(place: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))
+
+    def place(of: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(of["doc_id"].cast("long")), F.lit(BITS))
+
+    marks = ids.select(place(ids).alias("h")).groupBy(F.shiftright("h", 5).alias("_word"))
+    marks = marks.agg(F.bit_or(bit(F.col("h"))).alias("_bits"))
+    same = (F.shiftright(place(docs), 5) == marks["_word"]) & (marks["_bits"].bitwiseAND(bit(place(docs))) != 0)
+    return docs.join(F.broadcast(marks), same, how)
