@@ -6,7 +6,7 @@ document minus place in the passage) at most k apart. So each document's q-grams
 among those of the benchmark, hits are counted per passage in overlapping bands of diagonals,
 and only bands that reach the bound are aligned.
 
-Texts are compared as UTF-8 bytes, with ASCII letters in lower case and white space as a space.
+Texts are compared as UTF-8 bytes, without regard to case and with white space as a space.
 """
 
 from __future__ import annotations
@@ -22,14 +22,21 @@ from pyspark.sql import functions as F
 
 Q = 12
 WINDOW = 1 << 20  # bytes looked up at a time
-FOLD = np.arange(256, dtype=np.uint8)
-FOLD[65:91] += 32
-FOLD[[9, 10, 11, 12, 13]] = 32
+SPACED = np.arange(256, dtype=np.uint8)
+SPACED[[9, 10, 11, 12, 13]] = 32
 FOUND = pa.schema(
     [("doc_id", pa.int64()), ("item_id", pa.int64()), ("begin", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())]
 )
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, as bytes. Each character becomes one character, so places stay the same.
+
+    By way of upper case, letters with two small forms (such as the Greek sigma) become one.
+    """
+    return pc.utf8_lower(pc.utf8_upper(texts.cast(pa.large_string()))).cast(pa.large_binary())
+
+
 def qgrams(text: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the Q bytes from each place on."""
     wide = text.astype(np.uint64)
@@ -44,7 +51,7 @@ class Passages:
     """Q-grams of a block of benchmark passages, and how many edits each passage may have."""
 
     def __init__(self, items: list[tuple[int, bytes]], share: float) -> None:
-        self.items = [(item, FOLD[np.frombuffer(text, np.uint8)]) for item, text in items]
+        self.items = [(item, SPACED[np.frombuffer(text, np.uint8)]) for item, text in items]
         sizes = np.array([len(text) for _, text in self.items])
         #: As many edits as asked for, as long as one shared q-gram at least is sure.
         self.edits = np.minimum((sizes * share).astype(np.int64), (sizes - Q) // Q)
@@ -132,15 +139,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, bl
     a larger benchmark takes more passes over the documents.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     blocks: list[list[tuple[int, bytes]]] = []
     size = block
-    items = benchmark.where(F.octet_length("text") >= Q).select(F.col("item_id").cast("long"), F.encode("text", "UTF-8"))
-    for item, text in items.toLocalIterator():
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.make_valid_utf8("text"))
+    for item, passage in items.toLocalIterator():
+        text = folded(pa.array([passage]))[0].as_py()
+        if len(text) < Q:
+            continue
         if size + len(text) > block:
             blocks.append([])
             size = 0
-        blocks[-1].append((item, bytes(text)))
+        blocks[-1].append((item, text))
         size += len(text)
     fields = "doc_id bigint, item_id bigint, begin bigint, end bigint, edits int"
     if not blocks:
@@ -163,11 +173,11 @@ def parts(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBat
 def _finder(known):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole)):
-            text = batch.column("text").cast(pa.large_binary())
+            text = folded(batch.column("text"))
             ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
             raw, base = text.buffers()[2], int(ends[0])
             raw = raw.to_pybytes()[base : int(ends[-1])] if raw else b""
-            data, ends = FOLD[np.frombuffer(raw, np.uint8)], ends - base
+            data, ends = SPACED[np.frombuffer(raw, np.uint8)], ends - base
             rows = set()
             for band in known.value.bands(data):
                 # Texts lie one behind another, so a band may touch the documents around its begin and end.

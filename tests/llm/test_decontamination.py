@@ -6,6 +6,7 @@ import random
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from mercadito.llm.decontamination import find_passages
 
@@ -54,6 +55,24 @@ def test_matches_a_plain_edit_distance(spark: SparkSession) -> None:
     assert sorted(find_passages(table, benchmark, share=0.05, block=150).collect()) == sorted(found)
 
 
+def test_letters_of_any_alphabet_in_capitals(spark: SparkSession) -> None:
+    passages = ["él pidió más café según cuánto costó allá", "où était l'été où tu as rêvé à côté", "ο δρόμος της πόλης είναι μακρύς"]
+    before = "ÑÇ İ ẞ "  # some of these letters take more or fewer bytes in lower case
+    docs = spark.createDataFrame([(k, before + p.upper() + " É") for k, p in enumerate(passages)], "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id int, text string")
+    expected = [(k, k, len(before), len(before + p), 0) for k, p in enumerate(passages)]
+    assert sorted(tuple(r) for r in find_passages(docs, benchmark).collect()) == expected
+    capitals = benchmark.select("item_id", F.upper("text").alias("text"))
+    assert sorted(tuple(r) for r in find_passages(docs, capitals).collect()) == expected
+
+
+def test_texts_that_are_not_utf8(spark: SparkSession) -> None:
+    # Deliberately broken bytes, made up for the test.
+    docs = spark.sql("select 1 doc_id, cast(concat(x'ff', cast('A PASSAGE THAT IS LONG ENOUGH' as binary)) as string) text")
+    benchmark = spark.createDataFrame([(5, "a passage that is long enough")], "item_id int, text string")
+    assert [tuple(r) for r in find_passages(docs, benchmark).collect()] == [(1, 5, 1, 30, 0)]
+
+
 @pytest.mark.parametrize("texts", [[None, "", "short"], []])
 def test_odd_tables(spark: SparkSession, texts: list[str | None]) -> None:
     rows = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id int, text string, item_id int")
