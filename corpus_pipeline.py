@@ -11,21 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercadito.llm.decontamination import find_passages
+from mercadito.llm.decontamination import passage_rows
 from mercadito.llm.encoding import tokenizer_path
 from mercadito.llm.packing import pack, token_pieces
 from mercadito.llm.pseudonyms import without_private
 from mercadito.llm.quality import quality_score, train
 from mercadito.llm.queries import held_out, pseudonym_key
-from mercadito.llm.similar_sets import similar_documents
-from mercadito.llm.tables import may_match, stored, table
+from mercadito.llm.similar_sets import similar_rows
+from mercadito.llm.tables import may_match, stored, table, text_hash
 from mercadito.session import configure
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among ``ids``. Only those that may be are moved for the join."""
-    listed = may_match(docs, ids).join(ids, "doc_id", "left_anti").select(docs.columns)
-    return may_match(docs, ids, "left_anti").unionAll(listed)
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents that are not among ``rows`` (doc_id, text_hash). Only those that may be are moved for the join.
+
+    Another text under the same doc_id is another document.
+    """
+    near = may_match(docs, rows)
+    same = near["doc_id"].eqNullSafe(rows["doc_id"]) & (text_hash(near) == rows["text_hash"])
+    return may_match(docs, rows, "left_anti").unionAll(near.join(rows, same, "left_anti"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +45,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows that repeat a doc_id with the same text are one document. Documents without a doc_id stay.
     """
     configure(spark)
-    classes = stored(similar_documents(docs, similarity=0.8, n=5), "classes")
-    kept = without(docs, classes.where("doc_id > class_id").select("doc_id").distinct())
+    classes = stored(similar_rows(docs, similarity=0.8, n=5), "classes")
+    kept = without(docs, classes.where("doc_id > class_id").select("doc_id", "text_hash").distinct())
     repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
@@ -50,8 +54,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark passage. Null and empty texts hold none."""
     configure(spark)
-    found = find_passages(docs, table(spark, folder, "benchmark"), share=0.05)
-    leaking = stored(found.select("doc_id").distinct(), "leaking")
+    found = passage_rows(docs, table(spark, folder, "benchmark"), share=0.05)
+    leaking = stored(found.select("doc_id", "text_hash").distinct(), "leaking")
     return without(docs, leaking)
 
 

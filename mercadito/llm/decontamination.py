@@ -20,12 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercadito.llm.tables import text_hash
+
 Q = 12
 WINDOW = 1 << 20  # bytes looked up at a time
 SPACED = np.arange(256, dtype=np.uint8)
 SPACED[[9, 10, 11, 12, 13]] = 32
 FOUND = pa.schema(
-    [("doc_id", pa.int64()), ("item_id", pa.int64()), ("begin", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())]
+    [(name, pa.int64()) for name in ("doc_id", "text_hash", "item_id", "begin", "end")] + [("edits", pa.int32())]
 )
 
 
@@ -138,8 +140,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, bl
     Passages are shipped to the tasks in blocks of at most ``block`` bytes (or one passage);
     a larger benchmark takes more passes over the documents.
     """
+    return passage_rows(docs, benchmark, share, block).drop("text_hash")
+
+
+def passage_rows(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, block: int = 4_000_000) -> DataFrame:
+    """The result of ``find_passages`` with each document's ``text_hash``, which tells rows of one doc_id apart."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(docs).alias("text_hash"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     blocks: list[list[tuple[int, bytes]]] = []
     size = block
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.make_valid_utf8("text"))
@@ -152,7 +159,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, bl
             size = 0
         blocks[-1].append((item, text))
         size += len(text)
-    fields = "doc_id bigint, item_id bigint, begin bigint, end bigint, edits int"
+    fields = "doc_id bigint, text_hash bigint, item_id bigint, begin bigint, end bigint, edits int"
     if not blocks:
         return spark.createDataFrame([], fields)
     passes = [docs.mapInArrow(_finder(spark.sparkContext.broadcast(Passages(b, share))), fields) for b in blocks]
@@ -188,8 +195,8 @@ def _finder(known):
                     place = place_in(raw, int(ends[doc]), int(ends[doc + 1]), data, known.value, band)
                     if place:
                         rows.add((doc, *place))
-            ids = batch.column("doc_id").to_pylist()
-            out = [(ids[doc], *place) for doc, *place in sorted(rows)]
+            ids, hashes = batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist()
+            out = [(ids[doc], hashes[doc], *place) for doc, *place in sorted(rows)]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], f.type) for k, f in enumerate(FOUND)], schema=FOUND)
 
     return found

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercadito.llm.components import components
-from mercadito.llm.tables import may_match, stored
+from mercadito.llm.tables import may_match, stored, text_hash
 
 TOKENS = 64
 DEPTH = 4
@@ -109,6 +109,11 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
     count as a document each; one without a doc_id is only linked to its exact copies. Other
     columns are ignored.
     """
+    return similar_rows(docs, similarity, n, recall).drop("text_hash")
+
+
+def similar_rows(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.999) -> DataFrame:
+    """The result of ``similar_documents`` with each row's ``text_hash``, which tells rows of one doc_id apart."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = runs_needed(similarity, recall)
 
@@ -127,12 +132,14 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": pa.array(ids[at : at + 2_000], pa.int64()),
+                        "text_hash": batch.column("text_hash")[at : at + 2_000],
                         "content": pa.array([hashed(s) if len(s) else None for s in sets], pa.int64()),
                         "leaves": pa.array(keys, pa.list_(pa.int64())),
                     }
                 )
 
-    walked = stored(docs.mapInArrow(paths, "doc_id bigint, content bigint, leaves array<bigint>"), "paths")
+    hashed_docs = docs.withColumn("text_hash", text_hash(docs))
+    walked = stored(hashed_docs.mapInArrow(paths, "doc_id bigint, text_hash bigint, content bigint, leaves array<bigint>"), "paths")
     # Documents with the same set are one text with copies, which goes on once.
     texts = walked.where("content is not null").groupBy("content")
     texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("leaves").alias("leaves"))
@@ -151,8 +158,8 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
     least = known.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     found = known.join(least, "class")
     found = found.select("content", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    rows = walked.select("doc_id", "content").join(found, "content", "left")
-    return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    rows = walked.select("doc_id", "text_hash", "content").join(found, "content", "left")
+    return rows.select("doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def compared(docs: DataFrame, near: DataFrame, texts: DataFrame, similarity: float, n: int) -> DataFrame:

@@ -26,6 +26,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def text_hash(docs: DataFrame) -> Column:
+    """A 64-bit hash of each row's text. With the doc_id it names a row where ids repeat."""
+    return F.xxhash64(docs["text"])
+
+
 def may_match(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids``, and few others; ``left_anti`` gives the other rows.
 

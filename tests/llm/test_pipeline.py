@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_contaminated, keep_one_of_each, run
 
 
 def test_whole_pipeline(spark: SparkSession, small_dir: str) -> None:
@@ -17,6 +17,16 @@ def test_whole_pipeline(spark: SparkSession, small_dir: str) -> None:
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty()
 
 
+def test_two_texts_under_one_id(spark: SparkSession, small_dir: str) -> None:
+    # Made-up texts; only the copy and the document with the benchmark passage may go.
+    first, other = "a b c d e f g h i j k l m n o p q r s t", "one two three four five six seven eight"
+    docs = spark.createDataFrame([(1, first), (2, first + " u"), (2, other)], "doc_id int, text string")
+    assert sorted(tuple(r) for r in keep_one_of_each(spark, docs, small_dir).collect()) == [(1, first), (2, other)]
+    passage = spark.read.parquet(f"{small_dir}/benchmark.parquet").where("length(text) > 50").first().text
+    docs = spark.createDataFrame([(1, first), (2, passage), (2, other), (None, passage)], "doc_id int, text string")
+    assert sorted(tuple(r) for r in drop_contaminated(spark, docs, small_dir).collect()) == [(1, first), (2, other)]
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_odd_rows(spark: SparkSession, small_dir: str, name: str, stage) -> None:
     # Made-up rows: nulls, repeats, a long text, and columns named like the operators' own.
