@@ -12,15 +12,16 @@ Texts are compared as UTF-8 bytes, without regard to case and with white space a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercadito.llm.tables import text_hash
+from mercadito.llm.tables import stored, text_hash
+from mercadito.session import run_folder
 
 Q = 12
 WINDOW = 1 << 20  # bytes looked up at a time
@@ -137,8 +138,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, bl
     texts. Passages of fewer than 12 bytes are left out, as ordinary text holds them by chance.
     Repeated passages and documents are reported each.
 
-    Passages are shipped to the tasks in blocks of at most ``block`` bytes (or one passage);
-    a larger benchmark takes more passes over the documents.
+    Passages are shipped to the tasks in blocks of ``block`` bytes or so, one after another, so no
+    process holds more than one; a larger benchmark takes more passes over the documents.
     """
     return passage_rows(docs, benchmark, share, block).drop("text_hash")
 
@@ -147,23 +148,54 @@ def passage_rows(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, blo
     """The result of ``find_passages`` with each document's ``text_hash``, which tells rows of one doc_id apart."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(docs).alias("text_hash"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
-    blocks: list[list[tuple[int, bytes]]] = []
-    size = block
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.make_valid_utf8("text"))
-    for item, passage in items.toLocalIterator():
-        text = folded(pa.array([passage]))[0].as_py()
-        if len(text) < Q:
-            continue
-        if size + len(text) > block:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item, text))
-        size += len(text)
     fields = "doc_id bigint, text_hash bigint, item_id bigint, begin bigint, end bigint, edits int"
+    blocks = passage_blocks(benchmark, block)
     if not blocks:
         return spark.createDataFrame([], fields)
-    passes = [docs.mapInArrow(_finder(spark.sparkContext.broadcast(Passages(b, share))), fields) for b in blocks]
-    return reduce(DataFrame.unionAll, passes)
+    path = run_folder(spark, "found-passages")
+    for rows in blocks:
+        items = [(item, bytes(text)) for item, text in rows.select("item_id", "text").collect()]
+        if not items:  # a passage longer than a block
+            continue
+        known = spark.sparkContext.broadcast(Passages(items, share))
+        found = docs.mapInArrow(_finder(known), fields)
+        if len(blocks) == 1:
+            return found
+        found.write.mode("append").parquet(path)
+        known.destroy()
+    return spark.read.schema(fields).parquet(path)
+
+
+def passage_blocks(benchmark: DataFrame, block: int) -> list[DataFrame]:
+    """Folded passages of Q bytes or more (item_id, text) in tables of ``block`` bytes and at most one passage more."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, done = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            text = folded(batch.column("text"))
+            long = pc.greater_equal(pc.binary_length(text), Q)
+            item, text = batch.column("item_id").filter(long), text.filter(long)
+            sizes = np.asarray(pc.binary_length(text), np.int64)
+            ends = done + np.cumsum(sizes)
+            done += int(sizes.sum())
+            columns = [item, text.cast(pa.binary()), pa.array(np.full(len(item), part, np.int32)), pa.array(ends - sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", "text", "part", "begin"])
+
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = stored(items.mapInArrow(placed, "item_id bigint, text binary, part int, begin bigint"), "passages")
+    sizes = items.groupBy("part").agg(F.max(F.col("begin") + F.octet_length("text"))).orderBy("part").collect()
+    ends = np.cumsum([size for _, size in sizes], dtype=np.int64)
+
+    def since(place: int) -> Column:
+        """Whether a passage begins at a place of the whole benchmark or later."""
+        k = int(np.searchsorted(ends, place, "right"))
+        if k == len(ends):
+            return F.lit(False)
+        part, size = sizes[k]
+        return (F.col("part") > part) | ((F.col("part") == part) & (F.col("begin") >= place - int(ends[k]) + size))
+
+    total = int(ends[-1]) if len(ends) else 0
+    return [items.where(since(at) & ~since(at + block)) for at in range(0, total, block)]
 
 
 def parts(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:

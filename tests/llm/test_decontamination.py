@@ -55,6 +55,24 @@ def test_matches_a_plain_edit_distance(spark: SparkSession) -> None:
     assert sorted(find_passages(table, benchmark, share=0.05, block=150).collect()) == sorted(found)
 
 
+def test_one_block_at_a_time(spark: SparkSession, monkeypatch) -> None:
+    r = random.Random(3)
+    items = [(k, prose(r, 10 + 30 * (k == 4))) for k in range(9)]
+    benchmark = spark.createDataFrame(items, "item_id int, text string").repartition(3)
+    docs = spark.createDataFrame(items, "doc_id int, text string")
+    context, made = spark.sparkContext, []
+    ship = context.broadcast
+
+    def shipped(value):
+        assert not any(earlier._jbroadcast.isValid() for earlier in made)
+        made.append(ship(value))
+        return made[-1]
+
+    monkeypatch.setattr(context, "broadcast", shipped)
+    found = find_passages(docs, benchmark, block=150).collect()
+    assert len(made) > 3 and sorted((f.doc_id, f.item_id) for f in found) == [(k, k) for k in range(9)]
+
+
 def test_letters_of_any_alphabet_in_capitals(spark: SparkSession) -> None:
     passages = ["él pidió más café según cuánto costó allá", "où était l'été où tu as rêvé à côté", "ο δρόμος της πόλης είναι μακρύς"]
     before = "ÑÇ İ ẞ "  # some of these letters take more or fewer bytes in lower case
