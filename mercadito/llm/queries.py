@@ -6,6 +6,8 @@ other tables that a function names. Tokenizer files are read from ``$TOKENIZER_D
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from mercadito.llm.tables import table
 from mercadito.llm.token_counts import count_tokens
 from mercadito.llm.token_files import read_token_files, write_token_files
 from mercadito.llm.top_k import top_inner_products
+from mercadito.llm.turn_repair import repair_turns, summaries
 from mercadito.session import run_folder
 
 
@@ -70,6 +73,15 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a hash of the repaired turns for each conv_id of ``conversations``.
+
+    A conversation without ``rows`` has no faults and nothing to repair.
+    """
+    found = conversations.select("conv_id").distinct().join(summaries(repair_turns(rows)), "conv_id", "left")
+    return found.fillna(0).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
     docs = table(spark, folder, "documents")
