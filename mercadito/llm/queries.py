@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mercadito.llm.chat import canonical_turns, format_turns, learned_text, read_turns, records_from_rows
 from mercadito.llm.decontamination import find_passages
 from mercadito.llm.encoding import tokenizer_path
+from mercadito.llm.language_model import score_texts
 from mercadito.llm.packing import pack, token_pieces
 from mercadito.llm.pseudonyms import pseudonymize
 from mercadito.llm.quality import score_quality, train
@@ -118,3 +119,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     return remove_repeats(table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a word model learned from six in seven of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return score_texts(docs, held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
