@@ -18,8 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mercadito.llm.quotient_filter import build, first_of_each, packed, read, sorting, unpacked
 from mercadito.llm.similar_sets import mixed
@@ -35,12 +37,16 @@ START = np.uint64(0x51ED270B9F652295)
 SENT = "bucket int, part int, chunk long, grams binary"
 SUMS = "chunk long, bucket int, part int, sums binary, distinct long, total long"
 EVIDENCE = pa.schema(
-    [("doc_id", pa.int64()), ("held_out", pa.bool_())]
-    + [(name, pa.int64()) for name in ("n_tokens", "n_known")]
-    + [("log_counts", pa.float64()), ("ratios", pa.binary()), ("buckets", pa.binary())]
+    [("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("n_tokens", pa.list_(pa.int64()))]
+    + [("counts", pa.list_(pa.binary()))]
     + [(name, pa.list_(pa.int64())) for name in ("cells", "events")]
     + [("distinct", pa.int64()), ("total", pa.int64())]
 )
+SCORES = pa.schema(
+    [("doc_id", pa.int64()), ("held_out", pa.bool_())]
+    + [(name, pa.int64()) for name in ("n_tokens", "n_known", "train_tokens")]
+    + [(name, pa.float64()) for name in ("base_score", "score")]
+)
 
 
 @dataclass(frozen=True)
@@ -147,64 +153,57 @@ def counted(keys: np.ndarray, doc: np.ndarray, bits: int, split: int, answers: d
     return total, own
 
 
-def ratios(counts: list[np.ndarray], first: np.ndarray, texts: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each order above one: the estimate of each token over its count plus one, and its history's bucket.
+def shrunk(counts: np.ndarray) -> bytes:
+    """Counts compressed byte by byte: first all lowest bytes, then all next ones."""
+    return zstandard.compress(np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 3)
+
+
+def regrown(raw: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view("<u8").astype(np.int64)
 
-    ``texts`` is the number of training texts: the count of the history at a text's begin.
+
+def estimates(counts: list[np.ndarray], first: np.ndarray, texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order above one, how likely each token is after its history, and the history's bucket.
+
+    ``first`` marks the begin of each text, whose history was seen once in each of ``texts``.
     """
-    out, buckets = [], []
     for shorter, longer in zip(counts, counts[1:]):
         history = np.append(0, shorter[:-1])
-        history[first] = texts[first] if isinstance(texts, np.ndarray) else texts
-        out.append(longer / np.maximum(history, 1) / (counts[0] + 1))
-        buckets.append(np.minimum(np.frexp(history)[1], BUCKETS - 1))
-    return np.array(out, np.float32), np.array(buckets, np.uint8)
+        history[first] = texts
+        yield longer / np.maximum(history, 1), np.minimum(np.frexp(history)[1], BUCKETS - 1)
 
 
 def weigh_evidence(plan: Plan):
-    """What a chunk's documents need to be scored once the weights are known, and what the weights are learned from."""
+    """Of a chunk, the counts of all n-grams in its texts, and what it tells about the weights."""
 
     def evidence(texts: pa.Table, sums: pa.Table) -> pa.Table:
         if not len(texts):
-            distinct, total = (sum(filter(None, sums[name].to_pylist())) for name in ("distinct", "total"))
-            return _rows([(None,) * 9 + (distinct, total)])
+            return _row(*[None] * 6, *(sum(filter(None, sums[name].to_pylist())) for name in ("distinct", "total")))
         hashes, ends, doc = chunk_words(texts["text"])
-        first = np.append(True, ends[:-1])
         answers: list[dict[int, bytes]] = [{} for _ in range(plan.order)]
         for bucket, part, raw in zip(*(sums[name].to_pylist() for name in ("bucket", "part", "sums"))):
             answers[part][bucket] = raw
-        counts, others = [], []
         held_out = np.asarray(texts["held_out"])
         learned = ~held_out[doc]
+        counts, others = [], []
         for part, keys in enumerate(grams(hashes, ends, plan)):
             total, own = counted(keys, doc, plan.bits if part else 64, plan.split, answers[part])
-            counts.append(total)
-            others.append(np.maximum(total - own, 0)[learned])
-        trained = int(counts[0][ends][0])  # every text has one end
-        ratio, bucket = ratios(counts, first, trained)
-        rows = []
-        known, logs = counts[0] > 0, np.log10(counts[0] + 1)
-        edges = np.append(np.flatnonzero(first), len(first))
-        n_known, log_counts = np.add.reduceat(known, edges[:-1], dtype=np.int64), np.add.reduceat(logs, edges[:-1])
-        for k, (doc_id, out) in enumerate(zip(texts["doc_id"].to_pylist(), held_out.tolist())):
-            a, b = edges[k], edges[k + 1]
-            mine = ratio[:, a:b].tobytes(), bucket[:, a:b].tobytes()
-            rows.append((doc_id, out, int(b - a), int(n_known[k]), float(log_counts[k]), *mine, None, None, None, None))
-        if learned.any():
-            ratio, bucket = ratios(others, first[learned], trained - 1)
-            level = np.where(ratio > 0, np.clip(LEVELS + np.floor(np.log2(np.maximum(ratio, 1e-38)) / STEP), 1, LEVELS - 1), 0)
-            cell = np.zeros(ratio.shape[1], np.int64)
-            for own_bucket, own_level in zip(bucket.astype(np.int64), level.astype(np.int64)):
-                cell = (cell * BUCKETS + own_bucket) * LEVELS + own_level
-            cells, events = np.unique(cell, return_counts=True)
-            rows.append((None,) * 7 + (cells, events, None, None))
-        return _rows(rows)
+            counts.append(shrunk(total))
+            others.append((total - own)[learned])
+            trained = trained if part else int(total[ends][0])  # every text has one end
+        cell, first = np.zeros(int(learned.sum()), np.int64), np.append(True, ends[:-1])[learned]
+        for estimate, bucket in estimates(others, first, trained - 1):
+            # As a ratio to the estimate for the word alone, since only ratios matter to the weights.
+            ratio = np.log2(np.maximum(estimate / (others[0] + 1), 1e-30)) / STEP
+            cell = (cell * BUCKETS + bucket) * LEVELS + np.where(estimate > 0, np.clip(1 - np.rint(ratio), 1, LEVELS - 1), 0).astype(np.int64)
+        return _row(texts["doc_id"], held_out, np.bincount(doc), counts, *np.unique(cell, return_counts=True), None, None)
 
     return evidence
 
 
-def _rows(rows: list[tuple]) -> pa.Table:
-    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), EVIDENCE)], schema=EVIDENCE)
+def _row(*values) -> pa.Table:
+    return pa.table([pa.array([v.to_pylist() if isinstance(v, pa.ChunkedArray) else v], f.type) for v, f in zip(values, EVIDENCE)], schema=EVIDENCE)
 
 
 def learn_weights(cells: np.ndarray, events: np.ndarray, order: int, size: int, turns: int = 200) -> np.ndarray:
@@ -213,10 +212,10 @@ def learn_weights(cells: np.ndarray, events: np.ndarray, order: int, size: int,
     ``cells`` are the histogram's places and ``events`` their tokens; ``size`` is the number of training
     tokens and one for each different word and the unknown.
     """
-    buckets, estimates = [], []
+    buckets, ratios = [], []
     for _ in range(1, order):
         level, cells = cells % LEVELS, cells // LEVELS
-        estimates.insert(0, np.where(level > 0, 2.0 ** ((level - LEVELS + 0.5) * STEP), 0) * size)
+        ratios.insert(0, np.where(level > 0, 2.0 ** ((1 - level) * STEP), 0) * size)
         buckets.insert(0, cells % BUCKETS)
         cells = cells // BUCKETS
     weights = np.full((order - 1, BUCKETS), 0.5)
@@ -225,10 +224,10 @@ def learn_weights(cells: np.ndarray, events: np.ndarray, order: int, size: int,
         mixed_up = [np.ones(len(events))]
         for k in range(order - 1):
             weight = weights[k][buckets[k]]
-            mixed_up.append(weight * estimates[k] + (1 - weight) * mixed_up[-1])
+            mixed_up.append(weight * ratios[k] + (1 - weight) * mixed_up[-1])
         reached, before = events.astype(float), weights.copy()
         for k in reversed(range(order - 1)):
-            share = weights[k][buckets[k]] * estimates[k] / mixed_up[k + 1]
+            share = weights[k][buckets[k]] * ratios[k] / mixed_up[k + 1]
             hits = np.bincount(buckets[k], reached * share, BUCKETS)
             weights[k] = hits / np.maximum(np.bincount(buckets[k], reached, BUCKETS), 1e-9)
             reached = reached * (1 - share)
@@ -248,17 +247,17 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     a null ``held_out`` counts as false. Other columns are ignored.
 
     Words and n-grams are told apart by hashes: of 64 bits for words, and for longer n-grams of as many
-    bits as keep the chance of a wrong match below one in a million.
+    bits as keep the chance that an unseen one is taken for a seen one below one in 100,000.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()[0]
-    plan = Plan(order, bits=min(max(-(-(size.bit_length() + 18) // 8) * 8, 40), 64), split=max(size // CHUNK, 1).bit_length())
+    plan = Plan(order, bits=min(size.bit_length() + 14, 64), split=max(size // CHUNK, 1).bit_length())
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK + 1)).alias("chunk")
     dealt = docs.select(chunk, "*").groupBy("chunk")
     sums = dealt.applyInArrow(send_grams(plan), SENT).groupBy("bucket", "part").applyInArrow(add_up, SUMS)
-    fields = ", ".join(f"{f.name} {_sql_type(f.type)}" for f in EVIDENCE)
-    evidence = stored(dealt.cogroup(sums.groupBy("chunk")).applyInArrow(weigh_evidence(plan), fields), "evidence")
+    evidence = dealt.cogroup(sums.groupBy("chunk")).applyInArrow(weigh_evidence(plan), from_arrow_schema(EVIDENCE))
+    evidence = stored(evidence, "evidence")
 
     distinct, total = evidence.agg(F.sum("distinct"), F.sum("total")).first()
     events = evidence.where("cells is not null").select(F.explode(F.arrays_zip("cells", "events")).alias("e"))
@@ -267,23 +266,19 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     weights = learn_weights(events["cells"].to_numpy(np.int64), events["n"].to_numpy(np.int64), order, known)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for n, logs, ratio, bucket in zip(*(batch.column(k).to_pylist() for k in (2, 4, 5, 6))):
-                likelier = np.ones(n)
-                for k in range(order - 1):
-                    weight = weights[k][np.frombuffer(bucket, np.uint8, n, k * n)]
-                    estimate = np.frombuffer(ratio, np.float32, n, 4 * k * n).astype(float) * known
-                    likelier = weight * estimate + (1 - weight) * likelier
-                scores.append(logs - n * np.log10(known) + np.log10(likelier).sum())
-            base = np.asarray(batch.column("log_counts")) - np.asarray(batch.column("n_tokens")) * np.log10(known)
-            columns = [*batch.columns[:4], pa.array(np.full(len(scores), total), pa.int64()), pa.array(base), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    texts = evidence.where("n_tokens is not null").drop("cells", "events", "distinct", "total")
-    fields = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.mapInArrow(scored, fields)
-
-
-def _sql_type(kind: pa.DataType) -> str:
-    return {"int64": "long", "bool": "boolean", "list<item: int64>": "array<long>"}.get(str(kind), str(kind))
+        for doc_id, out, sizes, raw in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+            counts = [regrown(part) for part in raw]
+            begins = np.cumsum([0, *sizes[:-1]])
+            first = np.zeros(len(counts[0]), bool)
+            first[begins] = True
+            base = (counts[0] + 1) / known
+            likely = base
+            for own, (estimate, bucket) in zip(weights, estimates(counts, first, int(counts[0][sizes[0] - 1]))):
+                likely = own[bucket] * estimate + (1 - own[bucket]) * likely
+            seen = np.add.reduceat(counts[0] > 0, begins, dtype=np.int64)
+            logs = [np.add.reduceat(np.log10(p), begins) for p in (base, likely)]
+            columns = doc_id, out, sizes, seen, np.full(len(sizes), total), *logs
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, SCORES)], schema=SCORES)
+
+    texts = evidence.where("doc_id is not null").select("doc_id", "held_out", "n_tokens", "counts")
+    return texts.mapInArrow(scored, from_arrow_schema(SCORES))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import zstandard
 
 HEAD = struct.Struct("<QQBB")
 
@@ -37,12 +38,13 @@ def first_of_each(found: np.ndarray) -> np.ndarray:
 
 
 def packed(counts: np.ndarray) -> bytes:
-    """Counts with a byte each, and eight more for those of 255 and over."""
+    """Counts with a byte each, and eight more for those of 255 and over, compressed: most are alike."""
     large = counts[counts >= 255].astype("<u8")
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + large.tobytes()
+    return zstandard.compress(np.minimum(counts, 255).astype(np.uint8).tobytes() + large.tobytes(), 1)
 
 
 def unpacked(raw: bytes | memoryview, n: int) -> np.ndarray:
+    raw = zstandard.decompress(raw)
     counts = np.frombuffer(raw, np.uint8, n).astype(np.int64) if n else np.zeros(0, np.int64)
     if len(raw) > n:
         counts[counts == 255] = np.frombuffer(raw, "<u8", offset=n)
@@ -67,12 +69,15 @@ def build(keys: np.ndarray, counts: np.ndarray, bits: int, rest: np.ndarray | No
     Longer numbers have their lower ``rest_bits`` bits in ``rest``.
     """
     n = len(keys)
-    width = -(-max(bits - max(n.bit_length() - 1, 0), 0) // 8)
+    # More bytes for each remainder, or twice to 256 times as many quotients: whichever takes less.
+    least = -(-max(bits - n.bit_length() - 7, 0) // 8)
+    width = min((least, least + 1), key=lambda w: n * w + (1 << max(bits - 8 * w, 0)) / 8)
     quotient = keys >> np.uint64(8 * width) if width < 8 else np.zeros(n, np.uint64)
     marks = np.zeros(n + (1 << max(bits - 8 * width, 0)), bool)
     marks[quotient.astype(np.int64) + np.arange(n)] = True
     tail = _bytes(rest, -(-rest_bits // 8)) if rest is not None else b""
-    return HEAD.pack(n, len(marks), width, -(-rest_bits // 8)) + np.packbits(marks).tobytes() + _bytes(keys, width) + tail + packed(counts)
+    head = HEAD.pack(n, len(marks), width, -(-rest_bits // 8))
+    return head + np.packbits(marks).tobytes() + _bytes(keys, width) + tail + packed(counts)
 
 
 def read(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -85,7 +85,7 @@ def test_scores_mix_the_estimates(spark: SparkSession, monkeypatch) -> None:
                 weight = weights[k][min(n.bit_length(), language_model.BUCKETS - 1)]
                 p = weight * grams[k + 1][gram] / max(n, 1) + (1 - weight) * p
             score += log10(p)
-        assert rows[doc] == pytest.approx(score, rel=1e-6)
+        assert rows[doc] == pytest.approx(score, rel=1e-9)
 
 
 def test_empty_table_and_repeated_rows(spark: SparkSession) -> None:
