@@ -5,7 +5,7 @@ two are mixed. How far to trust the longer history depends on how often it was s
 weight for each order and each bucket of history counts. The weights come from expectation
 maximisation on held-out counts: each training document is judged by the counts of all others.
 
-Counting takes one exchange. Documents are dealt into chunks; a task hashes the n-grams of a chunk
+Counting takes one exchange. Documents are dealt into chunks, compressed; a task hashes the n-grams of a chunk
 and sends each range of hashes, as a sorted filter, to the task that adds up that range. The
 sums come back to the chunk in the same order, so no n-gram is sent twice and no table of the
 model is ever held by one process. A frequent word is one entry in each chunk.
@@ -18,17 +18,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from mercadito.llm.decontamination import parts
 from mercadito.llm.quotient_filter import build, first_of_each, packed, read, sorting, unpacked
 from mercadito.llm.similar_sets import mixed
 from mercadito.llm.tables import stored
-from mercadito.llm.words import words_of
+from mercadito.llm.words import regrown, shrunk, words_of
 
 CHUNK = 6_000_000  # bytes of text whose n-grams a task holds at once
+SLICE = 100_000  # bytes of text that are compressed together
 BUCKETS = 16  # histories seen 2**14 times or more share a weight
 STEP = 0.5  # of the logarithms (base 2) in the histogram that weights are learned from
 LEVELS = 128
@@ -75,6 +77,30 @@ def ranges(keys: np.ndarray, bits: int, split: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
+def deal(chunks: int):
+    """Documents in compressed slices, dealt out to chunks in turn. A task that runs again deals alike."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = 7919 * TaskContext.get().partitionId()
+        for batch in batches:
+            docs = []
+            for some in parts(batch, SLICE):
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(some)
+                docs.append(out.getvalue().to_pybytes())
+            chunk = pa.array((turn + np.arange(len(docs))) % chunks, pa.int64())
+            turn += len(docs)
+            yield pa.RecordBatch.from_arrays([chunk, pa.array(docs, pa.binary())], ["chunk", "docs"])
+
+    return dealt
+
+
+def documents(table: pa.Table) -> pa.Table:
+    """The documents of a chunk (doc_id, held_out, text)."""
+    return pa.concat_tables(pa.ipc.open_stream(raw).read_all() for raw in table["docs"].to_pylist())
+
+
 def chunk_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token hashes of a chunk's texts, whether each token ends its text, and its text's number."""
     words = words_of(texts.cast(pa.large_binary()).to_pylist())
@@ -85,8 +111,9 @@ def send_grams(plan: Plan):
     """Of a chunk, each range of its n-grams with their number in training documents."""
 
     def sent(table: pa.Table) -> pa.Table:
-        hashes, ends, doc = chunk_words(table["text"])
-        learned = ~np.asarray(table["held_out"])[doc]
+        texts = documents(table)
+        hashes, ends, doc = chunk_words(texts["text"])
+        learned = ~np.asarray(texts["held_out"])[doc]
         rows = []
         for part, keys in enumerate(grams(hashes, ends, plan)):
             order, found = sorting(keys)
@@ -98,11 +125,11 @@ def send_grams(plan: Plan):
                 own = slice(edges[bucket], edges[bucket + 1])
                 low = keys[own] & np.uint64((1 << (bits - plan.split)) - 1)
                 rows.append((bucket, part, build(low, counts[own], bits - plan.split)))
-        buckets, parts, filters = zip(*rows)
+        buckets, orders, filters = zip(*rows)
         return pa.table(
             {
                 "bucket": pa.array(buckets, pa.int32()),
-                "part": pa.array(parts, pa.int32()),
+                "part": pa.array(orders, pa.int32()),
                 "chunk": pa.array([table["chunk"][0].as_py()] * len(rows), pa.int64()),
                 "grams": pa.array(filters, pa.binary()),
             }
@@ -113,14 +140,14 @@ def send_grams(plan: Plan):
 
 def add_up(table: pa.Table) -> pa.Table:
     """Sums over all chunks of one range of n-grams, for each chunk in the order in which it sent them."""
-    parts = [read(raw) for raw in table["grams"].to_pylist()]
-    order, found = sorting(np.concatenate([keys for keys, _, _ in parts]))
-    counts = np.concatenate([c for _, _, c in parts])[order]
+    filters = [read(raw) for raw in table["grams"].to_pylist()]
+    order, found = sorting(np.concatenate([keys for keys, _, _ in filters]))
+    counts = np.concatenate([c for _, _, c in filters])[order]
     first = first_of_each(found)
     sums = np.add.reduceat(counts, first)
     back = np.empty_like(counts)
     back[order] = np.repeat(sums, np.diff(np.append(first, len(found))))
-    answers = [packed(own) for own in np.split(back, np.cumsum([len(keys) for keys, _, _ in parts])[:-1])]
+    answers = [packed(own) for own in np.split(back, np.cumsum([len(keys) for keys, _, _ in filters])[:-1])]
     bucket, part = table["bucket"][0].as_py(), table["part"][0].as_py()
     chunks = table["chunk"].to_pylist()
     if not part:  # the number of words and of different ones, for all chunks
@@ -153,16 +180,6 @@ def counted(keys: np.ndarray, doc: np.ndarray, bits: int, split: int, answers: d
     return total, own
 
 
-def shrunk(counts: np.ndarray) -> bytes:
-    """Counts compressed byte by byte: first all lowest bytes, then all next ones."""
-    return zstandard.compress(np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 3)
-
-
-def regrown(raw: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view("<u8").astype(np.int64)
-
-
 def estimates(counts: list[np.ndarray], first: np.ndarray, texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order above one, how likely each token is after its history, and the history's bucket.
 
@@ -177,9 +194,10 @@ def estimates(counts: list[np.ndarray], first: np.ndarray, texts: int) -> Iterat
 def weigh_evidence(plan: Plan):
     """Of a chunk, the counts of all n-grams in its texts, and what it tells about the weights."""
 
-    def evidence(texts: pa.Table, sums: pa.Table) -> pa.Table:
-        if not len(texts):
+    def evidence(table: pa.Table, sums: pa.Table) -> pa.Table:
+        if not len(table):
             return _row(*[None] * 6, *(sum(filter(None, sums[name].to_pylist())) for name in ("distinct", "total")))
+        texts = documents(table)
         hashes, ends, doc = chunk_words(texts["text"])
         answers: list[dict[int, bytes]] = [{} for _ in range(plan.order)]
         for bucket, part, raw in zip(*(sums[name].to_pylist() for name in ("bucket", "part", "sums"))):
@@ -249,12 +267,11 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     Words and n-grams are told apart by hashes: of 64 bits for words, and for longer n-grams of as many
     bits as keep the chance that an unseen one is taken for a seen one below one in 100,000.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    text = F.coalesce("text", F.lit("")).alias("text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()[0]
     plan = Plan(order, bits=min(size.bit_length() + 14, 64), split=max(size // CHUNK, 1).bit_length())
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK + 1)).alias("chunk")
-    dealt = docs.select(chunk, "*").groupBy("chunk")
+    dealt = docs.mapInArrow(deal(size // CHUNK + 1), "chunk long, docs binary").groupBy("chunk")
     sums = dealt.applyInArrow(send_grams(plan), SENT).groupBy("bucket", "part").applyInArrow(add_up, SUMS)
     evidence = dealt.cogroup(sums.groupBy("chunk")).applyInArrow(weigh_evidence(plan), from_arrow_schema(EVIDENCE))
     evidence = stored(evidence, "evidence")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercadito.llm.chat import canonical_turns, format_turns, learned_text, read_turns, records_from_rows
+from mercadito.llm.collocations import collocations
 from mercadito.llm.decontamination import find_passages
 from mercadito.llm.encoding import tokenizer_path
 from mercadito.llm.language_model import score_texts
@@ -125,3 +126,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document under a word model learned from six in seven of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return score_texts(docs, held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, folder, "documents"), top=2000, least=30, nested=80)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +52,17 @@ def may_match(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFr
     marks = marks.agg(F.bit_or(bit(F.col("h"))).alias("_bits"))
     same = (F.shiftright(place(docs), 5) == marks["_word"]) & (marks["_bits"].bitwiseAND(bit(place(docs))) != 0)
     return docs.join(F.broadcast(marks), same, how)
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Rows stored with ``id``: 1, 2, 3 and so on, without gaps, in any order.
+
+    A task numbers its own rows; only the number of rows of each task passes through the driver.
+    """
+    rows = stored(rows.withColumn("_place", F.monotonically_increasing_id()), name)
+    task = F.shiftright("_place", 33)
+    sizes = rows.groupBy(task.alias("_task")).count().orderBy("_task").collect()
+    before = accumulate((size["count"] for size in sizes), initial=1)
+    starts = rows.sparkSession.createDataFrame([(s["_task"], b) for s, b in zip(sizes, before)], "_task long, _start long")
+    place = F.col("_place").bitwiseAND((1 << 33) - 1)
+    return rows.join(F.broadcast(starts), task == F.col("_task")).withColumn("id", F.col("_start") + place).drop("_place", "_task", "_start")

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import zstandard
 
 from mercadito.llm.similar_sets import mixed
 
@@ -71,3 +72,13 @@ def words_of(texts: Iterable[bytes | None], breaks: bytes = b"") -> Words:
         hashes[low:high] = mixed(np.add.reduceat(value, own))
         low = high
     return Words(data, begins, hashes, kind[begins] == 2)
+
+
+def shrunk(numbers: np.ndarray) -> bytes:
+    """Whole numbers compressed byte by byte: first all lowest bytes, then all next ones."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 3)
+
+
+def regrown(raw: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view("<u8").astype(np.int64)
