@@ -59,6 +59,11 @@ def words_of(texts: Iterable[bytes | None], breaks: bytes = b"") -> Words:
     begin = kind == 1
     begin[1:] &= kind[:-1] != 1
     begins = np.flatnonzero(begin | (kind == 2))
+    return Words(data, begins, hashes_of(data, begins, kind == 0), kind[begins] == 2)
+
+
+def hashes_of(data: np.ndarray, begins: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of the bytes from each begin to the next one, but for those to be left out."""
     hashes = np.empty(len(begins), np.uint64)
     ends = np.append(begins, len(data))
     low = 0
@@ -68,17 +73,8 @@ def words_of(texts: Iterable[bytes | None], breaks: bytes = b"") -> Words:
         own = begins[low:high] - start
         place = np.arange(stop - start) - np.repeat(own, np.diff(np.append(own, stop - start)))
         value = (data[start:stop].astype(np.uint64) + np.uint64(1)) * POWERS[place % len(POWERS)]
-        value[kind[start:stop] == 0] = 0
+        if left_out is not None:
+            value[left_out[start:stop]] = 0
         hashes[low:high] = mixed(np.add.reduceat(value, own))
         low = high
-    return Words(data, begins, hashes, kind[begins] == 2)
-
-
-def shrunk(numbers: np.ndarray) -> bytes:
-    """Whole numbers compressed byte by byte: first all lowest bytes, then all next ones."""
-    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 3)
-
-
-def regrown(raw: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view("<u8").astype(np.int64)
+    return hashes
