@@ -6,12 +6,18 @@ document minus place in the passage) at most k apart. So each document's q-grams
 among those of the benchmark, hits are counted per passage in overlapping bands of diagonals,
 and only bands that reach the bound are aligned.
 
+Q-grams that many places of the benchmark share, such as those of a ruled line, would give countless hits.
+They are left out, and the bound of each passage is lowered by exactly their number. Passages
+that are too short or have too few others are looked up by shorter q-grams.
+
 Texts are compared as UTF-8 bytes, without regard to case and with white space as a space.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +29,10 @@ from pyspark.sql import functions as F
 from mercadito.llm.tables import stored, text_hash
 from mercadito.session import run_folder
 
-Q = 12
+SIZES = (12, 6, 3)  # of q-grams, the first that suits a passage
+COMMON = 256  # places of the benchmark beyond which a q-gram is left out
 WINDOW = 1 << 20  # bytes looked up at a time
+HITS = 1 << 22  # hits held at a time
 SPACED = np.arange(256, dtype=np.uint8)
 SPACED[[9, 10, 11, 12, 13]] = 32
 FOUND = pa.schema(
@@ -40,61 +48,111 @@ def folded(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_upper(texts.cast(pa.large_string()))).cast(pa.large_binary())
 
 
-def qgrams(text: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the Q bytes from each place on."""
+def qgrams(text: np.ndarray, q: int) -> np.ndarray:
+    """A 64-bit hash of the ``q`` bytes from each place on; those of 3 and 6 bytes are exact."""
     wide = text.astype(np.uint64)
-    two = wide[:-1] | wide[1:] << np.uint64(8)
-    four = two[:-2] | two[2:] << np.uint64(16)
-    mixed = (four[:-8] | four[4:-4] << np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= (four[8:] + np.uint64(0x7F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return mixed * np.uint64(0xFF51AFD7ED558CCD)
+    if len(text) < q:
+        return np.zeros(0, np.uint64)
+    grams = wide[:-2] | wide[1:-1] << np.uint64(8) | wide[2:] << np.uint64(16)
+    if q > 3:
+        grams = grams[:-3] | grams[3:] << np.uint64(24)
+    if q > 6:
+        mixed = grams[:-6] * np.uint64(0x9E3779B97F4A7C15)
+        grams = mixed ^ mixed >> np.uint64(29) ^ (grams[6:] + np.uint64(0x7F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return grams * np.uint64(0xFF51AFD7ED558CCD)
 
 
 class Passages:
-    """Q-grams of a block of benchmark passages, and how many edits each passage may have."""
-
-    def __init__(self, items: list[tuple[int, bytes]], share: float) -> None:
-        self.items = [(item, SPACED[np.frombuffer(text, np.uint8)]) for item, text in items]
-        sizes = np.array([len(text) for _, text in self.items])
-        #: As many edits as asked for, as long as one shared q-gram at least is sure.
-        self.edits = np.minimum((sizes * share).astype(np.int64), (sizes - Q) // Q)
-        self.least = sizes - Q + 1 - self.edits * Q
-        self.step = int(self.edits.max()) + 1
-        grams = np.concatenate([qgrams(text) for _, text in self.items])
-        item = np.repeat(np.arange(len(sizes)), sizes - Q + 1)
-        place = np.concatenate([np.arange(n - Q + 1) for n in sizes])
+    """Q-grams of some benchmark passages, and how many edits each passage may have."""
+
+    def __init__(self, items: list[tuple[tuple[int, ...], np.ndarray]], edits: np.ndarray, q: int, common: int | None) -> None:
+        self.items, self.edits, self.q = items, edits, q
+        grams = np.concatenate([qgrams(text, q) for _, text in items])
+        n = np.array([len(text) - q + 1 for _, text in items])
+        item, place = np.repeat(np.arange(len(n)), n), np.concatenate([np.arange(k) for k in n])
+        if common is not None:
+            _, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
+            rare = counts[which] <= common
+            grams, item, place = grams[rare], item[rare], place[rare]
+        self.least = np.bincount(item, minlength=len(n)) - edits * q
+        self.step = int(edits.max()) + 1
         order = np.argsort(grams, kind="stable")
         self.grams, self.item, self.place = grams[order], item[order], place[order]
         self.bits = 64 - max(16, int(len(grams) * 32).bit_length())
         self.seen = np.zeros(1 << (64 - self.bits), bool)
         self.seen[grams >> np.uint64(self.bits)] = True
 
+    def only(self, chosen: np.ndarray) -> Passages:
+        """The chosen passages alone; q-grams that were left out stay so."""
+        out = copy(self)
+        own = chosen[self.item]
+        out.items = [item for item, there in zip(self.items, chosen) if there]
+        out.edits, out.least, out.step = self.edits[chosen], self.least[chosen], int(self.edits[chosen].max()) + 1
+        out.grams, out.item, out.place = self.grams[own], (np.cumsum(chosen) - 1)[self.item[own]], self.place[own]
+        return out
+
     def bands(self, data: np.ndarray) -> Iterator[tuple[int, int]]:
         """Passages and first diagonals of the bands of ``data`` that hold enough q-grams."""
-        keys = []
-        for at in range(0, max(len(data) - Q + 1, 0), WINDOW):
-            grams = qgrams(data[at : at + WINDOW + Q - 1])
+        keys, held = [], 0
+        for at in range(0, max(len(data) - self.q + 1, 0), WINDOW):
+            grams = qgrams(data[at : at + WINDOW + self.q - 1], self.q)
             near = np.flatnonzero(self.seen[grams >> np.uint64(self.bits)])
             first = np.searchsorted(self.grams, grams[near], "left")
             n = np.searchsorted(self.grams, grams[near], "right") - first
-            # A hit for every place of the benchmark with the q-gram.
-            hit = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            diagonal = np.repeat(near + at, n) - self.place[hit] + (1 << 20)
-            found, counts = np.unique(self.item[hit] << 44 | diagonal // self.step, return_counts=True)
-            keys.append((found, counts))
+            ends = np.cumsum(n)
+            cuts = np.unique(np.searchsorted(ends, np.arange(HITS, int(ends[-1]) if len(ends) else 0, HITS)))
+            for places, begin, n in zip(*(np.split(a, cuts) for a in (near + at, first, n))):
+                # A hit for every place of the benchmark with the q-gram.
+                hit = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+                diagonal = np.repeat(places, n) - self.place[hit] + (1 << 20)
+                keys.append(np.unique(self.item[hit] << 44 | diagonal // self.step, return_counts=True))
+                held += len(keys[-1][0])
+                if held > HITS:
+                    keys, held = [_summed(keys)], 0
         if not keys:
             return
-        found, where = np.unique(np.concatenate([k for k, _ in keys]), return_inverse=True)
-        counts = np.bincount(where, np.concatenate([c for _, c in keys]), len(found))
+        found, counts = _summed(keys)
         # Each band with its right neighbour, and with its left one.
-        right = np.zeros(len(found))
+        right = np.zeros(len(found), np.int64)
         right[:-1] = np.where(found[1:] == found[:-1] + 1, counts[1:], 0)
-        alone = np.append(True, found[1:] != found[:-1] + 1)
+        alone = np.append(True, found[1:] != found[:-1] + 1)[: len(found)]
         least = self.least[found >> 44]
-        for key in found[counts + right >= least].tolist() + (found[alone & (counts >= least)] - 1).tolist():
+        for key in chain(found[counts + right >= least].tolist(), (found[alone & (counts >= least)] - 1).tolist()):
             yield key >> 44, (key & (1 << 44) - 1) * self.step - (1 << 20)
 
 
+def _summed(keys: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    found, where = np.unique(np.concatenate([k for k, _ in keys]), return_inverse=True)
+    return found, np.bincount(where, np.concatenate([c for _, c in keys]), len(found)).astype(np.int64)
+
+
+def looked_up(items: list[tuple[int, bytes]], share: float) -> list[Passages]:
+    """Each passage in the index of the longest q-grams of which ``share`` edits leave one at least.
+
+    Passages that hold hardly anything but common q-grams keep them all. Where even the shortest ones
+    don't suit so many edits, a passage may have as many as they do.
+    """
+    same: dict[bytes, list[int]] = {}
+    for item, text in items:
+        same.setdefault(text, []).append(item)
+    rest = [(tuple(own), SPACED[np.frombuffer(text, np.uint8)]) for text, own in same.items()]
+    out = []
+    for common in (COMMON, None):
+        for q in SIZES:
+            long = [item for item in rest if len(item[1]) >= q]
+            if not long:
+                continue
+            sizes = np.array([len(text) for _, text in long])
+            edits = np.minimum((sizes * share).astype(np.int64), (sizes - SIZES[-1]) // SIZES[-1])
+            known = Passages(long, edits, q, common)
+            suits = known.least > 0
+            if suits.any():
+                out.append(known.only(suits))
+                done = {own for (own, _), there in zip(long, suits) if there}
+                rest = [item for item in rest if item[0] not in done]
+    return out
+
+
 def align(passage: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
     """Least edits of the whole passage against a part of the region, and that part's begin and end.
 
@@ -127,7 +185,7 @@ def place_in(raw: bytes, low: int, high: int, data: np.ndarray, known: Passages,
     if cost > edits:
         return None
     a, b = (len(raw[low : min(max(begin + x, low), high)].decode(errors="ignore")) for x in (a, b))
-    return known.items[item][0], a, b, cost
+    return item, a, b, cost
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, block: int = 4_000_000) -> DataFrame:
@@ -135,8 +193,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, bl
 
     Returns doc_id, item_id, begin and end (characters) and edits, at most ``share`` of the
     passage's length. Documents without a passage have no row; neither have null and empty
-    texts. Passages of fewer than 12 bytes are left out, as ordinary text holds them by chance.
-    Repeated passages and documents are reported each.
+    texts. Short passages are found within words too; those of one or two bytes, which nearly every text
+    holds, are left out. Repeated passages and documents are reported each.
 
     Passages are shipped to the tasks in blocks of ``block`` bytes or so, one after another, so no
     process holds more than one; a larger benchmark takes more passes over the documents.
@@ -157,7 +215,7 @@ def passage_rows(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, blo
         items = [(item, bytes(text)) for item, text in rows.select("item_id", "text").collect()]
         if not items:  # a passage longer than a block
             continue
-        known = spark.sparkContext.broadcast(Passages(items, share))
+        known = spark.sparkContext.broadcast(looked_up(items, share))
         found = docs.mapInArrow(_finder(known), fields)
         if len(blocks) == 1:
             return found
@@ -167,13 +225,13 @@ def passage_rows(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, blo
 
 
 def passage_blocks(benchmark: DataFrame, block: int) -> list[DataFrame]:
-    """Folded passages of Q bytes or more (item_id, text) in tables of ``block`` bytes and at most one passage more."""
+    """Folded passages of three bytes or more (item_id, text) in tables of ``block`` bytes and at most one passage more."""
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
         for batch in batches:
             text = folded(batch.column("text"))
-            long = pc.greater_equal(pc.binary_length(text), Q)
+            long = pc.greater_equal(pc.binary_length(text), SIZES[-1])
             item, text = batch.column("item_id").filter(long), text.filter(long)
             sizes = np.asarray(pc.binary_length(text), np.int64)
             ends = done + np.cumsum(sizes)
@@ -209,7 +267,7 @@ def parts(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBat
         begin = end
 
 
-def _finder(known):
+def _finder(index):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole)):
             text = folded(batch.column("text"))
@@ -218,15 +276,16 @@ def _finder(known):
             raw = raw.to_pybytes()[base : int(ends[-1])] if raw else b""
             data, ends = SPACED[np.frombuffer(raw, np.uint8)], ends - base
             rows = set()
-            for band in known.value.bands(data):
-                # Texts lie one behind another, so a band may touch the documents around its begin and end.
-                first, last = band[1], band[1] + 3 * known.value.step
-                for doc in range(max(int(np.searchsorted(ends, first, "right")) - 1, 0), len(ends) - 1):
-                    if ends[doc] > last:
-                        break
-                    place = place_in(raw, int(ends[doc]), int(ends[doc + 1]), data, known.value, band)
-                    if place:
-                        rows.add((doc, *place))
+            for known in index.value:
+                for band in known.bands(data):
+                    # Texts lie one behind another, so a band may touch the documents around its begin and end.
+                    first, last = band[1], band[1] + 3 * known.step
+                    for doc in range(max(int(np.searchsorted(ends, first, "right")) - 1, 0), len(ends) - 1):
+                        if ends[doc] > last:
+                            break
+                        place = place_in(raw, int(ends[doc]), int(ends[doc + 1]), data, known, band)
+                        if place:
+                            rows.update((doc, item, *place[1:]) for item in known.items[place[0]][0])
             ids, hashes = batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist()
             out = [(ids[doc], hashes[doc], *place) for doc, *place in sorted(rows)]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], f.type) for k, f in enumerate(FOUND)], schema=FOUND)

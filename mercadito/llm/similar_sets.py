@@ -146,7 +146,12 @@ def similar_rows(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: f
     texts = stored(texts, "texts")
     reached = texts.select("content", F.explode("leaves").alias("leaf"))
     shared = reached.groupBy("leaf").agg(F.min("content").alias("b"), F.count("*").alias("n")).where("n > 1")
-    near = components(reached.join(shared, "leaf").select(F.col("content").alias("a"), "b"))
+    # All texts of a leaf are linked to its least one. A text's own links are drawn together first, so a
+    # crowd of near copies leaves few links between leaves.
+    met = stored(reached.join(shared, "leaf").groupBy("content").agg(F.collect_set("b").alias("b"), F.min("b").alias("least")), "met")
+    between = components(met.select(F.explode("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct())
+    near = met.select("content", "least").join(between.withColumnRenamed("node", "least"), "least", "left")
+    near = near.select(F.col("content").alias("node"), F.coalesce("component", "least").alias("component"))
 
     texts = texts.drop("leaves")
     links = stored(compared(docs, near, texts, similarity, n), "links")

@@ -91,7 +91,28 @@ def test_texts_that_are_not_utf8(spark: SparkSession) -> None:
     assert [tuple(r) for r in find_passages(docs, benchmark).collect()] == [(1, 5, 1, 30, 0)]
 
 
-@pytest.mark.parametrize("texts", [[None, "", "short"], []])
+def test_short_passages(spark: SparkSession) -> None:
+    """Every passage of three bytes or more, and every edit that its length allows."""
+    r = random.Random(9)
+    passages = ["cat", "qu ick", "elevenchars", "twelve chars", "nineteen characters", "exactly twenty chars", "three and twenty bytes.", "a common one in them all"]
+    docs = [prose(r, 8) + " " + edited(r, p, k % 3) + " " + prose(r, 3) for k in range(12) for p in passages] + passages
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id int, text string")
+    expected = {(d, i) for d, text in enumerate(docs) for i, p in enumerate(passages) if least_edits(p, text) <= len(p) // 20}
+    assert {(f.doc_id, f.item_id) for f in find_passages(table, benchmark).collect()} == expected
+
+
+def test_ruled_lines(spark: SparkSession) -> None:
+    """Passages that share a ruled line, or are nothing else, against a document of a million dashes."""
+    r = random.Random(2)
+    items = [(k, f"{prose(r, 6)} {'-' * 80} {prose(r, 6)}") for k in range(200)] + [(200, "-" * 80)]
+    docs = [(0, "-" * 1_000_000), (1, f"{'-' * 3000} {edited(r, items[7][1], 4)} {'-' * 3000}"), (2, prose(r, 40))]
+    benchmark = spark.createDataFrame(items, "item_id int, text string").coalesce(1)
+    found = find_passages(spark.createDataFrame(docs, "doc_id int, text string"), benchmark)
+    assert {tuple(f) for f in found.select("doc_id", "item_id").distinct().collect()} == {(0, 200), (1, 7), (1, 200)}
+
+
+@pytest.mark.parametrize("texts", [[None, "", "so"], []])
 def test_odd_tables(spark: SparkSession, texts: list[str | None]) -> None:
     rows = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id int, text string, item_id int")
     items = rows.select("item_id", "text")

@@ -58,6 +58,23 @@ def test_matches_all_pairs(spark: SparkSession, monkeypatch) -> None:
     assert {tuple(r) for r in similar_documents(table, recall=0.99999).collect()} == expected
 
 
+def test_near_copies_at_the_default_recall(spark: SparkSession) -> None:
+    """Pairs just above the threshold, and a crowd of near copies that leaves few links to follow."""
+    r = random.Random(4)
+    docs: list[tuple[int, str]] = []
+    for pair in range(300):
+        words = [f"w{r.randrange(10**6)}" for _ in range(104)]
+        docs.append((2 * pair, " ".join(words)))
+        words[50], words[-1] = "changed", "changed"  # 6 of 100 five-word grams differ: 94 / 106
+        docs.append((2 * pair + 1, " ".join(words)))
+    crowd = [f"c{k}" for k in range(300)]
+    for k in range(700):
+        docs.append((1000 + k, " ".join([*crowd, f"own{k}"])))
+    rows = {row.doc_id: (row.class_id, row.n_links) for row in similar_documents(spark.createDataFrame(docs, "doc_id int, text string")).collect()}
+    assert all(rows[doc] == (doc // 2 * 2, 1) for doc in range(600))
+    assert all(rows[1000 + k] == (1000, 699) for k in range(700))
+
+
 def test_repeated_ids_and_rows(spark: SparkSession) -> None:
     one, two = "a b c d e f g h i j", "k l m n o p q r s t"
     docs = [(1, one), (1, one), (1, two), (2, two), (3, one + " x"), (None, "u v w x y z")]
