@@ -52,9 +52,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a benchmark passage. Null and empty texts hold none."""
+    """Documents without a benchmark passage. Null and empty texts hold none; repeated rows are judged alike.
+
+    Items of fewer than 12 characters are words that any text may hold, so they condemn no document.
+    """
     configure(spark)
-    found = passage_rows(docs, table(spark, folder, "benchmark"), share=0.05)
+    items = table(spark, folder, "benchmark").where(F.length("text") >= 12)
+    found = passage_rows(docs, items, share=0.05)
     leaking = stored(found.select("doc_id", "text_hash").distinct(), "leaking")
     return without(docs, leaking)
 
