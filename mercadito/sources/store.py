@@ -2,9 +2,11 @@
 
 Layers (``raw``, ``staging``, ``analytics``) are catalog databases below one root
 folder. A table is replaced by writing a complete new version folder and only then
-pointing the catalog entry at it, so a build that fails part-way (for example on a
-NOT NULL guard) leaves the previous table readable. Earlier versions stay on disk
-for the owner's retention policy; this module never deletes data.
+moving the catalog entry to it in place, so a build that fails part-way (for example on a
+NOT NULL guard) leaves the previous table readable, and so does a stop at any catalog
+statement. A partitioned table moves a partition at a time; what is left to move is noted with
+the table, and the next write goes on there. Earlier versions stay on disk for the owner's
+retention policy; this module never deletes data.
 
 Keys are declared, not enforced: they are stored as table properties and checked
 by the constraint audit.
@@ -29,7 +31,7 @@ LAYER_COMMENTS = {
 
 # Table property naming the version folder whose partitions are being switched in.
 PENDING = "pending_switch"
-# Table property naming the version folders switched in since aggregates last followed.
+# Table property naming the last list of partitions switched since aggregates last followed.
 CHANGES = "changed_by"
 
 
@@ -141,64 +143,72 @@ class Lakehouse:
     ) -> DataFrame:
         """Replace only the ``affected`` partitions of a table partitioned by one column.
 
-        ``df`` holds the complete new content of those partitions. It is written as a
-        new version folder, with a list of where each affected partition now lies. One
-        catalog statement then notes the folder as the table's pending switch, and the
-        partitions are pointed at it. Other partitions are not touched. If a run stops in
-        between, the next merge finishes the switch before it reads the table.
+        ``df`` holds the complete new content of those partitions, which is written as a new
+        version folder. Other partitions are not touched.
         """
         if len(spec.partition_by) != 1:
             raise ValueError("replace_partitions needs a table partitioned by exactly one column")
         self.finish_switch(spec)
-        column = spec.partition_by[0]
         path = self._write_version(df, spec, partitions)
-        # The partition folders written, read from the file listing (no Spark job).
-        prefix = f"/{column}="
-        try:
-            files = self.spark.read.parquet(path).inputFiles()
-        except AnalysisException:
-            files = []
-        written = {f.split(prefix, 1)[1].split("/", 1)[0] for f in files if prefix in f}
-        days = [(v, v in written) for v in sorted({str(v) for v in affected})]
-        self.spark.createDataFrame(days, "value string, written boolean").coalesce(1).write.parquet(f"{path}-switch")
-        table = self.qualified(spec.layer, spec.name)
-        changes = " ".join([*self.declared(spec.layer, spec.name).get(CHANGES, "").split(), path])
-        self.spark.sql(
-            f"ALTER TABLE {table} SET TBLPROPERTIES ('{PENDING}' = {_sql_text(path)}, '{CHANGES}' = {_sql_text(changes)})"
-        )
-        self.finish_switch(spec)
+        self._switch_partitions(spec, path, {str(v) for v in affected})
         return self.read(spec.layer, spec.name).select(*df.columns)
 
+    def _switch_partitions(self, spec: TableSpec, path: str, affected: set[str]) -> None:
+        """Note which partitions are to move to the version at ``path``, then move them.
+
+        The list is a file beside the version. It also names the partitions of earlier switches that
+        aggregates have not followed yet, so the table's properties stay the same size.
+        """
+        written = self._partitions_written(path, spec.partition_by[0])
+        earlier = set(self.changed_partitions(spec))
+        days = [(v, v in written, v in affected) for v in sorted(affected | earlier)]
+        self.spark.createDataFrame(days, "value string, written boolean, moving boolean").coalesce(1).write.parquet(f"{path}-switch")
+        noted = ", ".join(f"'{name}' = {_sql_text(path)}" for name in (PENDING, CHANGES))
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec.layer, spec.name)} SET TBLPROPERTIES ({noted})")
+        self.finish_switch(spec)
+
+    def _partitions_written(self, path: str, column: str) -> set[str]:
+        """The partition folders of a version that hold rows."""
+        try:
+            version = self.spark.read.parquet(path)
+        except AnalysisException:  # a version without rows has no files
+            return set()
+        folder = F.regexp_extract("_metadata.file_path", f"/{column}=([^/]*)/", 1)
+        return {row.folder for row in version.select(folder.alias("folder")).distinct().collect()}
+
+    def _partitions(self, spec: TableSpec) -> set[str]:
+        """The partitions that the catalog lists for a table."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(spec.layer, spec.name)}").collect()
+        return {row["partition"].partition("=")[2] for row in rows}
+
     def finish_switch(self, spec: TableSpec) -> None:
-        """Point a table's partitions at the version noted as pending, if there is one.
+        """Move a table's partitions to the version noted as pending, if there is one.
 
-        Every statement may be repeated, so a switch stopped at any of them can be run again.
+        Each partition moves in one statement, from its old folder to its new one, so readers always
+        find it. New partitions are added before empty ones are dropped. Every statement may be
+        repeated, so a switch stopped at any of them can be run again.
         """
         path = self.declared(spec.layer, spec.name).get(PENDING) if self.exists(spec.layer, spec.name) else None
         if not path:
             return
         table, (column,) = self.qualified(spec.layer, spec.name), spec.partition_by
-        days = self.spark.read.parquet(f"{path}-switch").collect()
-        if days:
-            dropped = ", ".join(f"PARTITION (`{column}` = {_sql_text(d.value)})" for d in days)
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {dropped}")
-        added = " ".join(
-            f"PARTITION (`{column}` = {_sql_text(d.value)}) LOCATION {_sql_text(f'{path}/{column}={d.value}')}"
-            for d in days
-            if d.written
-        )
-        if added:
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        days, there = self.spark.read.parquet(f"{path}-switch").where("moving").collect(), self._partitions(spec)
+        partition = lambda day: f"PARTITION (`{column}` = {_sql_text(day.value)})"
+        folder = lambda day: f"LOCATION {_sql_text(f'{path}/{column}={day.value}')}"
+        if added := [f"{partition(d)} {folder(d)}" for d in days if d.written and d.value not in there]:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+        for day in days:
+            if day.written and day.value in there:
+                self.spark.sql(f"ALTER TABLE {table} {partition(day)} SET {folder(day)}")
+        if emptied := [partition(d) for d in days if not d.written and d.value in there]:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(emptied)}")
         self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING}')")
         self.spark.catalog.refreshTable(f"{self.database(spec.layer)}.{spec.name}")
 
     def changed_partitions(self, spec: TableSpec) -> list[str]:
         """Values of the partitions replaced since ``forget_changes`` was last called."""
-        paths = self.declared(spec.layer, spec.name).get(CHANGES, "").split()
-        if not paths:
-            return []
-        lists = self.spark.read.parquet(*[f"{path}-switch" for path in paths])
-        return sorted(r.value for r in lists.select("value").distinct().collect())
+        path = self.declared(spec.layer, spec.name).get(CHANGES)
+        return sorted(r.value for r in self.spark.read.parquet(f"{path}-switch").collect()) if path else []
 
     def forget_changes(self, spec: TableSpec) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(spec.layer, spec.name)} UNSET TBLPROPERTIES IF EXISTS ('{CHANGES}')")
@@ -225,21 +235,39 @@ class Lakehouse:
         return path
 
     def _point_table(self, spec: TableSpec, df: DataFrame, path: str) -> None:
+        """Make the version at ``path`` the content of a table.
+
+        A table that has the same columns already is moved in place. Only a change of columns or
+        partitioning has to drop the old entry first.
+        """
         table = self.qualified(spec.layer, spec.name)
-        props = self.table_properties(spec)
+        fields = sorted(df.schema.fields, key=lambda f: f.name in spec.partition_by)
+        if self._has_shape(spec, [(f.name, f.dataType.simpleString()) for f in fields]):
+            if spec.partition_by:
+                self.finish_switch(spec)
+                column = spec.partition_by[0]
+                self._switch_partitions(spec, path, self._partitions(spec) | self._partitions_written(path, column))
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(path)}")
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({self.table_properties(spec)})")
+            self.spark.catalog.refreshTable(f"{self.database(spec.layer)}.{spec.name}")
+            return
         partition_clause = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        ordered = [f for f in df.schema.fields if f.name not in spec.partition_by] + [
-            f for f in df.schema.fields if f.name in spec.partition_by
-        ]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(
             f"CREATE TABLE {table} ({ddl}) USING parquet{partition_clause} "
-            f"LOCATION {_sql_text(path)} TBLPROPERTIES ({props})"
+            f"LOCATION {_sql_text(path)} TBLPROPERTIES ({self.table_properties(spec)})"
         )
         if spec.partition_by:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
+    def _has_shape(self, spec: TableSpec, columns: list[tuple[str, str]]) -> bool:
+        """Whether a table is there with just these columns and the spec's partitioning, by one column at most."""
+        if len(spec.partition_by) > 1 or not self.exists(spec.layer, spec.name):
+            return False
+        own = self.declared(spec.layer, spec.name).get("partition_by", "")
+        return self.read(spec.layer, spec.name).dtypes == columns and own == ",".join(spec.partition_by)
+
     def table_properties(self, spec: TableSpec) -> str:
         props = {"layer": spec.layer, **declared_keys(spec)}
         for name in ("not_null", "partition_by", "cluster_by"):

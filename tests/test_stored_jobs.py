@@ -15,7 +15,7 @@ from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import FACT_SALES
 from mercadito.sources.raw import RAW_SOURCES, load_raw_csv, raw_schema
 from mercadito.sources.sinks import read_csv, write_csv
-from mercadito.sources.store import Lakehouse
+from mercadito.sources.store import Lakehouse, TableSpec
 
 
 @pytest.fixture()
@@ -35,28 +35,76 @@ FIRST = [("O1", "2025-01-01", "C1", "P1", "5", "Web", "a", "2025-01-02"), ("O2",
 SECOND = [("O1", "2024-12-31", "C1", "P1", "4", "Web", "b", "2025-01-03"), ("O3", "2025-01-01", "C3", "P2", "1", "App", "b", "2025-01-03")]
 
 
-@pytest.mark.parametrize("stop", ["SET TBLPROPERTIES", "DROP IF EXISTS", "ADD IF NOT EXISTS", "UNSET"])
-def test_a_merge_stopped_at_any_statement_loses_nothing(spark, store, monkeypatch, stop):
-    incremental.load_all(store, raw_sales(spark, *FIRST))
-    both = raw_sales(spark, *FIRST, *SECOND)
+def stopping(spark, patch, stop: str, before: bool = False) -> None:
+    """Let the session stop at the first statement that holds ``stop``, before or after it has run."""
     run = type(spark).sql
 
     def stopped(self, text, *args, **kwargs):
+        if before and stop in text:
+            raise KeyboardInterrupt(stop)
         out = run(self, text, *args, **kwargs)
         if stop in text:
             raise KeyboardInterrupt(stop)
         return out
 
+    patch.setattr(type(spark), "sql", stopped)
+
+
+@pytest.mark.parametrize("stop", ["SET TBLPROPERTIES", "SET LOCATION", "ADD IF NOT EXISTS", "UNSET"])
+def test_a_merge_stopped_at_any_statement_loses_nothing(spark, store, monkeypatch, stop):
+    incremental.load_all(store, raw_sales(spark, *FIRST))
+    both = raw_sales(spark, *FIRST, *SECOND)
     with monkeypatch.context() as patch:
-        patch.setattr(type(spark), "sql", stopped)
+        stopping(spark, patch, stop)
         with pytest.raises(KeyboardInterrupt):
             incremental.load_all(store, both)
+    # Before any other run, readers find the day that both versions have, in one of them.
+    day = store.read("analytics", "fact_ventas").where("fecha = '2025-01-01'")
+    assert sorted(r.order_id for r in day.collect()) in (["O1", "O2"], ["O2", "O3"])
     found = incremental.load_all(store, both)
     assert sorted((r.order_id, str(r.fecha), r.cantidad) for r in found.collect()) == [
         ("O1", "2024-12-31", 4), ("O2", "2025-01-01", 2), ("O3", "2025-01-01", 1)
     ]
 
 
+@pytest.mark.parametrize("before", [True, False])
+@pytest.mark.parametrize("stop", ["SET TBLPROPERTIES", "SET LOCATION", "ADD IF NOT EXISTS", "DROP IF EXISTS", "UNSET"])
+def test_a_replacement_stopped_at_any_statement_leaves_every_table_readable(spark, store, monkeypatch, stop, before):
+    by_day, flat = TableSpec("analytics", "por_dia", partition_by=("dia",)), TableSpec("analytics", "plana")
+    rows = lambda *values: spark.createDataFrame(list(values), "n int, dia string")
+    old, new = rows((1, "a"), (2, "b"), (3, "c")), rows((4, "b"), (5, "c"), (6, "d"))
+    store.write_tables([(old, by_day), (old, flat)])
+    with monkeypatch.context() as patch:
+        stopping(spark, patch, stop, before)
+        with pytest.raises(KeyboardInterrupt):
+            store.write_tables([(new, by_day), (new, flat)])
+    # A day is there in its old or its new version, and the other table is whole.
+    days = {r.dia: r.n for r in store.read("analytics", "por_dia").collect()}
+    assert days["b"] in (2, 4) and days["c"] in (3, 5) and set(days) <= set("abcd")
+    assert sorted(r.n for r in store.read("analytics", "plana").collect()) in ([1, 2, 3], [4, 5, 6])
+    for table in store.write_tables([(new, by_day), (new, flat)]):
+        assert sorted(map(tuple, table.collect())) == [(4, "b"), (5, "c"), (6, "d")]
+
+
+def test_properties_stay_the_same_size_and_list_all_changes(spark, store):
+    spec, rows = TableSpec("analytics", "por_dia", partition_by=("dia",)), lambda n, dia: spark.createDataFrame([(n, dia)], "n int, dia string")
+    store.write_table(rows(0, "d0"), spec)
+    sizes = set()
+    for n in range(1, 25):
+        store.replace_partitions(rows(n, f"d{n % 5}"), spec, [f"d{n % 5}"])
+        sizes.add(sum(len(k) + len(v) for k, v in store.declared("analytics", "por_dia").items()))
+    assert len(sizes) == 1 and store.changed_partitions(spec) == [f"d{k}" for k in range(5)]
+    assert sorted(r.n for r in store.read("analytics", "por_dia").collect()) == [20, 21, 22, 23, 24]
+    store.forget_changes(spec)
+    assert store.changed_partitions(spec) == []
+
+
+def test_a_table_may_change_its_columns(spark, store):
+    spec = TableSpec("analytics", "plana")
+    store.write_table(spark.range(3), spec)
+    assert store.write_table(spark.range(2).selectExpr("cast(id as string) id", "id n"), spec).dtypes == [("id", "string"), ("n", "bigint")]
+
+
 def test_a_ragged_file_leaves_all_raw_tables(spark, store, small_dir, tmp_path):
     s = Sources(spark, small_dir)
     before = {r.tabla: r.filas for r in pipeline.load_raw_sources(store, s.raw_tables).collect()}
