@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercadito.operators import recipe
-from mercadito.operators.ranking import preview
 from mercadito.plans import analytics, audits, baskets, cost, custom, events, generate, incremental, kpis, pipeline
-from mercadito.plans import quality, reports, star, synthetic
+from mercadito.plans import quality, reports, staging, star, synthetic
 from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES_WITH_LINEAGE
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows
-from mercadito.session import configure, run_folder
+from mercadito.session import configure, run_folder, written_once
 from mercadito.sources.raw import read_raw_parquet
 from mercadito.sources.store import Lakehouse
 
@@ -266,12 +265,14 @@ def sales_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFram
 
 def preview_staged_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twenty staged sales, to check cleaning by eye."""
-    return preview(Sources(spark, source_dir).sales, 20)
+    return staging.preview_staged_sales(Sources(spark, source_dir).raw("ventas"), 20)
 
 
 def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    return audits.orphan_sales(s.fact, s.customers, s.products, star.dim_date(s.spark))
+    # The fact is read more than once, so its sales are cleaned first, and only their keys kept.
+    keys = written_once(s.fact.select("order_id", "customer_id", "product_id", "fecha"), "fact-keys")
+    return audits.orphan_sales(keys, s.customers, s.products, star.dim_date(s.spark))
 
 
 # -- reports ---------------------------------------------------------------------------
@@ -447,38 +448,37 @@ def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- generation, extension points and incremental loads -----------------------------------
 
 
-def _source_sizes(s: Sources) -> tuple[int, int, int]:
-    """Row counts of the landed sources, so generated data grows with them."""
-    products, customers, sales = (s.raw(n).count() for n in pipeline.RAW_NAMES)
-    return products, customers, sales
+# Generated sources have as many rows as the landed ones, but at least so many.
+LEAST_ROWS = {"productos": 200, "clientes": 5_000, "ventas": 300_000}
+
+
+def generated_size(s: Sources, name: str) -> int:
+    return max(s.raw(name).count(), LEAST_ROWS[name])
 
 
 def generate_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A synthetic catalogue as large as the landed one."""
+    """A synthetic catalogue as large as the landed one, of 200 products at least."""
     s = Sources(spark, source_dir)
-    return generate.gen_products(s.spark, n=s.raw("productos").count())
+    return generate.gen_products(s.spark, n=generated_size(s, "productos"))
 
 
 def generate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A synthetic customer master as large as the landed one."""
+    """A synthetic customer master as large as the landed one, of 5,000 customers at least."""
     s = Sources(spark, source_dir)
-    return generate.gen_customers(s.spark, n=s.raw("clientes").count())
+    return generate.gen_customers(s.spark, n=generated_size(s, "clientes"))
 
 
 def generate_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Synthetic sales as many as the landed lines, over synthetic products and customers of the landed sizes."""
+    """As many synthetic sales as landed lines, 300,000 at least, over synthetic products and customers."""
     s = Sources(spark, source_dir)
-    n_products, n_customers, n_sales = _source_sizes(s)
-    products = generate.gen_products(s.spark, n=n_products)
-    customers = generate.gen_customers(s.spark, n=n_customers)
-    return generate.gen_sales(products, customers, n=n_sales)
+    products, customers = generate_products(spark, source_dir), generate_customers(spark, source_dir)
+    return generate.gen_sales(products, customers, n=generated_size(s, "ventas"))
 
 
 def synthetic_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Generate sources of the landed sizes, write them as CSV, rebuild the star from the files and check it."""
+    """Generate sources of such sizes, write them as CSV, rebuild the star from the files and check it."""
     s = Sources(spark, source_dir)
-    n_products, n_customers, n_sales = _source_sizes(s)
-    return synthetic.build_from_generated(s.new_store(), n_products, n_customers, n_sales)
+    return synthetic.build_from_generated(s.new_store(), *(generated_size(s, name) for name in pipeline.RAW_NAMES))
 
 
 def stage_source(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercadito.plans.star import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
+from mercadito.session import written_once
 from mercadito.sources.store import declared_keys
 
 
@@ -72,26 +73,21 @@ def audit_constraints(
 def orphan_sales(fact: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fact sales whose customer, product or date has no match in its dimension.
 
-    Missing values are found on distinct values first; only the (usually few)
-    missing values are then matched back to the sales lines. That semi join is left
-    to adaptive execution, which broadcasts the missing values once their measured
-    size is below the broadcast threshold and keeps a shuffle join otherwise.
+    The links of each sale to its dimensions are rows of one kind, so all missing values are
+    found together, on distinct values. They are written out, so the join that looks up their sales is
+    planned with their size: usually few, they are broadcast, and no sales line is shuffled.
+    ``fact`` is read twice.
     """
-    lookups = [
-        ("cliente", "customer_id", customers, "customer_id"),
-        ("producto", "product_id", products, "product_id"),
-        ("fecha", "fecha", calendar, "fecha"),
-    ]
-    parts = []
-    for label, column, dim, key in lookups:
-        values = fact.where(F.col(column).isNotNull()).select(column).distinct()
-        known = dim.select(F.col(key).alias(column)).distinct()
-        missing = values.join(known, column, "left_anti").persist()
-        missing.count()  # so that the next join is planned with its size
-        lines = fact.join(missing, column, "left_semi")
-        text = F.date_format(column, "yyyy-MM-dd") if column == "fecha" else F.col(column)
-        parts.append(lines.select("order_id", F.lit(label).alias("falta"), text.alias("valor")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    lookups = {"cliente": ("customer_id", customers), "producto": ("product_id", products), "fecha": ("fecha", calendar)}
+    as_text = lambda column: F.date_format(column, "yyyy-MM-dd") if column == "fecha" else F.col(column)
+    link = lambda label, column: F.struct(F.lit(label).alias("falta"), as_text(column).alias("valor"))
+    links = fact.select("order_id", F.inline(F.array(*[link(label, column) for label, (column, _) in lookups.items()])))
+    links = links.where("valor is not null")
+    known = [dimension.select(F.inline(F.array(link(label, column)))) for label, (column, dimension) in lookups.items()]
+    known = known[0].unionByName(known[1]).unionByName(known[2])
+    missing = links.select("falta", "valor").distinct().join(known, ["falta", "valor"], "left_anti")
+    missing = written_once(missing, "missing-values")
+    return links.join(missing, ["falta", "valor"], "left_semi").select("order_id", "falta", "valor")
 
 
 def layout_profile(stored_fact: DataFrame, partition_by: str = "fecha") -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from mercadito.functions.money import DISCOUNT, PRICE, gross_amount, net_amount
+from mercadito.functions.text import clean_text, parse_ymd
 from mercadito.operators.recipe import SourceSpec, stage
 
 PRODUCT_COLUMNS = ("product_id", "nombre", "categoria", "subcategoria", "costo_unitario", "marca")
@@ -86,11 +88,29 @@ def stage_sales(raw: DataFrame) -> DataFrame:
     return stage(raw, SALES)
 
 
+def preview_staged_sales(raw: DataFrame, n: int) -> DataFrame:
+    """The staged sales of ``n`` orders, or of all if there are fewer.
+
+    The orders are those of the first usable lines that a scan meets, so only a few files are opened
+    to choose them. Then only lines of these orders are cleaned.
+    """
+    usable = raw.where(F.col(SALES.key).isNotNull() & parse_ymd(SALES.required_date).isNotNull())
+    orders, lines = usable.select(clean_text(SALES.key).alias("k")), 4 * n
+    while True:
+        found = [row.k for row in orders.limit(lines).collect()]
+        chosen = list(dict.fromkeys(found))[:n]
+        if len(chosen) == n or len(found) < lines:
+            break
+        lines *= 4
+    return stage_sales(raw.where(clean_text(SALES.key).isin(chosen)))
+
+
 __all__ = [
     "CUSTOMERS",
     "PRODUCTS",
     "SALES",
     "STAGED_SALES_COLUMNS",
+    "preview_staged_sales",
     "stage_customers",
     "stage_products",
     "stage_sales",

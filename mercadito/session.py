@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every entry point applies: exact (ANSI) casts and arithmetic, UTC dates,
 # strict CSV parsing, and adaptive execution so joins and shuffles are re-planned from runtime sizes
@@ -50,3 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written to a new folder that all executors share, and read back.
+
+    Steps that use them more than once don't run what is upstream again, and joins know their size.
+    """
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

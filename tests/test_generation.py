@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from mercadito import jobs
 from mercadito.plans import generate
 from mercadito.plans.synthetic import build_from_generated
 from mercadito.sources.store import Lakehouse
@@ -54,6 +55,12 @@ def test_sales_reference_existing_rows_and_price_within_factor(spark):
     assert "2024-01-01" <= days[0] and days[1] <= "2025-12-31"
 
 
+def test_generated_sources_have_their_least_sizes(spark, small_dir):
+    assert jobs.generate_products(spark, small_dir).count() == 200
+    assert jobs.generate_customers(spark, small_dir).count() == 5_000
+    assert jobs.generate_sales(spark, small_dir).count() == 300_000
+
+
 def test_synthetic_rebuild_loses_nothing(spark, tmp_path):
     store = Lakehouse(spark, str(tmp_path / "synthetic"), prefix=f"s{uuid.uuid4().hex[:6]}_")
     counts = {(r["capa"], r["tabla"]): r["filas"] for r in build_from_generated(store, 40, 60, 900).collect()}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mercadito import jobs
 from mercadito.jobs import Sources
 from mercadito.plans import baskets, events, incremental, pipeline, quality
-from mercadito.plans.staging import stage_customers, stage_products, stage_sales
+from mercadito.plans.staging import preview_staged_sales, stage_customers, stage_products, stage_sales
 from mercadito.plans.star import FACT_SALES
 from mercadito.sources.raw import RAW_SOURCES, load_raw_csv, raw_schema
 from mercadito.sources.sinks import read_csv, write_csv
@@ -234,3 +234,23 @@ def test_csv_keeps_null_and_empty_text_apart(spark, tmp_path):
 def test_signup_text_of_blanks_only_is_listed(spark):
     raw = spark.createDataFrame([("C1", "a", "b", "c", "  "), ("C2", "a", "b", "c", ""), ("C3", "a", "b", "c", None)], ", ".join(f"{c} string" for c in RAW_SOURCES["clientes"].columns))
     assert [tuple(r) for r in quality.customers_bad_signup(raw).collect()] == [("C1", "  ")]
+
+
+def test_a_preview_cleans_only_the_lines_it_shows(spark, small_dir):
+    s = Sources(spark, small_dir)
+    shown = jobs.preview_staged_sales(spark, small_dir)
+    assert shown.count() == 20 and shown.exceptAll(s.sales).isEmpty()
+    few = raw_sales(spark, *FIRST, *FIRST, *SECOND)
+    assert sorted(r.order_id for r in preview_staged_sales(few, 20).collect()) == ["O1", "O2", "O3"]
+    assert [r.order_id for r in preview_staged_sales(few.orderBy("order_id"), 1).collect()] == ["O1"]
+    assert preview_staged_sales(few.limit(0), 20).count() == 0
+
+
+def test_orphans_clean_the_sales_once(spark, small_dir, monkeypatch):
+    """Sales are cleaned into a narrow table, and few missing values are broadcast to it."""
+    scans = []
+    read = Sources.raw
+    monkeypatch.setattr(Sources, "raw", lambda self, name: scans.append(name) or read(self, name))
+    plan = jobs.orphan_sales(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert scans.count("ventas") == 1
+    assert "ventas.parquet" not in plan and "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
