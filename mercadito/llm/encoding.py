@@ -156,7 +156,7 @@ def encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def slices(texts: list[str | None], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str | None], most: int = 500_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``most`` characters each, and of one text at least."""
     begin, size = 0, 0
     for at, text in enumerate(texts):

@@ -17,7 +17,7 @@ from mercadito.llm.similar_sets import mixed
 END = 0xFF  # ends a text; the byte occurs in no UTF-8 text
 WHITE = b" \t\n\x0b\x0c\r"
 POWERS = np.cumprod(np.full(1 << 12, 0x9E3779B97F4A7C15, np.uint64))
-WINDOW = 1 << 20  # bytes hashed at a time
+WINDOW = 1 << 18  # bytes hashed at a time
 
 
 @dataclass(frozen=True)
