@@ -25,8 +25,3 @@ def top_k_per_group(
     order = [F.col(measure).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return df.withColumn(rank_col, rank.cast("bigint")).where(F.col(rank_col) <= k)
-
-
-def preview(df: DataFrame, n: int, order_by: Sequence[str] = ()) -> DataFrame:
-    """Any n rows, or the first n in ``order_by`` when an order is given."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
