@@ -510,9 +510,24 @@ def add_events_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.add_events_source(s.new_store(), s.table("events"))
 
 
+def _loaded_store(s: Sources, runs: int) -> Lakehouse:
+    """A store whose fact was loaded file by file in about ``runs`` runs."""
+    store, raw = s.new_store(), s.raw("ventas")
+    incremental.land_new_sales(store, raw)
+    files = incremental.pending_files(store).count()
+    incremental.load_all(store, raw, files_per_run=max(1, -(-files // runs)))
+    return store
+
+
 def incremental_sales_load(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
     """Load the fact file by file in about ``runs`` runs and return it after the last file."""
-    s = Sources(spark, source_dir)
-    raw = s.raw("ventas")
-    files = incremental.source_files(raw).count()
-    return incremental.load_all(s.new_store(), raw, files_per_run=max(1, -(-files // runs)))
+    return incremental.stored_fact(_loaded_store(Sources(spark, source_dir), runs))
+
+
+def withdraw_sales_files(
+    spark: SparkSession, source_dir: str, first_day: str = "2025-06-01", last_day: str = "2025-06-30"
+) -> DataFrame:
+    """The fact after the files with lines loaded in a span of days were taken back out."""
+    store = _loaded_store(Sources(spark, source_dir), runs=1)
+    log = store.read(incremental.LANDED_FILES.layer, incremental.LANDED_FILES.name)
+    return incremental.withdraw_files(store, log.where(F.col("dia_carga").between(first_day, last_day)))

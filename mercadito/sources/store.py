@@ -33,6 +33,8 @@ LAYER_COMMENTS = {
 PENDING = "pending_switch"
 # Table property naming the last list of partitions switched since aggregates last followed.
 CHANGES = "changed_by"
+# Table property naming the column that the table's index of keys follows.
+KEY_INDEX = "key_index"
 
 
 @dataclass(frozen=True)
@@ -163,10 +165,14 @@ class Lakehouse:
         earlier = set(self.changed_partitions(spec))
         days = [(v, v in written, v in affected) for v in sorted(affected | earlier)]
         self.spark.createDataFrame(days, "value string, written boolean, moving boolean").coalesce(1).write.parquet(f"{path}-switch")
-        noted = ", ".join(f"'{name}' = {_sql_text(path)}" for name in (PENDING, CHANGES))
-        self.spark.sql(f"ALTER TABLE {self.qualified(spec.layer, spec.name)} SET TBLPROPERTIES ({noted})")
+        self.note(spec, {PENDING: path, CHANGES: path})
         self.finish_switch(spec)
 
+    def note(self, spec: TableSpec, properties: Mapping[str, str]) -> None:
+        """Store properties with a table."""
+        noted = ", ".join(f"{_sql_text(name)} = {_sql_text(value)}" for name, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec.layer, spec.name)} SET TBLPROPERTIES ({noted})")
+
     def _partitions_written(self, path: str, column: str) -> set[str]:
         """The partition folders of a version that hold rows."""
         try:
@@ -245,6 +251,7 @@ class Lakehouse:
         if self._has_shape(spec, [(f.name, f.dataType.simpleString()) for f in fields]):
             if spec.partition_by:
                 self.finish_switch(spec)
+                self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{KEY_INDEX}')")
                 column = spec.partition_by[0]
                 self._switch_partitions(spec, path, self._partitions(spec) | self._partitions_written(path, column))
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(path)}")

@@ -71,6 +71,7 @@ STORING = {
     "publish_kpi_views": jobs.publish_kpi_views,
     "export_kpis_csv": jobs.export_kpis_csv,
     "audit_constraints": jobs.audit_constraints,
+    "withdraw_sales_files": jobs.withdraw_sales_files,
 }
 
 

@@ -50,7 +50,7 @@ def stopping(spark, patch, stop: str, before: bool = False) -> None:
     patch.setattr(type(spark), "sql", stopped)
 
 
-@pytest.mark.parametrize("stop", ["SET TBLPROPERTIES", "SET LOCATION", "ADD IF NOT EXISTS", "UNSET"])
+@pytest.mark.parametrize("stop", ["'pending_switch' =", "SET LOCATION", "ADD IF NOT EXISTS", "UNSET"])
 def test_a_merge_stopped_at_any_statement_loses_nothing(spark, store, monkeypatch, stop):
     incremental.load_all(store, raw_sales(spark, *FIRST))
     both = raw_sales(spark, *FIRST, *SECOND)
