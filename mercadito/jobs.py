@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercadito.operators import recipe
-from mercadito.plans import analytics, audits, baskets, cost, custom, events, generate, incremental, kpis, pipeline
+from mercadito.plans import analytics, audits, baskets, cost, cube, custom, events, generate, incremental, kpis, pipeline
 from mercadito.plans import quality, reports, staging, star, synthetic
 from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES_WITH_LINEAGE
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
@@ -362,6 +362,18 @@ def build_sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.build_sales_wide(s.new_store(), s.sales, s.customers, s.products)
 
 
+def build_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales at every level of period, category, channel, segment and city, over the wide sales table."""
+    s = Sources(spark, source_dir)
+    store = s.new_store()
+    return cube.build_sales_cube(store, star.build_sales_wide(store, s.sales, s.customers, s.products))
+
+
+def explain_sales_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return cube.sales_change(s.sales, s.products)
+
+
 def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return star.build_dim_customer(s.new_store(), s.customers)

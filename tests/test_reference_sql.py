@@ -52,6 +52,7 @@ QUERIES = {
     "report_top_categories": jobs.report_top_categories,
     "query_cost_by_user_month": jobs.query_cost_by_user_month,
     "scan_cost_report": jobs.scan_cost_report,
+    "explain_sales_change": jobs.explain_sales_change,
 }
 
 # Queries with reference SQL checked in their own test modules.
@@ -72,6 +73,7 @@ STORING = {
     "export_kpis_csv": jobs.export_kpis_csv,
     "audit_constraints": jobs.audit_constraints,
     "withdraw_sales_files": jobs.withdraw_sales_files,
+    "build_sales_cube": jobs.build_sales_cube,
 }
 
 
