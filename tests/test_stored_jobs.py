@@ -68,7 +68,7 @@ def test_a_merge_stopped_at_any_statement_loses_nothing(spark, store, monkeypatc
 
 
 @pytest.mark.parametrize("before", [True, False])
-@pytest.mark.parametrize("stop", ["SET TBLPROPERTIES", "SET LOCATION", "ADD IF NOT EXISTS", "DROP IF EXISTS", "UNSET"])
+@pytest.mark.parametrize("stop", ["SET TBLPROPERTIES", "SET LOCATION", "ADD IF NOT EXISTS", "DROP IF EXISTS", "EXISTS ('key_index')", "EXISTS ('pending_switch')"])
 def test_a_replacement_stopped_at_any_statement_leaves_every_table_readable(spark, store, monkeypatch, stop, before):
     by_day, flat = TableSpec("analytics", "por_dia", partition_by=("dia",)), TableSpec("analytics", "plana")
     rows = lambda *values: spark.createDataFrame(list(values), "n int, dia string")
