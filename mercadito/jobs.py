@@ -10,11 +10,13 @@ shared folder (``spark.checkpoint.dir``) in a new store per run.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercadito import __version__
 from mercadito.operators import recipe
 from mercadito.plans import analytics, audits, baskets, cost, cube, custom, events, generate, incremental, kpis, pipeline
 from mercadito.plans import quality, reports, staging, star, synthetic
@@ -23,6 +25,7 @@ from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows
 from mercadito.session import configure, run_folder, written_once
 from mercadito.sources.raw import read_raw_parquet
+from mercadito.sources.snapshots import snapshot
 from mercadito.sources.store import Lakehouse
 
 # Date range of the scan-cost comparison: one quarter of the two years of sales.
@@ -30,8 +33,15 @@ RANGE_START = "2025-01-01"
 RANGE_END = "2025-03-31"
 
 
+# Session setting that names a lasting folder for snapshots of staged tables. Without it nothing is kept.
+SNAPSHOT_FOLDER = "spark.mercadito.snapshotFolder"
+
+
 class Sources:
-    """The landed raw tables of one folder and their lazily staged forms."""
+    """The landed raw tables of one folder and their lazily staged forms.
+
+    With a snapshot folder set, a table is staged once and read from there while its files stay the same.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
         self.spark = configure(spark)
@@ -43,17 +53,24 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    def _staged(self, name: str, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        folder = self.spark.conf.get(SNAPSHOT_FOLDER, None)
+        if not folder:
+            return stage(self.raw(name))
+        source, label = f"{self.folder}/{name}.parquet", f"{name}-{__version__}"
+        return snapshot(self.spark, source, folder, label, lambda: stage(self.raw(name)))
+
     @cached_property
     def products(self) -> DataFrame:
-        return stage_products(self.raw("productos"))
+        return self._staged("productos", stage_products)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return stage_customers(self.raw("clientes"))
+        return self._staged("clientes", stage_customers)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return stage_sales(self.raw("ventas"))
+        return self._staged("ventas", stage_sales)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -255,8 +272,9 @@ def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined raw sales lines, stored in the staging layer and read back."""
     s = Sources(spark, source_dir)
-    lines = quality.classified_sales(s.raw("ventas"))
-    return s.new_store().write_table(quality.quarantined_sales(lines), pipeline.QUARANTINE)
+    lines = quality.with_places(s.raw("ventas"))
+    aside = quality.set_aside_sales(lines, quality.superseded_sales(lines))
+    return s.new_store().write_table(aside, pipeline.QUARANTINE)
 
 
 def sales_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercadito.plans import kpis
 from mercadito.plans.kpi_views import KPI_VIEWS, view_sql
-from mercadito.plans.quality import accepted_sales, classified_sales, quarantined_sales, validate_casts
+from mercadito.plans.quality import set_aside_sales, superseded_sales, surviving_sales, validate_casts, with_places
 from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES, stage_customers, stage_products
 from mercadito.plans.staging_views import SALES_AMOUNTS, staging_view
 from mercadito.plans.star import (
@@ -120,11 +120,11 @@ def rebuild_star(
     build_dim_customer(store, stage_customers(store.read("raw", "clientes")))
     build_dim_product(store, stage_products(store.read("raw", "productos")))
     build_dim_date(store, start, end)
-    # One pass decides on every raw sales line: those not accepted are set aside, the others staged.
-    lines = classified_sales(store.read("raw", "ventas")).persist()
-    store.write_table(quarantined_sales(lines), QUARANTINE)
-    build_fact_sales(store, accepted_sales(lines), partitions=fact_partitions)
-    lines.unpersist()
+    # Only repeated orders are compared. Other lines go from the raw table to the fact or to the lines set aside.
+    lines = with_places(store.read("raw", "ventas"))
+    superseded = superseded_sales(lines)
+    store.write_table(set_aside_sales(lines, superseded), QUARANTINE)
+    build_fact_sales(store, surviving_sales(lines, superseded), partitions=fact_partitions)
     publish_kpi_views(store).collect()
     # The dimensions and the fact hold exactly the staged rows, so the staging views
     # are counted on the stored tables instead of running staging again.

@@ -10,11 +10,15 @@ from mercadito.functions.text import clean_text, is_readable_number, parse_ymd,
 from mercadito.operators.dedupe import keep_first, nulls_last
 from mercadito.operators.recipe import raw_alias, survivor_order, typed_rows
 from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES, SALES_COLUMNS, SALES_LOAD_COLUMNS
+from mercadito.session import written_once
 
 REASON_NULL_KEY = "clave_nula"
 REASON_BAD_DATE = "fecha_invalida"
 REASON_DUPLICATE = "duplicado"
 
+# Columns that say where a stored line stands, and the file metadata they come from.
+PLACE = {"_file": "file_path", "_row": "row_index"}
+
 
 def sales_drop_counts(raw_sales: DataFrame) -> DataFrame:
     """Raw sales lines removed by each staging rule, in the order the rules apply.
@@ -41,43 +45,42 @@ def sales_drop_counts(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def classified_sales(raw_sales: DataFrame) -> DataFrame:
-    """Every raw sales line once, with its staged values and ``motivo``, the reason why staging drops it.
-
-    A NULL reason marks the lines that staging keeps. Survivors are chosen as staging chooses
-    them; when several raw lines give the same staged values, the earliest loaded (then least
-    file name, then least raw order_id text) survives. Raw columns are carried under
-    ``raw_alias`` names. One scan and one shuffle; lines without a usable key are spread.
-    """
-    raw_columns = [c for c in SALES_COLUMNS + SALES_LOAD_COLUMNS if c in raw_sales.columns]
-    dated = raw_sales.withColumn("_date", parse_ymd("fecha"))
-    unusable = F.when(F.col("order_id").isNull(), REASON_NULL_KEY).when(F.col("_date").isNull(), REASON_BAD_DATE)
-    lines = dated.withColumn("_unusable", unusable)
-    values = {c: clean_text(c) for c in SALES.text} | {"fecha": F.col("_date")}
-    for c, kind in SALES.numbers.items():
-        # Only a line that staging keeps may fail on an unreadable number.
-        values[c] = F.when(F.col("_unusable").isNull(), strict_number(c, kind, f"{SALES.name}.{c}"))
-    typed = lines.select(
-        "_unusable",
-        *[values[c].alias(c) for c in SALES.staged_columns],
-        *[F.col(c).alias(raw_alias(c)) for c in raw_columns],
-    )
-    tie_break = nulls_last([raw_alias(c) for c in ("cargado_en", "archivo", "order_id") if c in raw_columns])
-    spread = F.when(F.col("_unusable").isNotNull(), F.xxhash64(*map(raw_alias, raw_columns)))
-    same_order = Window.partitionBy(SALES.key, spread).orderBy(*survivor_order(SALES), *tie_break)
-    repeated = F.when(F.row_number().over(same_order) > 1, REASON_DUPLICATE)
-    return typed.withColumn("motivo", F.coalesce("_unusable", repeated)).drop("_unusable")
-
+def with_places(stored: DataFrame) -> DataFrame:
+    """The lines of a stored table with their file and their row in it, which name a line in every later read."""
+    return stored.select("*", *[F.col(f"_metadata.{field}").alias(name) for name, field in PLACE.items()])
 
-def accepted_sales(classified: DataFrame) -> DataFrame:
-    """The staged sales among classified lines."""
-    return SALES.derive(classified.where("motivo is null").select(*SALES.staged_columns))
 
+def superseded_sales(lines: DataFrame) -> DataFrame:
+    """The placed raw lines that lose to another line of their order, unchanged.
 
-def quarantined_sales(classified: DataFrame) -> DataFrame:
-    """The raw lines among classified ones that staging does not keep, unchanged, with the reason."""
-    carried = [c for c in SALES_COLUMNS + SALES_LOAD_COLUMNS if raw_alias(c) in classified.columns]
-    return classified.where("motivo is not null").select(*[F.col(raw_alias(c)).alias(c) for c in carried], "motivo")
+    Orders are counted by id alone. Only lines of repeated orders are cleaned and compared, as staging
+    compares them; of lines with the same staged values, the earliest loaded survives.
+    """
+    columns = [c for c in (*SALES_COLUMNS, *SALES_LOAD_COLUMNS, *PLACE) if c in lines.columns]
+    place = [raw_alias(c) for c in PLACE]
+    order = clean_text(SALES.key)
+    usable = lines.where(F.col(SALES.key).isNotNull() & parse_ymd(SALES.required_date).isNotNull())
+    counted = usable.groupBy(order.alias("_order")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = written_once(counted.where("_n > 1").select("_order"), "repeated-orders")
+    contested = usable.join(repeated, order == F.col("_order"), "left_semi")
+    contested = written_once(typed_rows(contested, SALES, carry=columns), "contested-sales")
+    tie_break = nulls_last([raw_alias(c) for c in ("cargado_en", "archivo", "order_id", *PLACE) if c in columns])
+    survivors = keep_first(contested, [SALES.key], survivor_order(SALES) + tie_break).select(*place)
+    lost = contested.join(survivors, place, "left_anti")
+    return written_once(lost.select(*[F.col(raw_alias(c)).alias(c) for c in columns]), "superseded-sales")
+
+
+def surviving_sales(lines: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The staged sales of placed raw lines, without those superseded. No line moves to find its order's others."""
+    return SALES.derive(typed_rows(lines.join(superseded.select(*PLACE), [*PLACE], "left_anti"), SALES))
+
+
+def set_aside_sales(lines: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The placed raw lines that staging does not keep, unchanged, with the reason."""
+    columns = [c for c in SALES_COLUMNS + SALES_LOAD_COLUMNS if c in lines.columns]
+    reason = F.when(F.col(SALES.key).isNull(), REASON_NULL_KEY).when(parse_ymd("fecha").isNull(), REASON_BAD_DATE)
+    unusable = lines.select(*columns, reason.alias("motivo")).where("motivo is not null")
+    return unusable.unionByName(superseded.select(*columns, F.lit(REASON_DUPLICATE).alias("motivo")))
 
 
 def sales_restatement_by_month(raw_sales: DataFrame) -> DataFrame:

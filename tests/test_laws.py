@@ -21,7 +21,8 @@ def test_dropped_and_quarantined_lines_add_up(spark, small_dir):
     drops = {r["motivo"]: r["filas"] for r in quality.sales_drop_counts(raw).collect()}
     assert set(drops) == {"clave_nula", "fecha_invalida", "duplicado"}
     assert raw.count() == s.sales.count() + sum(drops.values())
-    quarantined = quality.quarantined_sales(quality.classified_sales(raw))
+    lines = quality.with_places(raw)
+    quarantined = quality.set_aside_sales(lines, quality.superseded_sales(lines))
     per_reason = {r["motivo"]: r["count"] for r in quarantined.groupBy("motivo").count().collect()}
     assert {k: per_reason.get(k, 0) for k in drops} == drops
     assert quarantined.count() + s.sales.count() == raw.count()
