@@ -28,6 +28,7 @@ from mercadito.plans.star import (
     build_dim_product,
     build_fact_sales,
 )
+from mercadito.session import written_once
 from mercadito.sources.raw import RAW_SOURCES, load_raw_csv, load_raw_table
 from mercadito.sources.sinks import read_csv, write_csv
 from mercadito.sources.store import Lakehouse, TableSpec
@@ -124,7 +125,8 @@ def rebuild_star(
     lines = with_places(store.read("raw", "ventas"))
     superseded = superseded_sales(lines)
     store.write_table(set_aside_sales(lines, superseded), QUARANTINE)
-    build_fact_sales(store, surviving_sales(lines, superseded), partitions=fact_partitions)
+    # Laying out the fact reads its rows twice, so they are cleaned and stored first.
+    build_fact_sales(store, written_once(surviving_sales(lines, superseded), "sales"), partitions=fact_partitions)
     publish_kpi_views(store).collect()
     # The dimensions and the fact hold exactly the staged rows, so the staging views
     # are counted on the stored tables instead of running staging again.

@@ -59,10 +59,9 @@ def superseded_sales(lines: DataFrame) -> DataFrame:
     columns = [c for c in (*SALES_COLUMNS, *SALES_LOAD_COLUMNS, *PLACE) if c in lines.columns]
     place = [raw_alias(c) for c in PLACE]
     order = clean_text(SALES.key)
-    usable = lines.where(F.col(SALES.key).isNotNull() & parse_ymd(SALES.required_date).isNotNull())
-    counted = usable.groupBy(order.alias("_order")).agg(F.count(F.lit(1)).alias("_n"))
+    counted = lines.where(F.col(SALES.key).isNotNull()).groupBy(order.alias("_order")).agg(F.count(F.lit(1)).alias("_n"))
     repeated = written_once(counted.where("_n > 1").select("_order"), "repeated-orders")
-    contested = usable.join(repeated, order == F.col("_order"), "left_semi")
+    contested = lines.join(repeated, order == F.col("_order"), "left_semi")
     contested = written_once(typed_rows(contested, SALES, carry=columns), "contested-sales")
     tie_break = nulls_last([raw_alias(c) for c in ("cargado_en", "archivo", "order_id", *PLACE) if c in columns])
     survivors = keep_first(contested, [SALES.key], survivor_order(SALES) + tie_break).select(*place)
