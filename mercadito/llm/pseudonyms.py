@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import lru_cache
 from math import prod
 
@@ -32,7 +32,10 @@ PRIVATE = re.compile(
           (?P<secret> (?=[A-Za-z_-]{0,64}[0-9]) [A-Za-z0-9_-]{16,256} )
     | (?<![\w.]) (?P<ip> [0-9]{1,3} (?:\.[0-9]{1,3}){3} ) (?!\w|\.[0-9])
     | (?<![\w/.-]) (?P<date> [0-9]{4}-[0-9]{2}-[0-9]{2} | [0-9]{2}/[0-9]{2}/[0-9]{4} ) (?![\w/-])
-    | (?<![\w+]) (?P<phone> \+[0-9]{1,3} [ .-]? (?:\([0-9]{1,4}\)|[0-9]{1,4}) (?:[ .-]?[0-9]{2,4}){2,4} ) (?!\w)
+    | (?<![\w+]) (?P<phone>
+            \+[0-9]{1,3} [ .-]? (?:\([0-9]{1,4}\)|[0-9]{1,4}) (?:[ .-]?[0-9]{2,4}){2,4}
+          | (?<![/.-]) (?:1[ .-])? (?:\([2-9][0-9]{2}\)[ ]?|[2-9][0-9]{2}[.-]) [2-9][0-9]{2}[.-][0-9]{4} (?!-)
+          ) (?!\w)
     | (?<![\w-]) (?P<ssn> [0-9]{3}-[0-9]{2}-[0-9]{4} ) (?![\w-])
     | (?<![\w-]) (?P<iban> (?-i:[A-Z]{2}[0-9]{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[A-Z0-9]{1,3})?) ) (?!\w)
     | (?<![\w-]) (?<![0-9]\.) (?P<card> [0-9]{13,19} | [0-9]{4}(?:[ -][0-9]{4}){3} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{5} ) (?![\w-])
@@ -40,6 +43,10 @@ PRIVATE = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 MAY_HOLD = re.compile(r"[0-9@]")
+#: Country calling codes of one or two digits; all others have three.
+CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
+AMERICAN = re.compile(r"[2-9][0-9]{2}[2-9][0-9]{6}")  # ten digits after the calling code 1
+SOCIAL_SECURITY = re.compile(r"(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)[0-9]{4}")
 
 
 def permuted(number: tuple[int, int], sizes: tuple[int, int], key: bytes, form: str) -> tuple[int, int]:
@@ -83,6 +90,27 @@ def characters(text: str, key: bytes, form: str, letters: int = 26) -> str:
     return "".join(out)
 
 
+def matching_digits(digits: str, key: bytes, form: str, valid: re.Pattern) -> str:
+    """Permute digits among those that are as valid as they are.
+
+    The permutation of all numbers of this length is walked on until it meets one.
+    """
+    image, wanted = characters(digits, key, form), bool(valid.fullmatch(digits))
+    while bool(valid.fullmatch(image)) != wanted:
+        image = characters(image, key, form)
+    return image
+
+
+def read_day(value: str) -> tuple[date, str] | None:
+    """The day that a text names and its format: year first, else day first where that is a day, else month first."""
+    for form in ("%Y-%m-%d",) if "-" in value else ("%d/%m/%Y", "%m/%d/%Y"):
+        try:
+            return datetime.strptime(value, form).date(), form
+        except ValueError:
+            continue
+    return None
+
+
 def check_digit(digits: str) -> str:
     """The last digit that makes a card number valid (Luhn)."""
     total = sum(int(d) if k % 2 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits)))
@@ -108,23 +136,25 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         a, b = permuted((parts[0] << 8 | parts[1], parts[2] << 8 | parts[3]), (65536, 65536), key, kind)
         return f"{a >> 8}.{a & 255}.{b >> 8}.{b & 255}"
     if kind == "date":
-        year, month, day = value.split("-") if "-" in value else reversed(value.split("/"))
-        try:
-            number = (date(int(year), int(month), int(day)) - FIRST_DAY).days
-        except ValueError:
-            return None
-        if not 0 <= number < DAYS:
+        found = read_day(value)
+        if found is None or not 0 <= (number := (found[0] - FIRST_DAY).days) < DAYS:
             return None
-        while True:  # the network permutes 271 x 271 numbers; walk on until one is a day
+        # The network permutes 271 x 271 numbers; walk on until one is a day. Days after the 12th stay so, as
+        # only they tell which of day and month comes first. The format has no part in it, so equal days stay equal.
+        while True:
             a, b = permuted(divmod(number, 271), (271, 271), key, kind)
-            if (number := a * 271 + b) < DAYS:
-                break
-        return (FIRST_DAY + timedelta(number)).strftime("%Y-%m-%d" if "-" in value else "%d/%m/%Y")
+            number = a * 271 + b
+            if number < DAYS and ((image := FIRST_DAY + timedelta(number)).day > 12) == (found[0].day > 12):
+                return image.strftime(found[1])
     if kind == "phone":
-        country = re.match(r"\+[0-9]{1,3}(?=[^0-9])|\+[0-9]", value)[0]
-        return country + characters(value[len(country) :], key, kind)
+        # Separators have no part in the image, and a number without a calling code is an American one.
+        digits = re.sub("[^0-9]", "", value)
+        code = CALLING_CODE.match(digits)[0] if value[0] == "+" else digits[:-10]
+        image = matching_digits(digits[len(code) :], key, f"{kind}{code or 1}", AMERICAN)
+        return _spaced(code + image, value)
     if kind == "ssn":
-        return None if value[:3] in ("000", "666") or value[0] == "9" else characters(value, key, kind)
+        digits = value.replace("-", "")
+        return _spaced(matching_digits(digits, key, kind, SOCIAL_SECURITY), value) if SOCIAL_SECURITY.fullmatch(digits) else None
     if kind == "iban":
         plain = value.replace(" ", "").upper()
         if not 15 <= len(plain) <= 34 or iban_remainder(plain) != 1:
@@ -142,7 +172,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
 def _spaced(image: str, value: str) -> str:
     """Put the separators of ``value`` back."""
     rest = iter(image)
-    return "".join(c if c in " -" else next(rest) for c in value)
+    return "".join(next(rest) if c.isalnum() else c for c in value)
 
 
 def replace_private(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
@@ -174,9 +204,9 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end"
 def without_private(text: Column, key: str) -> Column:
     """A struct of the text with pseudonyms and of ``private``: kind, begin and end of each value.
 
-    Covers e-mail names, access tokens, IPv4 addresses, dates, international phone numbers,
-    social security numbers, IBANs and card numbers. Numbers that fail their check stay as
-    they are. Positions count characters of the original text. A null text stays null and an
+    Covers e-mail names, access tokens, IPv4 addresses, dates, phone numbers (international and
+    American ones), social security numbers, IBANs and card numbers. Numbers that fail their check
+    stay as they are, and equal ones get equal pseudonyms in any spelling. Positions count characters of the original text. A null text stays null and an
     empty one empty, without values.
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()

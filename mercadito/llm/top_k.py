@@ -88,10 +88,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
     Components count as floor(``scale`` x). Returns query_id, rank from 1, vec_id and score; ties go
     to the smaller vec_id, and a query is never its own result. Vectors that are null or hold a
     null or non-finite component take no part; missing components at the end count as 0. With
-    fewer than k other vectors all are returned. A repeated vec_id counts as vectors each.
+    fewer than k other vectors all are returned. A repeated vec_id counts as vectors each among the
+    results, but as one query: its least vector asks.
     """
     spark = vectors.sparkSession
     rows, asked = whole_numbers(vectors, scale), whole_numbers(queries, scale)
+    asked = asked.groupBy("vec_id").agg(F.min("v").alias("v"))
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     longest, width, n = rows.agg(F.max(square), F.max(F.size("v")), F.count("*")).first()
     wider, n_asked = asked.agg(F.max(F.size("v")), F.count("*")).first()

@@ -46,6 +46,30 @@ def test_finds_values_next_to_each_other_and_to_symbols() -> None:
     assert replace_private("x " * 99_999 + "call 4111111111111111", KEY)[1][0][0] == "card"
 
 
+def test_equal_values_stay_equal_in_any_spelling() -> None:
+    digits = lambda s: "".join(c for c in s if c.isdigit())
+    image = lambda text: replace_private(f"see {text}.", KEY)[0][4:-1]
+    spanish = {digits(image(t)) for t in ("+34 911 234 567", "+34911234567", "+34-911-234-567")}
+    american = {digits(image(t))[-10:] for t in ("(555) 234-4567", "555-234-4567", "1-555-234-4567", "+1 555 234 4567", "555.234.4567")}
+    assert len(spanish) == len(american) == 1 and not spanish & {"34911234567"} and not american & {"5552344567"}
+    assert image("(555) 234-4567")[4:6] == ") "
+    iso, day_first, month_first = (image(t) for t in ("1984-12-31", "31/12/1984", "12/31/1984"))
+    assert "/".join(reversed(iso.split("-"))) == day_first != "31/12/1984"
+    assert f"{month_first[3:5]}/{month_first[:2]}{month_first[5:]}" == day_first
+
+
+def test_social_security_numbers_stay_valid() -> None:
+    images = [pseudonym("ssn", f"{area:03d}-12-3456", KEY) for area in range(1000)]
+    valid = [x for x in images if x]
+    assert len(set(valid)) == len(valid) == 898  # areas but 000, 666 and 900 to 999
+    assert all(x[:3] not in ("000", "666") and x[0] != "9" and x[4:6] != "00" and x[7:] != "0000" for x in valid)
+
+
+def test_other_numbers_stay() -> None:
+    text = "1.555.234.45678 pp. 245-300 555-123-4567-8 13/13/2001 10.234.4567 000-12-3456 2024-13-01 555 234 4567"
+    assert replace_private(text, KEY) == (text, [])
+
+
 def test_documents(spark: SparkSession) -> None:
     texts = [None, "", "nothing here, version 2.0", "card 4111111111111111", "again: 4111111111111111."]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id int, text string, private string")

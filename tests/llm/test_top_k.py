@@ -32,3 +32,10 @@ def test_few_vectors(spark: SparkSession) -> None:
     found = sorted(tuple(x) for x in top_inner_products(table, table.where("vec_id % 50 = 0")).collect())
     assert found == [(0, 1, 7, 0), (0, 2, 50, -256), (50, 1, 7, 0), (50, 2, 0, -256)]
     assert top_inner_products(table.where("false"), table).count() == 0
+
+
+def test_a_repeated_query_is_answered_once(spark: SparkSession) -> None:
+    rows = [(i, [i / 10, 1.0], "") for i in range(9)] + [(50, [1.0, 1.0], "")] * 2 + [(50, [2.0, -1.0], "another vector")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = sorted(tuple(x)[:3] for x in top_inner_products(table, table.where("vec_id = 50")).collect())
+    assert found == [(50, rank, 9 - rank) for rank in range(1, 6)]
