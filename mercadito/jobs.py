@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mercadito import __version__
 from mercadito.operators import recipe
 from mercadito.plans import analytics, audits, baskets, cost, cube, custom, events, generate, incremental, kpis, pipeline
-from mercadito.plans import quality, reports, staging, star, synthetic
+from mercadito.plans import profiles, quality, reports, staging, star, synthetic
 from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES_WITH_LINEAGE
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows
@@ -277,6 +277,17 @@ def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return s.new_store().write_table(aside, pipeline.QUARANTINE)
 
 
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every text column of the three raw sources holds."""
+    parts = [profiles.profile_columns(table, name) for name, table in Sources(spark, source_dir).raw_tables.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def conform_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return profiles.conform_labels(s.new_store(), {"ventas": s.sales, "clientes": s.customers, "productos": s.products})
+
+
 def sales_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.sales_restatement_by_month(Sources(spark, source_dir).raw("ventas"))
 
