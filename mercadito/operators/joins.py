@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercadito.session import written_once
+
 # Largest number of rows a join side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -47,3 +49,18 @@ def join_attributes(rows: DataFrame, attributes: DataFrame, key: str, spread: st
     others = attributes.select(F.col(key).alias("_key"), F.xxhash64(key).alias("_salt"), F.struct(*names).alias("_other"))
     joined = marked.join(others, ["_key", "_salt"], "left").withColumn("_found", F.coalesce("_known", "_other"))
     return joined.select(*rows.columns, *[F.col("_found")[c].alias(c) for c in names])
+
+
+# Rows of attributes, a few hundred bytes each, that every executor can hold.
+SMALL_TABLE = 1_000_000
+
+
+def attach_attributes(rows: DataFrame, attributes: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join of ``rows`` with ``attributes``, one row per key, that moves no row if the attributes are few.
+
+    Otherwise ``rows`` are stored for ``join_attributes``.
+    """
+    attributes = written_once(attributes, "attributes")
+    if attributes.count() <= SMALL_TABLE:
+        return rows.join(F.broadcast(attributes), key, "left")
+    return join_attributes(written_once(rows, "rows"), attributes, key, spread)

@@ -6,8 +6,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from mercadito.operators.joins import join_attributes
+from mercadito.operators import joins
+from mercadito.operators.joins import attach_attributes, join_attributes
 from mercadito.plans.cube import sales_change
+from tests.test_file_loads import plan_of
 
 
 def test_heavy_keys_are_spread_and_every_row_keeps_its_attributes(spark):
@@ -32,6 +34,18 @@ def test_heavy_keys_are_spread_and_every_row_keeps_its_attributes(spark):
             spark.conf.set(name, value)
 
 
+def test_rows_move_only_for_many_attributes(spark, monkeypatch):
+    rows = spark.range(50).select(F.col("id").alias("order_id"), F.when(F.col("id") % 5 > 0, F.concat(F.lit("P"), F.col("id") % 7)).alias("product_id"))
+    known = spark.range(6).select(F.concat(F.lit("P"), "id").alias("product_id"), F.col("id").alias("cost"))
+    expected = rows.join(known, "product_id", "left").select("order_id", "product_id", "cost")
+    few = attach_attributes(rows, known, "product_id", spread="order_id")
+    assert "hashpartitioning" not in plan_of(few)
+    monkeypatch.setattr(joins, "SMALL_TABLE", 5)
+    many = attach_attributes(rows, known, "product_id", spread="order_id")
+    for joined in (few, many):
+        assert joined.count() == 50 and joined.select(expected.columns).exceptAll(expected).isEmpty()
+
+
 def test_change_of_sales_by_cause(spark):
     lines = [
         ("P1", "2024-01-31", 10, "100.00"), ("P1", "2024-02-01", 15, "180.00"),  # 50 from units, 30 from the price
