@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercadito.functions.money import MONEY, gross_amount, money_total
@@ -23,32 +23,67 @@ DIMENSIONS = {
 }
 
 
+# What a customer's sales differ in. Segment and city are the customer's own.
+OF_SALE = ("periodo", "categoria", "canal")
+
+
+def _subsets(names: tuple[str, ...]) -> list[tuple[str, ...]]:
+    return [s for size in range(len(names) + 1) for s in combinations(names, size)]
+
+
+def _buyers(subset: tuple[str, ...]) -> str:
+    """The column that counts buyers for the cube's subsets with just these dimensions of a sale."""
+    return "_".join(("buyers", *subset))
+
+
+def _first_of_customer(subset: tuple[str, ...]) -> Column:
+    """1 on the first of a customer's rows with the same values in ``subset``, otherwise 0.
+
+    Dimensions are sorted in a circle from the subset's first one, so that three orders serve all subsets.
+    """
+    start = next((d for d in subset if OF_SALE[OF_SALE.index(d) - 1] not in subset), OF_SALE[0])
+    circle = OF_SALE[OF_SALE.index(start) :] + OF_SALE[: OF_SALE.index(start)]
+    columns = [[c for d in part for c in DIMENSIONS[d]] for part in (circle[: len(subset)], circle[len(subset) :])]
+    rows = Window.partitionBy("customer_id", *columns[0]).orderBy(*columns[1])
+    return (F.col("customer_id").isNotNull() & (F.row_number().over(rows) == 1)).cast("bigint")
+
+
 def sales_cube(wide_sales: DataFrame) -> DataFrame:
     """One row per subset of the dimensions and combination of their values that occurs.
 
     ``dimensiones`` names the subset. Columns outside it are NULL; inside it NULL is a value like any other.
 
-    Sales are first added up per customer and combination, and again per customer in every subset. Each
-    customer is then one row of a group, so counting rows gives the distinct buyers without a
-    distinct aggregation over all sales.
+    Sales are first added up per customer and combination. Of a customer's rows, the first with the same period,
+    category or channel is marked, for every choice among the three. Adding up the marks gives distinct buyers, so rows
+    are added up over all customers before the subsets multiply them. Every customer has one segment and city.
     """
     columns = [c for names in DIMENSIONS.values() for c in names]
     margin = F.col("monto_neto") - gross_amount("cantidad", "costo_unitario")
     finest = wide_sales.groupBy(*columns, "customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("monto_neto").alias("neto"), F.sum(margin).alias("margen")
     )
-    subsets = [s for size in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS, size)]
-    levels = [[F.col(c) for d in subset for c in DIMENSIONS[d]] + [F.col("customer_id")] for subset in subsets]
-    inside = [F.when(F.grouping(names[0]) == 0, F.lit(name)) for name, names in DIMENSIONS.items()]
-    per_customer = finest.groupingSets(levels, *columns, "customer_id").agg(
-        F.concat_ws(",", *inside).alias("dimensiones"),
-        *[F.sum(c).alias(c) for c in ("n", "neto", "margen")],
+    choices = _subsets(OF_SALE)
+    # Three dimensions of a sale tell a customer's rows apart, so each is the first of its kind.
+    marks = {_buyers(s): _first_of_customer(s) for s in choices[:-1]}
+    marks[_buyers(OF_SALE)] = F.col("customer_id").isNotNull().cast("bigint")
+    sums = ["n", "neto", "margen", *marks]
+    marked = finest.repartition("customer_id").withColumns(marks)
+    cells = marked.groupBy(*columns).agg(*[F.sum(c).alias(c) for c in sums])
+    levels = [[F.col(c) for d in subset for c in DIMENSIONS[d]] for subset in _subsets(tuple(DIMENSIONS))]
+    inside = {name: F.grouping(names[0]) == 0 for name, names in DIMENSIONS.items()}
+    added = cells.groupingSets(levels, *columns).agg(
+        F.concat_ws(",", *[F.when(test, F.lit(name)) for name, test in inside.items()]).alias("dimensiones"),
+        *[F.sum(c).alias(c) for c in sums],
     )
-    return per_customer.groupBy("dimensiones", *columns).agg(
-        F.sum("n").alias("num_ordenes"),
-        F.count("customer_id").alias("clientes_activos"),
-        money_total("neto").alias("ventas_netas"),
-        money_total("margen").alias("margen"),
+    chosen = F.concat_ws("_", F.lit("buyers"), *[F.when(F.array_contains(F.split("dimensiones", ","), d), F.lit(d)) for d in OF_SALE])
+    buyers = F.coalesce(*[F.when(chosen == name, F.col(name)) for name in marks])
+    return added.select(
+        "dimensiones",
+        *columns,
+        F.col("n").alias("num_ordenes"),
+        buyers.alias("clientes_activos"),
+        F.round("neto", 2).cast(MONEY).alias("ventas_netas"),
+        F.round("margen", 2).cast(MONEY).alias("margen"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mercadito.operators import joins
 from mercadito.operators.joins import attach_attributes, join_attributes
-from mercadito.plans.cube import sales_change
+from mercadito.plans.cube import sales_change, sales_cube
 from tests.test_file_loads import plan_of
 
 
@@ -46,6 +46,33 @@ def test_rows_move_only_for_many_attributes(spark, monkeypatch):
         assert joined.count() == 50 and joined.select(expected.columns).exceptAll(expected).isEmpty()
 
 
+def test_cube_counts_buyers_without_multiplying_customers(spark):
+    # Made-up sales: C1 buys the same things twice and others once; one line has no customer and one no category.
+    lines = [
+        ("C1", 1, "A", "Web", "S", "Lima"), ("C1", 1, "A", "Web", "S", "Lima"), ("C1", 1, "B", "App", "S", "Lima"),
+        ("C1", 2, "A", "App", "S", "Lima"), ("C2", 2, "A", "App", "T", "Lima"), ("C2", 1, None, "Web", "T", "Lima"),
+        ("C3", None, "B", None, None, None), (None, 2, "B", "Web", None, None),
+    ]
+    names = ["customer_id", "mes", "categoria", "canal", "segmento", "ciudad"]
+    wide = spark.createDataFrame(lines, "customer_id string, mes bigint, categoria string, canal string, segmento string, ciudad string")
+    wide = wide.withColumns({
+        "anio": F.when(F.col("mes").isNotNull(), 2024).cast("bigint"), "cantidad": F.lit(1).cast("bigint"),
+        "monto_neto": F.lit(2).cast("decimal(18,2)"), "costo_unitario": F.lit(1).cast("decimal(18,4)"),
+    })
+    cube = sales_cube(wide)
+    found = {(r.dimensiones, *r[2:7]): (r.num_ordenes, r.clientes_activos) for r in cube.collect()}
+    columns = {"periodo": 1, "categoria": 2, "canal": 3, "segmento": 4, "ciudad": 5}
+    expected = {}
+    for chosen in range(32):
+        inside = [d for i, d in enumerate(columns) if chosen >> i & 1]
+        for line in lines:
+            key = (",".join(inside), *[line[at] if d in inside else None for d, at in columns.items()])
+            expected.setdefault(key, []).append(line[names.index("customer_id")])
+    assert found == {key: (len(ids), len(set(ids) - {None})) for key, ids in expected.items()}
+    expanded = [line for line in plan_of(cube).splitlines() if line.startswith("Arguments: [[") or "[List(" in line]
+    assert expanded and not any("customer_id" in line for line in expanded)
+
+
 def test_change_of_sales_by_cause(spark):
     lines = [
         ("P1", "2024-01-31", 10, "100.00"), ("P1", "2024-02-01", 15, "180.00"),  # 50 from units, 30 from the price
