@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from mercadito.functions.text import clean_text
 from mercadito.operators.dedupe import keep_first
+from mercadito.operators.joins import broadcast_bounded
 from mercadito.operators.recipe import survivor_order, typed_rows
 from mercadito.plans.staging import SALES, STAGED_SALES_COLUMNS
 from mercadito.plans.star import FACT_SALES, fact_rows
@@ -124,43 +125,55 @@ def pending_files(store: Lakehouse, limit: int | None = None) -> DataFrame:
 # -- merging ----------------------------------------------------------------------------------
 
 
-def _replace_orders(store: Lakehouse, spec: TableSpec, entries: DataFrame, keys: DataFrame, rows: DataFrame, days: list) -> None:
-    """Give the orders in ``keys`` their new ``rows`` on these sale dates; ``entries`` are what the index has on them."""
-    key = SALES.key
-    add_keys(store, spec, key, rows.select(key, "fecha").join(entries, [key, "fecha"], "left_anti"))
-    table = store.read(spec.layer, spec.name).select(*STAGED_SALES_COLUMNS)
-    kept = table.where(F.col("fecha").isin(days)).join(keys, key, "left_anti")
-    store.replace_partitions(kept.unionByName(rows.where(F.col("fecha").isin(days))), spec, days)
+def _placed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Rows with the column that their table is partitioned by: the sale date, or else its month."""
+    (column,) = spec.partition_by
+    return rows if column == "fecha" else rows.withColumn(column, F.trunc("fecha", "month"))
+
+
+def _stored_orders(entries: DataFrame) -> DataFrame:
+    """The ids of a batch's orders that the index knows. Most orders are new, so these are few and the table needn't move."""
+    return broadcast_bounded(entries.select(SALES.key), entries.count())
+
+
+def _replace_orders(store: Lakehouse, spec: TableSpec, entries: DataFrame, rows: DataFrame, places: list) -> None:
+    """Put ``rows`` in the place of the orders in ``entries``, which are what the index has on a batch, in these partitions."""
+    key, (column,) = SALES.key, spec.partition_by
+    add_keys(store, spec, key, rows.select(key, column).join(entries, [key, column], "left_anti"))
+    table = store.read(spec.layer, spec.name).select(*rows.columns)
+    kept = table.where(F.col(column).isin(places)).join(_stored_orders(entries), key, "left_anti")
+    store.replace_partitions(kept.unionByName(rows.where(F.col(column).isin(places))), spec, places)
 
 
 def merge_survivors(store: Lakehouse, spec: TableSpec, candidates: DataFrame) -> None:
-    """Merge typed sales lines into a stored table partitioned by sale date.
+    """Merge typed sales lines into a stored table partitioned by sale date or month.
 
-    The dates it rewrites stay noted with the table until ``Lakehouse.forget_changes``, so that
+    The partitions it rewrites stay noted with the table until ``Lakehouse.forget_changes``, so that
     aggregates can follow them, also after a stop.
 
     The lines are first reduced to one survivor per order. The table's index of order ids names the
-    dates that hold earlier versions of those orders; only these, plus the dates
+    partitions that hold earlier versions of those orders; only these, plus the partitions
     of the new survivors, are read, merged and rewritten.
     """
-    key = SALES.key
+    key, (column,) = SALES.key, spec.partition_by
     order = survivor_order(SALES)
     store.finish_switch(spec)  # of a merge that was stopped
     batch = keep_first(candidates, [key], order).cache()
     try:
         if not _exists(store, spec):
-            store.write_table(fact_rows(SALES.derive(batch)), spec)
+            store.write_table(_placed(spec, fact_rows(SALES.derive(batch))), spec)
             return
-        new_dates = [r[0] for r in batch.select("fecha").distinct().collect()]
-        if not new_dates:
+        new_places = [r[0] for r in _placed(spec, batch).select(column).distinct().collect()]
+        if not new_places:
             return
         keys = batch.select(key)
         entries = written_once(key_partitions(store, spec, key).join(keys, key, "left_semi"), "entries")
-        old_dates = [r[0] for r in entries.select("fecha").distinct().collect()]
-        table = store.read(spec.layer, spec.name).select(*SALES.staged_columns)
-        old = table.where(F.col("fecha").isin(old_dates)).join(keys, key, "left_semi")
-        survivors = keep_first(old.unionByName(batch), [key], order)
-        _replace_orders(store, spec, entries, keys, fact_rows(SALES.derive(survivors)), sorted({*old_dates, *new_dates}))
+        old_places = [r[0] for r in entries.select(column).distinct().collect()]
+        table = store.read(spec.layer, spec.name).where(F.col(column).isin(old_places))
+        old = table.select(*SALES.staged_columns).join(_stored_orders(entries), key, "left_semi")
+        survivors = fact_rows(SALES.derive(keep_first(old.unionByName(batch), [key], order)))
+        survivors = written_once(_placed(spec, survivors), "survivors")
+        _replace_orders(store, spec, entries, survivors, sorted({*old_places, *new_places}))
     finally:
         batch.unpersist()
 
@@ -225,12 +238,12 @@ def withdraw_files(store: Lakehouse, files: DataFrame) -> DataFrame:
 
     entries = written_once(key_partitions(store, FACT_SALES, key).join(keys, key, "left_semi"), "entries")
     old_dates = [r[0] for r in entries.select("fecha").distinct().collect()]
-    before = stored_fact(store).where(F.col("fecha").isin(old_dates)).join(keys, key, "left_semi")
+    before = stored_fact(store).where(F.col("fecha").isin(old_dates)).join(_stored_orders(entries), key, "left_semi")
     both = before.withColumn("_n", F.lit(1)).unionByName(after.withColumn("_n", F.lit(-1)))
     changed = both.groupBy(*STAGED_SALES_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n != 0")
     days = sorted(r[0] for r in changed.select("fecha").distinct().collect())
     if days:
-        _replace_orders(store, FACT_SALES, entries, keys, after, days)
+        _replace_orders(store, FACT_SALES, entries, after, days)
     store.write_table(loaded, LOADED_FILES)
     return stored_fact(store)
 
