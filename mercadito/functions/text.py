@@ -56,13 +56,13 @@ def _shape(dtype: DataType) -> str:
 
 
 def is_readable_number(c: Column | str, dtype: DataType) -> Column:
-    """True when the text is NULL, empty, or a plain number that fits ``dtype``."""
-    text = clean_text(c)
-    return (
-        text.isNull()
-        | (text == "")
-        | (text.rlike(_shape(dtype)) & text.try_cast(dtype).isNotNull())
-    )
+    """True when the text is NULL, empty, or a plain number that fits ``dtype``.
+
+    Most values need no trimming, which costs more than the test, so they are first tried as they are.
+    """
+    fits = lambda text: text.rlike(_shape(dtype)) & text.try_cast(dtype).isNotNull()
+    raw, text = _col(c), clean_text(c)
+    return raw.isNull() | fits(raw) | (text == "") | fits(text)
 
 
 def strict_number(c: Column | str, dtype: DataType, label: str, trim: bool = True) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercadito.functions.money import MONEY, round_ratio
@@ -120,7 +123,10 @@ def sales_restatement_by_month(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def _unreadable(raw: DataFrame, table: str, key: str, columns: dict) -> DataFrame:
+def _unreadable(raw: DataFrame, table: str, key: str, columns: dict, kept: Column) -> DataFrame:
+    # Nearly every row is readable throughout. Only the others get a row per value and have their date read.
+    unreadable = [~is_readable_number(c, dtype) for c, dtype in columns.items()]
+    raw = raw.where(reduce(or_, unreadable)).where(kept)
     values = F.explode(
         F.array(*[F.struct(F.lit(c).alias("columna"), F.col(c).alias("valor")) for c in columns])
     ).alias("cell")
@@ -134,10 +140,10 @@ def _unreadable(raw: DataFrame, table: str, key: str, columns: dict) -> DataFram
 
 def validate_casts(raw_products: DataFrame, raw_sales: DataFrame) -> DataFrame:
     """Raw values on rows staging keeps that are not readable numbers; empty means staging cannot fail."""
-    products = raw_products.where(F.col("product_id").isNotNull())
-    sales = raw_sales.where(F.col("order_id").isNotNull() & parse_ymd("fecha").isNotNull())
-    return _unreadable(products, "productos", "product_id", dict(PRODUCTS.numbers)).unionByName(
-        _unreadable(sales, "ventas", "order_id", dict(SALES.numbers))
+    product = F.col("product_id").isNotNull()
+    sale = F.col("order_id").isNotNull() & parse_ymd("fecha").isNotNull()
+    return _unreadable(raw_products, "productos", "product_id", dict(PRODUCTS.numbers), product).unionByName(
+        _unreadable(raw_sales, "ventas", "order_id", dict(SALES.numbers), sale)
     )
 
 

@@ -6,6 +6,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from mercadito.functions.money import DISCOUNT
+from mercadito.functions.text import is_readable_number
 from mercadito.jobs import SNAPSHOT_FOLDER, Sources
 from mercadito.plans import quality
 from mercadito.plans.staging import stage_sales
@@ -35,6 +37,18 @@ def test_unrepeated_orders_are_not_shuffled(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Window" not in plan
 
 
+def test_only_lines_with_an_unreadable_number_get_a_row_per_value(spark, small_dir):
+    raw = Sources(spark, small_dir).raw_tables
+    _, _, below = plan_text(quality.validate_casts(raw["productos"], raw["ventas"])).rpartition("Generate")
+    assert "RLIKE(cantidad#" in below
+
+
+def test_numbers_are_readable_with_and_without_space_around_them(spark):
+    texts = {None: True, "": True, " \u00a0": True, "0.5": True, "\u2003-.25\t": True, "10": False, " 10 ": False, "0,5": False, "9.99999": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in rows.select("t", is_readable_number("t", DISCOUNT).alias("ok")).collect()} == texts
+
+
 def test_snapshot_is_read_until_a_file_changes(spark, small_dir, tmp_path):
     landed, kept = tmp_path / "landed", tmp_path / "kept"
     landed.mkdir()
