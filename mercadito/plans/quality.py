@@ -64,8 +64,9 @@ def superseded_sales(lines: DataFrame) -> DataFrame:
     order = clean_text(SALES.key)
     counted = lines.where(F.col(SALES.key).isNotNull()).groupBy(order.alias("_order")).agg(F.count(F.lit(1)).alias("_n"))
     repeated = written_once(counted.where("_n > 1").select("_order"), "repeated-orders")
-    contested = lines.join(repeated, order == F.col("_order"), "left_semi")
-    contested = written_once(typed_rows(contested, SALES, carry=columns), "contested-sales")
+    # Stored as they are: cleaning in the same step would read the dates of all lines before the join.
+    contested = lines.select(*columns).join(repeated, order == F.col("_order"), "left_semi")
+    contested = typed_rows(written_once(contested, "contested-sales"), SALES, carry=columns)
     tie_break = nulls_last([raw_alias(c) for c in ("cargado_en", "archivo", "order_id", *PLACE) if c in columns])
     survivors = keep_first(contested, [SALES.key], survivor_order(SALES) + tie_break).select(*place)
     lost = contested.join(survivors, place, "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from mercadito.functions.text import is_readable_number
 from mercadito.jobs import SNAPSHOT_FOLDER, Sources
 from mercadito.plans import quality
 from mercadito.plans.staging import stage_sales
-from mercadito.session import written_once
+from mercadito.session import shared_dir, written_once
 
 
 def plan_text(df) -> str:
@@ -37,6 +38,14 @@ def test_unrepeated_orders_are_not_shuffled(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Window" not in plan
 
 
+def test_repeated_orders_are_stored_as_delivered(spark, small_dir):
+    folders = lambda: set(Path(shared_dir(spark).removeprefix("file:")).glob("contested-sales-*"))
+    lines, before = quality.with_places(Sources(spark, small_dir).raw("ventas")), folders()
+    quality.superseded_sales(lines)
+    (stored,) = folders() - before
+    assert set(spark.read.parquet(str(stored)).columns) == set(lines.columns)
+
+
 def test_only_lines_with_an_unreadable_number_get_a_row_per_value(spark, small_dir):
     raw = Sources(spark, small_dir).raw_tables
     _, _, below = plan_text(quality.validate_casts(raw["productos"], raw["ventas"])).rpartition("Generate")
