@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mercadito.functions.money import MONEY, round_ratio
 from mercadito.functions.text import clean_text, is_readable_number, parse_ymd, strict_number
 from mercadito.operators.dedupe import keep_first, nulls_last
+from mercadito.operators.joins import broadcast_bounded
 from mercadito.operators.recipe import raw_alias, survivor_order, typed_rows
 from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES, SALES_COLUMNS, SALES_LOAD_COLUMNS
 from mercadito.session import written_once
@@ -64,6 +65,7 @@ def superseded_sales(lines: DataFrame) -> DataFrame:
     order = clean_text(SALES.key)
     counted = lines.where(F.col(SALES.key).isNotNull()).groupBy(order.alias("_order")).agg(F.count(F.lit(1)).alias("_n"))
     repeated = written_once(counted.where("_n > 1").select("_order"), "repeated-orders")
+    repeated = broadcast_bounded(repeated, repeated.count())  # few, so the lines needn't move to find them
     # Stored as they are: cleaning in the same step would read the dates of all lines before the join.
     contested = lines.select(*columns).join(repeated, order == F.col("_order"), "left_semi")
     contested = typed_rows(written_once(contested, "contested-sales"), SALES, carry=columns)
