@@ -77,7 +77,8 @@ def superseded_sales(lines: DataFrame) -> DataFrame:
 
 def surviving_sales(lines: DataFrame, superseded: DataFrame) -> DataFrame:
     """The staged sales of placed raw lines, without those superseded. No line moves to find its order's others."""
-    return SALES.derive(typed_rows(lines.join(superseded.select(*PLACE), [*PLACE], "left_anti"), SALES))
+    places = broadcast_bounded(superseded.select(*PLACE), superseded.count())
+    return SALES.derive(typed_rows(lines.join(places, [*PLACE], "left_anti"), SALES))
 
 
 def set_aside_sales(lines: DataFrame, superseded: DataFrame) -> DataFrame:

@@ -140,6 +140,18 @@ def test_rebuild_sets_aside_what_it_does_not_stage(spark, store, small_dir):
     assert s.fact.exceptAll(fact.select(s.fact.columns)).isEmpty()
 
 
+def test_lines_of_a_large_table_stay_in_place_when_repeated_orders_are_compared(spark, store):
+    lines = quality.with_places(store.write_table(raw_sales(spark, *FIRST, *SECOND), TableSpec("raw", "ventas")))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were too large to guess
+    try:
+        survivors = quality.surviving_sales(lines, quality.superseded_sales(lines))
+        assert sorted((r.order_id, r.cantidad) for r in survivors.collect()) == [("O1", 4), ("O2", 2), ("O3", 1)]
+        assert "hashpartitioning" not in survivors._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_events_source(spark, store):
     # Made-up events: a padded type, a repeat that loses, rows without id or time.
     rows = [(1, "2025-01-01 23:59:00", 7, " view　", 2.0, "{}"), (1, "2025-01-02 00:00:00", 7, "view", 1.0, "{}")]
