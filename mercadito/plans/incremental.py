@@ -125,12 +125,6 @@ def pending_files(store: Lakehouse, limit: int | None = None) -> DataFrame:
 # -- merging ----------------------------------------------------------------------------------
 
 
-def _placed(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Rows with the column that their table is partitioned by: the sale date, or else its month."""
-    (column,) = spec.partition_by
-    return rows if column == "fecha" else rows.withColumn(column, F.trunc("fecha", "month"))
-
-
 def _stored_orders(entries: DataFrame) -> DataFrame:
     """The ids of a batch's orders that the index knows. Most orders are new, so these are few and the table needn't move."""
     return broadcast_bounded(entries.select(SALES.key), entries.count())
@@ -146,7 +140,7 @@ def _replace_orders(store: Lakehouse, spec: TableSpec, entries: DataFrame, rows:
 
 
 def merge_survivors(store: Lakehouse, spec: TableSpec, candidates: DataFrame) -> None:
-    """Merge typed sales lines into a stored table partitioned by sale date or month.
+    """Merge typed sales lines into a stored table partitioned by sale date.
 
     The partitions it rewrites stay noted with the table until ``Lakehouse.forget_changes``, so that
     aggregates can follow them, also after a stop.
@@ -161,9 +155,9 @@ def merge_survivors(store: Lakehouse, spec: TableSpec, candidates: DataFrame) ->
     batch = keep_first(candidates, [key], order).cache()
     try:
         if not _exists(store, spec):
-            store.write_table(_placed(spec, fact_rows(SALES.derive(batch))), spec)
+            store.write_table(fact_rows(SALES.derive(batch)), spec)
             return
-        new_places = [r[0] for r in _placed(spec, batch).select(column).distinct().collect()]
+        new_places = [r[0] for r in batch.select(column).distinct().collect()]
         if not new_places:
             return
         keys = batch.select(key)
@@ -171,8 +165,7 @@ def merge_survivors(store: Lakehouse, spec: TableSpec, candidates: DataFrame) ->
         old_places = [r[0] for r in entries.select(column).distinct().collect()]
         table = store.read(spec.layer, spec.name).where(F.col(column).isin(old_places))
         old = table.select(*SALES.staged_columns).join(_stored_orders(entries), key, "left_semi")
-        survivors = fact_rows(SALES.derive(keep_first(old.unionByName(batch), [key], order)))
-        survivors = written_once(_placed(spec, survivors), "survivors")
+        survivors = written_once(fact_rows(SALES.derive(keep_first(old.unionByName(batch), [key], order))), "survivors")
         _replace_orders(store, spec, entries, survivors, sorted({*old_places, *new_places}))
     finally:
         batch.unpersist()
