@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mercadito.functions.money import MONEY, PCT, round_ratio
 from mercadito.operators.joins import with_scalars
 from mercadito.plans.kpis import DEFAULT_CALENDAR, Calendar
+from mercadito.session import written_once
 
 # Buys for everyone who gives no name, so its sales are no basket of one person.
 WALK_IN_CUSTOMER = "C000000000"
@@ -103,22 +104,32 @@ def product_affinity(sales: DataFrame) -> DataFrame:
     return all_.select("producto_a", "producto_b", "cestas", "cestas_a", "cestas_b", lift.alias("lift"))
 
 
-def _habits(sales: DataFrame, customers: DataFrame, month: int) -> DataFrame:
-    """What each customer did before ``month``, and whether they bought in it."""
+def _counts(month: int) -> Column:
+    """Aggregate: how often and when a customer bought before ``month``, and whether they bought in it."""
     earlier = F.col("_month") < month
-    seen = sales.withColumn("_month", _month()).where(F.col("_month") <= month).groupBy("customer_id").agg(
+    return F.struct(
         F.count(F.when(earlier, 1)).alias("orders"),
         *[F.count(F.when(earlier & (F.col("_month") >= month - n), 1)).alias(f"last_{n}") for n in (1, 3, 6, 12)],
         F.max(F.when(earlier, F.col("_month"))).alias("latest"),
         F.max(F.col("_month") == month).alias("compro"),
     )
-    counts = ["orders", *(f"last_{n}" for n in (1, 3, 6, 12))]
-    joined = customers.select("customer_id").join(seen, "customer_id", "left")
-    return joined.select(
+
+
+def _customer_counts(sales: DataFrame, customers: DataFrame, months: list[int]) -> DataFrame:
+    """The counts of every customer for each of the months, one column ``at_<month>`` each, from one pass over the sales."""
+    seen = sales.select("customer_id", _month().alias("_month")).groupBy("customer_id")
+    seen = seen.agg(*[_counts(month).alias(f"at_{month}") for month in months])
+    return written_once(customers.select("customer_id").join(seen, "customer_id", "left"), "customer-counts")
+
+
+def _habits(counts: DataFrame, month: int) -> DataFrame:
+    """What each customer did before ``month``, and whether they bought in it."""
+    at = F.col(f"at_{month}")
+    return counts.select(
         "customer_id",
-        *[F.log1p(F.coalesce(c, F.lit(0)).cast("double")).alias(c) for c in counts],
-        F.log1p(F.coalesce(month - F.col("latest"), F.lit(60)).cast("double")).alias("since"),
-        F.coalesce("compro", F.lit(False)).alias("compro"),
+        *[F.log1p(F.coalesce(at[c], F.lit(0)).cast("double")).alias(c) for c in ("orders", "last_1", "last_3", "last_6", "last_12")],
+        F.log1p(F.coalesce(month - at["latest"], F.lit(60)).cast("double")).alias("since"),
+        F.coalesce(at["compro"], F.lit(False)).alias("compro"),
     )
 
 
@@ -130,8 +141,9 @@ def predict_monthly_buyers(sales: DataFrame, customers: DataFrame, year: int = 2
     """
     target = year * 12 + month - 1
     features = VectorAssembler(inputCols=["orders", "last_1", "last_3", "last_6", "last_12", "since"], outputCol="x")
-    known = features.transform(_habits(sales, customers, target - 1)).select("x", F.col("compro").cast("double").alias("y")).cache()
-    asked = features.transform(_habits(sales, customers, target))
+    counts = _customer_counts(sales, customers, [target - 1, target])
+    known = features.transform(_habits(counts, target - 1)).select("x", F.col("compro").cast("double").alias("y")).cache()
+    asked = features.transform(_habits(counts, target))
     share = known.agg(F.avg("y")).first()[0]
     if share in (None, 0.0, 1.0):
         known.unpersist()

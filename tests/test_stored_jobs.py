@@ -236,6 +236,22 @@ def test_buyers_are_ranked_no_worse_than_by_order_count(spark, medium_dir):
     assert ranking(found.probabilidad) >= ranking(found.customer_id.map(before).fillna(0)) - 0.05
 
 
+def test_buyers_are_predicted_from_one_pass_over_the_sales(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(customer):
+        read.add(1)
+        return customer
+
+    bought = [("C1", "2025-10-03"), ("C1", "2025-11-03"), ("C2", "2025-10-05"), ("C2", "2025-12-05"), ("C3", "2026-01-01")]
+    sales = spark.createDataFrame(bought, "customer_id string, fecha string").withColumn("fecha", F.col("fecha").cast("date"))
+    customers = spark.createDataFrame([(f"C{n}",) for n in range(1, 5)], "customer_id string")
+    found = baskets.predict_monthly_buyers(sales.withColumn("customer_id", counted("customer_id")), customers).collect()
+    assert {r.customer_id: r.compro for r in found} == {"C1": False, "C2": True, "C3": False, "C4": False}
+    assert read.value == len(bought)
+
+
 def test_csv_keeps_null_and_empty_text_apart(spark, tmp_path):
     rows = [(None, 1, Decimal("1.50")), ("", 2, None), (" padded ", None, Decimal("-0.10")), ('a "quoted", text', 4, None)]
     table = spark.createDataFrame(rows, "canal string, n bigint, v decimal(38,2)")
