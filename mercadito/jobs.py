@@ -23,7 +23,7 @@ from mercadito.plans import profiles, quality, reports, staging, star, synthetic
 from mercadito.plans.staging import CUSTOMERS, PRODUCTS, SALES_WITH_LINEAGE
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import fact_rows
-from mercadito.session import configure, run_folder, written_once
+from mercadito.session import bound_scans, configure, run_folder, written_once
 from mercadito.sources.raw import read_raw_parquet
 from mercadito.sources.snapshots import snapshot
 from mercadito.sources.store import Lakehouse
@@ -44,7 +44,7 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
-        self.spark = configure(spark)
+        self.spark = bound_scans(configure(spark))
         self.folder = source_dir.rstrip("/")
 
     def raw(self, name: str) -> DataFrame:

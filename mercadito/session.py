@@ -31,6 +31,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# A sales line takes about 20 bytes in a Parquet file and 400 in a task that sorts or counts lines. Spark's own
+# bound of 128 MB per task would make that several gigabytes.
+SCAN_SETTING, SCAN_BYTES = "spark.sql.files.maxPartitionBytes", "32m"
+
+
+def bound_scans(spark: SparkSession) -> SparkSession:
+    """Let a task read so little of a table that its rows fit in memory, unless the session has a bound of its own."""
+    if spark.conf.get(SCAN_SETTING, None) is None:
+        spark.conf.set(SCAN_SETTING, SCAN_BYTES)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder the job writes tables, checkpoints and stream state below.
 

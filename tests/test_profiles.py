@@ -9,6 +9,7 @@ from datetime import date
 
 from mercadito import jobs
 from mercadito.functions.text import WHITESPACE_CHARS
+from mercadito.jobs import Sources
 from mercadito.plans.profiles import LABELS, conform_labels, profile_columns
 from mercadito.sources.store import Lakehouse
 
@@ -63,3 +64,11 @@ def test_labels_get_their_most_frequent_spelling(spark, tmp_path):
     assert sorted((int(r.customer_id), r.ciudad) for r in copies["clientes"].collect()) == [(i, chosen.get(c, c)) for i, c in enumerate(cities)]
     again = conform_labels(Lakehouse(spark, str(tmp_path / "again"), prefix=f"t{uuid.uuid4().hex[:6]}_"), copies)
     assert again.where("valor != etiqueta").isEmpty()
+
+
+def test_tasks_read_little_unless_the_session_says_otherwise(spark, small_dir):
+    session, own = spark.newSession(), spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    for each in (session, own):
+        Sources(each, small_dir)
+    assert [each.conf.get("spark.sql.files.maxPartitionBytes") for each in (session, own)] == ["32m", "8m"]
