@@ -38,8 +38,15 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Strip surrounding Unicode white space; case and inner text are kept."""
-    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
+    """Strip surrounding Unicode white space; case and inner text are kept.
+
+    Most values begin and end with a visible ASCII character. They are told by two comparisons, which cost far less than
+    trimming with a set of characters.
+    """
+    text = _col(c)
+    visible = lambda char: (char >= "!") & (char <= "~")
+    tidy = visible(F.substring(text, 1, 1)) & visible(F.substring(text, -1, 1))
+    return F.when(tidy, text).otherwise(F.trim(text, F.lit(WHITESPACE_CHARS)))
 
 
 def parse_ymd(c: Column | str, trim: bool = True) -> Column:
@@ -48,7 +55,8 @@ def parse_ymd(c: Column | str, trim: bool = True) -> Column:
     Pass ``trim=False`` when the text was already cleaned.
     """
     text = clean_text(c) if trim else _col(c)
-    return F.when(text.rlike(YMD_SHAPE), F.try_to_date(text, "yyyy-M-d"))
+    # Text of this shape can be cast, which is faster than a date pattern.
+    return F.when(text.rlike(YMD_SHAPE), text.try_cast("date"))
 
 
 def _shape(dtype: DataType) -> str:

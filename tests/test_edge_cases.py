@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from mercadito.functions.text import WHITESPACE_CHARS, clean_text, parse_ymd
 from mercadito.plans import audits, kpis
 from mercadito.plans.staging import stage_customers, stage_products, stage_sales
 from mercadito.plans.star import dim_date
@@ -215,3 +217,18 @@ def test_exact_rounding_of_ratios(spark):
     )
     got = [r[0] for r in df.select(round_ratio(F.col("s"), F.col("n"), 2)).collect()]
     assert got == [Decimal("17.49"), Decimal("-17.49"), Decimal("0.00"), None]
+
+
+def test_only_white_space_at_the_ends_is_stripped(spark):
+    chars = [*WHITESPACE_CHARS, *"a!~\x7f\x00é中😀\u200b"]
+    texts = ["", *chars, *[a + b for a in chars for b in chars], *[f"{a}x y{b}" for a in chars for b in chars], None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", clean_text("t").alias("clean")).collect()
+    assert all(r.clean == (r.t if r.t is None else r.t.strip(WHITESPACE_CHARS)) for r in found)
+
+
+def test_dates_are_read_without_a_date_pattern(spark):
+    """A date pattern takes several times as long as a cast, on every line of the sales."""
+    texts = {"2024-02-29": date(2024, 2, 29), "2024-2-9": date(2024, 2, 9), "2023-02-29": None, "2024-13-01": None, "2024-01": None}
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_ymd("t").alias("day"))
+    assert {r.t: r.day for r in read.collect()} == texts
+    assert "yyyy" not in read._jdf.queryExecution().optimizedPlan().toString()
